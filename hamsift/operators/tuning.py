@@ -231,11 +231,12 @@ def candidate_frame(spark: SparkSession, cands: list[Candidate]) -> DataFrame:
     )
 
 
-def fold_scores(family: str, train_rows: DataFrame, concurrency: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+def fold_scores(family: str, train_rows: DataFrame, folds=(0, 1, 2), concurrency: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+    """Per-candidate, per-fold scores of one family's grid on rows carrying ``fold``."""
     cands = grid_for(family)
     if family == "nb":
-        return nb_fold_scores(train_rows, cands)
-    return mllib_fold_scores(train_rows, cands, concurrency=concurrency)
+        return nb_fold_scores(train_rows, cands, folds)
+    return mllib_fold_scores(train_rows, cands, folds, concurrency)
 
 
 def summarize(scores: DataFrame, spark: SparkSession, cands: list[Candidate]) -> DataFrame:

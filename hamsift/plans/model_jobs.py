@@ -45,18 +45,18 @@ def training_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 # ---- per-family building blocks (also used by the whole run) ----------------
 
 
-def fold_table(family: str, train_rows: DataFrame) -> DataFrame:
+def fold_table(family: str, train_rows: DataFrame, folds=(0, 1, 2)) -> DataFrame:
     """Per-candidate, per-fold weighted F1 with the candidate's parameters."""
     spark = train_rows.sparkSession
     cands = tuning.grid_for(family)
-    scores = tuning.fold_scores(family, train_rows)
+    scores = tuning.fold_scores(family, train_rows, folds=folds)
     return tuning.candidate_frame(spark, cands).join(scores, "grid_index")
 
 
-def tune_table(family: str, train_rows: DataFrame) -> DataFrame:
+def tune_table(family: str, train_rows: DataFrame, folds=(0, 1, 2)) -> DataFrame:
     spark = train_rows.sparkSession
     cands = tuning.grid_for(family)
-    return tuning.summarize(tuning.fold_scores(family, train_rows), spark, cands)
+    return tuning.summarize(tuning.fold_scores(family, train_rows, folds=folds), spark, cands)
 
 
 def refit_and_score(family: str, best: tuning.Candidate, train_rows: DataFrame, rows: DataFrame, keys=("msg_id", "label")) -> DataFrame:
@@ -72,11 +72,11 @@ def refit_and_score(family: str, best: tuning.Candidate, train_rows: DataFrame,
     return scored.select(*keys, vector_to_array("probability")[1].alias("prob_spam"), "prediction")
 
 
-def evaluate_family(family: str, train_rows: DataFrame, test_rows: DataFrame):
+def evaluate_family(family: str, train_rows: DataFrame, test_rows: DataFrame, folds=(0, 1, 2)):
     """(winner, one-row DataFrame of test counts and metrics) for one family."""
     spark = train_rows.sparkSession
     cands = tuning.grid_for(family)
-    summary = tune_table(family, train_rows)
+    summary = tune_table(family, train_rows, folds)
     best = tuning.best_candidate(summary, cands)
     scored = refit_and_score(family, best, train_rows, test_rows)
     counts = tuning.confusion(scored)
@@ -189,7 +189,7 @@ def evaluate_model_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- all families ------------------------------------------------------------
 
 
-def _null_unless(family: str, column: str):
+def family_param(family: str, column: str):
     wanted = column in FAMILY_PARAMS[family] or column == "num_features"
     return F.col(column) if wanted else F.lit(None).alias(column)
 
@@ -203,7 +203,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append(
             report.select(
                 F.lit(family).alias("family"),
-                *[_null_unless(family, c).cast(t) for c, t in zip(PARAM_COLUMNS, _PARAM_TYPES)],
+                *[family_param(family, c).cast(t) for c, t in zip(PARAM_COLUMNS, PARAM_TYPES)],
                 "test_rows",
                 "accuracy",
                 "f1_spam",
@@ -215,7 +215,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-_PARAM_TYPES = ("int", "double", "double", "array<int>", "int", "double")
+PARAM_TYPES = ("int", "double", "double", "array<int>", "int", "double")
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
             best.select(
                 F.lit(family).alias("family"),
                 F.col("grid_index").cast("int"),
-                *[_null_unless(family, c).cast(t) for c, t in zip(PARAM_COLUMNS, _PARAM_TYPES)],
+                *[family_param(family, c).cast(t) for c, t in zip(PARAM_COLUMNS, PARAM_TYPES)],
                 "mean_weighted_f1",
             )
         )
