@@ -4,7 +4,8 @@ Training is a count per (class, bucket) and per class: a partial aggregate per
 partition collapses every message, so the shuffle carries at most
 ``2 * num_features`` rows per partition. The model is a table of
 ``2 * num_features`` log probabilities; its size is fixed by the feature width,
-never by the data, which is what lets scoring broadcast it.
+never by the data, which is what lets scoring ship it to every task and score
+each row as a projection.
 
 With smoothing ``a``, ``F`` buckets, ``N`` rows, ``n_c`` rows of class ``c``,
 ``count_cj`` the summed term count of bucket ``j`` in class ``c`` and
@@ -21,16 +22,16 @@ is null, so that case is written out).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hamsift.functions.hashing import buckets
 from hamsift.functions.metrics import confusion_aggs, weighted_f1
 
-# Largest model (in buckets) that scoring broadcasts to every task. Beyond it
-# scoring falls back to a shuffled join, which adaptive execution splits when a
-# bucket is hot.
-BROADCAST_MAX_BUCKETS = 1 << 22
+# Largest model (in buckets) that scoring ships to every task as arrays.
+MAX_MODEL_BUCKETS = 1 << 20
 
 PRIOR_BUCKET = -1
 
@@ -50,19 +51,30 @@ def _all_classes(spark: SparkSession) -> DataFrame:
     return spark.range(2).select(F.col("id").cast("int").alias("label"))
 
 
-def train(hashed: DataFrame, num_features: int, smoothing: float = 1.0, label: str = "label", hashes: str = "hashes") -> DataFrame:
-    """Fit the model: ``label, bucket, log_prior, log_likelihood`` for both classes and every bucket."""
-    if smoothing < 0:
-        raise ValueError(f"smoothing must be non-negative, got {smoothing}")
-    spark = hashed.sparkSession
-    a, width = float(smoothing), int(num_features)
-    counts = (
-        hashed.select(F.col(label).alias("label"), F.explode(buckets(hashes, width)).alias("bucket"))
+def counts_table(hashed: DataFrame, num_features: int, label: str = "label", hashes: str = "hashes") -> DataFrame:
+    """Sufficient statistics: ``label, bucket, count``; bucket -1 counts the class's rows.
+
+    One explode and one aggregate; the partial aggregate per partition already
+    collapses every message, so the shuffle is at most ``2 * (num_features + 1)``
+    rows per partition.
+    """
+    per_row = F.concat(F.array(F.lit(PRIOR_BUCKET)), buckets(hashes, int(num_features)))
+    return (
+        hashed.select(F.col(label).alias("label"), F.explode(per_row).alias("bucket"))
         .groupBy("label", "bucket")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    per_class = hashed.groupBy(F.col(label).alias("label")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.size(hashes)).alias("tokens")
+
+
+def model_from_counts(counts: DataFrame, num_features: int, smoothing: float = 1.0) -> DataFrame:
+    """``label, bucket, log_prior, log_likelihood`` for both classes and every bucket, from ``counts_table``."""
+    if smoothing < 0:
+        raise ValueError(f"smoothing must be non-negative, got {smoothing}")
+    spark = counts.sparkSession
+    a, width = float(smoothing), int(num_features)
+    per_class = counts.groupBy("label").agg(
+        F.sum(F.when(F.col("bucket") == PRIOR_BUCKET, F.col("count"))).alias("rows"),
+        F.sum(F.when(F.col("bucket") >= 0, F.col("count"))).alias("tokens"),
     )
     classes = (
         _all_classes(spark)
@@ -73,8 +85,8 @@ def train(hashed: DataFrame, num_features: int, smoothing: float = 1.0, label: s
     grid = spark.range(width).select(F.col("id").cast("int").alias("bucket")).withColumn(
         "label", F.explode(F.array(F.lit(0), F.lit(1)))
     )
-    model = (
-        grid.join(counts, ["label", "bucket"], "left")
+    return (
+        grid.join(counts.where(F.col("bucket") >= 0), ["label", "bucket"], "left")
         .join(F.broadcast(classes), "label")
         .select(
             "label",
@@ -83,50 +95,63 @@ def train(hashed: DataFrame, num_features: int, smoothing: float = 1.0, label: s
             log_ratio(F.coalesce("count", F.lit(0)) + a, F.col("tokens") + a * width).alias("log_likelihood"),
         )
     )
-    return model
 
 
-def scoring_table(model: DataFrame) -> DataFrame:
-    """Model rows reshaped for lookup: ``bucket, ll_0, ll_1``, priors under bucket -1."""
-    per_bucket = model.groupBy("bucket").agg(
-        F.max(F.when(F.col("label") == 0, F.col("log_likelihood"))).alias("ll_0"),
-        F.max(F.when(F.col("label") == 1, F.col("log_likelihood"))).alias("ll_1"),
-    )
-    priors = (
-        model.where(F.col("bucket") == 0)
-        .groupBy()
-        .agg(
-            F.max(F.when(F.col("label") == 0, F.col("log_prior"))).alias("ll_0"),
-            F.max(F.when(F.col("label") == 1, F.col("log_prior"))).alias("ll_1"),
-        )
-        .select(F.lit(PRIOR_BUCKET).alias("bucket"), "ll_0", "ll_1")
-    )
-    return per_bucket.unionByName(priors)
+def train(hashed: DataFrame, num_features: int, smoothing: float = 1.0, label: str = "label", hashes: str = "hashes") -> DataFrame:
+    """Fit the model: ``label, bucket, log_prior, log_likelihood`` for both classes and every bucket."""
+    return model_from_counts(counts_table(hashed, num_features, label, hashes), num_features, smoothing)
 
 
-def _lookup(table: DataFrame, num_features: int) -> DataFrame:
-    return F.broadcast(table) if num_features <= BROADCAST_MAX_BUCKETS else table
+@dataclass(frozen=True)
+class ModelArrays:
+    """A fitted model as per-class log priors and per-bucket log-likelihood arrays."""
 
+    num_features: int
+    log_prior: tuple[float, float]
+    log_likelihood: tuple[tuple[float, ...], tuple[float, ...]]
+
+
+def model_arrays(model: DataFrame, num_features: int) -> ModelArrays:
+    """Bring a model table (``2 * num_features`` rows) to the driver as arrays.
+
+    The size is fixed by the width, never by the data; widths beyond
+    ``MAX_MODEL_BUCKETS`` are refused rather than collected.
+    """
+    width = int(num_features)
+    if width > MAX_MODEL_BUCKETS:
+        raise ValueError(f"model width {width} exceeds {MAX_MODEL_BUCKETS} buckets")
+    prior = [float("nan"), float("nan")]
+    like = [[float("nan")] * width, [float("nan")] * width]
+    for r in model.select("label", "bucket", "log_prior", "log_likelihood").collect():
+        prior[r.label] = r.log_prior
+        like[r.label][r.bucket] = r.log_likelihood
+    return ModelArrays(width, (prior[0], prior[1]), (tuple(like[0]), tuple(like[1])))
 
-def score(rows: DataFrame, model: DataFrame, num_features: int, keys=("msg_id",), hashes: str = "hashes") -> DataFrame:
+
+def score_columns(hashes: str | Column, model: ModelArrays) -> tuple[Column, Column]:
+    """(score_0, score_1): each class's log prior plus its log likelihood summed over the row's tokens."""
+    b = buckets(hashes, model.num_features)
+
+    def class_score(c: int) -> Column:
+        table = F.lit(list(model.log_likelihood[c])).cast("array<double>")
+        return F.aggregate(b, F.lit(model.log_prior[c]), lambda acc, x: acc + F.element_at(table, x + 1))
+
+    return class_score(0), class_score(1)
+
+
+def score(
+    rows: DataFrame, model: DataFrame | ModelArrays, num_features: int, keys=("msg_id",), hashes: str = "hashes"
+) -> DataFrame:
     """``keys..., score_0, score_1, prediction`` for every input row.
 
-    Each token becomes one row, looks up its bucket's log likelihoods in the
-    broadcast model, and the sums are taken per message. A prior pseudo-token
-    gives every message at least one row, so texts without tokens score their
-    priors. ``keys`` should identify a row (and may carry attributes that depend
-    on it); when the input is already hash-partitioned by the first key the
-    aggregate reuses that partitioning.
+    A projection: each row's tokens look up their buckets in the model's
+    arrays, so scoring never shuffles and works the same on a stream. Texts
+    without tokens score their priors.
     """
-    keys = list(keys)
-    token_buckets = F.concat(F.array(F.lit(PRIOR_BUCKET)), buckets(hashes, num_features))
-    exploded = rows.select(*keys, F.explode(token_buckets).alias("bucket"))
-    summed = (
-        exploded.join(_lookup(scoring_table(model), num_features), "bucket")
-        .groupBy(*keys)
-        .agg(F.sum("ll_0").alias("score_0"), F.sum("ll_1").alias("score_1"))
-    )
-    return summed.withColumn("prediction", prediction(F.col("score_0"), F.col("score_1")))
+    arrays = model if isinstance(model, ModelArrays) else model_arrays(model, num_features)
+    s0, s1 = score_columns(hashes, arrays)
+    scored = rows.select(*keys, s0.alias("score_0"), s1.alias("score_1"))
+    return scored.withColumn("prediction", prediction(F.col("score_0"), F.col("score_1")))
 
 
 def prediction(score_0: Column, score_1: Column) -> Column:

@@ -26,6 +26,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (any Hadoop URI) is an existing folder."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Versions of the table whose write committed, ascending."""
     fs, hpath, jvm = _fs(spark, path)
