@@ -24,6 +24,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,6 +130,29 @@ def model_arrays(model: DataFrame, num_features: int) -> ModelArrays:
     return ModelArrays(width, (prior[0], prior[1]), (tuple(like[0]), tuple(like[1])))
 
 
+def fit_arrays(hashed: DataFrame, num_features: int, smoothing: float = 1.0, label: str = "label", hashes: str = "hashes") -> ModelArrays:
+    """Fit and return the model as arrays: one distributed count, then the log ratios on the driver.
+
+    Only the count table crosses to the driver, and it has at most
+    ``2 * (num_features + 1)`` rows whatever the data size. The values equal
+    ``train``'s table.
+    """
+    width, a = int(num_features), float(smoothing)
+    if width > MAX_MODEL_BUCKETS:
+        raise ValueError(f"model width {width} exceeds {MAX_MODEL_BUCKETS} buckets")
+    if a < 0:
+        raise ValueError(f"smoothing must be non-negative, got {smoothing}")
+    counts = np.zeros((2, width + 1), dtype=np.float64)
+    for r in counts_table(hashed, width, label, hashes).where(F.col("label").isin(0, 1)).collect():
+        counts[r.label, width if r.bucket == PRIOR_BUCKET else r.bucket] = r["count"]
+    rows, terms = counts[:, width], counts[:, :width]
+    tokens = terms.sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        prior = np.log((rows + a) / (rows.sum() + 2 * a))
+        like = np.log((terms + a) / (tokens[:, None] + a * width))
+    return ModelArrays(width, (float(prior[0]), float(prior[1])), (tuple(like[0].tolist()), tuple(like[1].tolist())))
+
+
 def score_columns(hashes: str | Column, model: ModelArrays) -> tuple[Column, Column]:
     """(score_0, score_1): each class's log prior plus its log likelihood summed over the row's tokens."""
     b = buckets(hashes, model.num_features)

@@ -123,7 +123,7 @@ def scored_holdout(
 ) -> DataFrame:
     """Test rows scored by naive Bayes trained on the training rows."""
     train_rows, test_rows = holdout(hashed_corpus(spark, data_dir))
-    model = naive_bayes.train(train_rows, num_features, smoothing)
+    model = naive_bayes.fit_arrays(train_rows, num_features, smoothing)
     return naive_bayes.score(test_rows, model, num_features, keys=("msg_id", "label"))
 
 

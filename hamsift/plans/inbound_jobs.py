@@ -28,10 +28,18 @@ def corpus_model(spark: SparkSession, data_dir: str, num_features: int = DEFAULT
     return naive_bayes.train(hashed_corpus(spark, data_dir), num_features, smoothing)
 
 
-def scored_inbound(spark: SparkSession, data_dir: str, messages: DataFrame | None = None) -> DataFrame:
+def corpus_model_arrays(spark: SparkSession, data_dir: str) -> naive_bayes.ModelArrays:
+    """The same model as ``corpus_model``, as arrays for scoring."""
+    return naive_bayes.fit_arrays(hashed_corpus(spark, data_dir), DEFAULT_WIDTH, DEFAULT_SMOOTHING)
+
+
+def scored_inbound(
+    spark: SparkSession, data_dir: str, messages: DataFrame | None = None, model: naive_bayes.ModelArrays | None = None
+) -> DataFrame:
     """One scored row per distinct inbound msg_id (or per row of ``messages``, already de-duplicated)."""
     messages = messages if messages is not None else inbound_ops.dedupe(inbound(spark, data_dir))
-    scored = inbound_ops.score(messages, corpus_model(spark, data_dir), DEFAULT_WIDTH)
+    model = model or corpus_model_arrays(spark, data_dir)
+    scored = inbound_ops.score(messages, model, DEFAULT_WIDTH)
     return scored.select(*SCORE_COLUMNS)
 
 
@@ -85,7 +93,8 @@ def merge_inbound_scores(spark: SparkSession, data_dir: str, table: str | None =
     table = table or scratch_path(spark, "merged_scores")
     feed = inbound(spark, data_dir)
     first = feed.where(F.col("logged_at") < F.lit(FIRST_BATCH_BEFORE))
+    model = corpus_model_arrays(spark, data_dir)
     for batch in (first, feed, feed):
-        scored = scored_inbound(spark, data_dir, messages=inbound_ops.dedupe(batch))
+        scored = scored_inbound(spark, data_dir, messages=inbound_ops.dedupe(batch), model=model)
         keyed_table.merge(spark, table, scored.select("msg_id", "score_0", "score_1", "prediction"), key="msg_id")
     return keyed_table.read(spark, table)

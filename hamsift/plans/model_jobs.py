@@ -62,7 +62,7 @@ def tune_table(family: str, train_rows: DataFrame, folds=(0, 1, 2)) -> DataFrame
 def refit_and_score(family: str, best: tuning.Candidate, train_rows: DataFrame, rows: DataFrame, keys=("msg_id", "label")) -> DataFrame:
     """Refit the winner on all training rows and score ``rows``: ``keys..., prob_spam, prediction``."""
     if family == "nb":
-        model = naive_bayes.train(train_rows, best.num_features, best.smoothing)
+        model = naive_bayes.fit_arrays(train_rows, best.num_features, best.smoothing)
         scored = naive_bayes.score(rows, model, best.num_features, keys=keys)
         return scored.select(*keys, naive_bayes.spam_probability(F.col("score_0"), F.col("score_1")).alias("prob_spam"), "prediction")
     fit_rows = tuning.vectors(train_rows, best.num_features)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.operators import naive_bayes
 from hamsift.plans.corpus_jobs import DEFAULT_SMOOTHING, DEFAULT_WIDTH
-from hamsift.plans.inbound_jobs import SCORE_COLUMNS, corpus_model
+from hamsift.plans.inbound_jobs import SCORE_COLUMNS, corpus_model_arrays
 from hamsift.session import scratch_path
 from hamsift.sources import keyed_table
 from hamsift.sources.tables import INBOUND, LABELLED, REPORTS, inbound, table_path
@@ -20,7 +20,7 @@ from hamsift.streaming import jobs as streams
 
 
 def _fixed_model(spark: SparkSession, data_dir: str) -> naive_bayes.ModelArrays:
-    return naive_bayes.model_arrays(corpus_model(spark, data_dir), DEFAULT_WIDTH)
+    return corpus_model_arrays(spark, data_dir)
 
 
 def score_inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:

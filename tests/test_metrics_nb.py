@@ -63,3 +63,16 @@ def test_metrics(spark, tn, fp, fn, tp, acc, f1_spam, wf1):
     assert r.f == pytest.approx(f1_spam, abs=1e-6)
     if wf1 is not None:
         assert r.w == pytest.approx(wf1, abs=1e-6)
+
+
+def test_arrays_equal_model_table(spark, sf001):
+    from hamsift.plans import corpus_jobs
+
+    hashed = corpus_jobs.hashed_corpus(spark, sf001)
+    for smoothing in (0.0, 1.0):
+        arrays = naive_bayes.fit_arrays(hashed, 1000, smoothing)
+        table = naive_bayes.model_arrays(naive_bayes.train(hashed, 1000, smoothing), 1000)
+        assert arrays.log_prior == pytest.approx(table.log_prior, rel=1e-12)
+        for c in (0, 1):
+            for have, want in zip(arrays.log_likelihood[c], table.log_likelihood[c]):
+                assert have == want or have == pytest.approx(want, rel=1e-12)
