@@ -28,6 +28,13 @@ def export_corpus_csv(spark: SparkSession, data_dir: str, output: str | None = N
     return csv_corpus.read_messages_csv(spark, csv_path).select("x", "y")
 
 
+def catalog_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Catalog rows held back from the CSV export because their bytes are not valid UTF-8: ``idx``."""
+    output = output or scratch_path(spark, "catalog_export")
+    csv_corpus.export_catalog(catalog(spark, data_dir), f"{output}/csv", f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/quarantine").select("idx")
+
+
 def load_dataset(
     spark: SparkSession,
     source: str | list[str],

@@ -6,11 +6,11 @@ import os
 import duckdb
 import pytest
 
-from hamsift.plans import corpus_jobs, inbound_jobs, reference_sql
+from hamsift.plans import corpus_jobs, inbound_jobs, ingest_jobs, reference_sql
 
 
 TABLES = ("sms_labelled", "sms_inbound", "sms_reports", "sms_catalog")
-JOBS = {**{n: getattr(corpus_jobs, n) for n in dir(corpus_jobs)}, **{n: getattr(inbound_jobs, n) for n in dir(inbound_jobs)}}
+JOBS = {n: getattr(m, n) for m in (corpus_jobs, inbound_jobs, ingest_jobs) for n in dir(m)}
 
 
 def _norm(v):
