@@ -153,12 +153,20 @@ def fit_arrays(hashed: DataFrame, num_features: int, smoothing: float = 1.0, lab
     return ModelArrays(width, (float(prior[0]), float(prior[1])), (tuple(like[0].tolist()), tuple(like[1].tolist())))
 
 
+def double_array_literal(values) -> Column:
+    """A constant array<double> built from one string literal (folded once when the plan is optimized).
+
+    ``repr`` round-trips every double exactly, including inf, -inf and nan.
+    """
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
 def score_columns(hashes: str | Column, model: ModelArrays) -> tuple[Column, Column]:
     """(score_0, score_1): each class's log prior plus its log likelihood summed over the row's tokens."""
     b = buckets(hashes, model.num_features)
 
     def class_score(c: int) -> Column:
-        table = F.lit(list(model.log_likelihood[c])).cast("array<double>")
+        table = double_array_literal(model.log_likelihood[c])
         return F.aggregate(b, F.lit(model.log_prior[c]), lambda acc, x: acc + F.element_at(table, x + 1))
 
     return class_score(0), class_score(1)

@@ -181,8 +181,11 @@ def mllib_fold_scores(
 ) -> DataFrame:
     """Weighted F1 of every MLlib candidate on every fold: ``grid_index, fold, tn, fp, fn, tp, weighted_f1``.
 
-    ``train_rows`` holds ``msg_id, fold, label, tokens``. The result has one row
-    per candidate and fold (its size is the grid's, not the data's).
+    ``train_rows`` holds ``msg_id, fold, label, tokens``. Per width, the
+    features are hashed once and cached with each fold's training rows; every
+    (fold, candidate) fit of the width is then submitted to one bounded pool, so
+    no fold waits for another's slowest fit. The result has one row per
+    candidate and fold (the grid's size, not the data's).
     """
     spark = train_rows.sparkSession
     partitions = fit_partitions(train_rows)
@@ -190,17 +193,19 @@ def mllib_fold_scores(
     for width in sorted({c.num_features for c in cands}):
         group = [c for c in cands if c.num_features == width]
         feats = vectors(train_rows, width, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        fit_rows = {k: feats.where(F.col("fold") != k).persist(StorageLevel.MEMORY_AND_DISK) for k in folds}
         try:
+            jobs = [(k, c) for k in folds for c in group]
+            with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+                models = list(pool.map(lambda job: estimator(job[1]).fit(fit_rows[job[0]]), jobs))
             for k in folds:
-                fit_rows = feats.where(F.col("fold") != k).persist(StorageLevel.MEMORY_AND_DISK)
+                fold_models = [m for (kk, _), m in zip(jobs, models) if kk == k]
                 held = feats.where(F.col("fold") == k)
-                try:
-                    models = fit_all(group, fit_rows, concurrency)
-                finally:
-                    fit_rows.unpersist()
-                for gi, tn, fp, fn, tp in confusion_of_models(models, group, held):
+                for gi, tn, fp, fn, tp in confusion_of_models(fold_models, group, held):
                     out.append((gi, int(k), tn, fp, fn, tp, _weighted_f1_value(tn, fp, fn, tp)))
         finally:
+            for rows in fit_rows.values():
+                rows.unpersist()
             feats.unpersist()
     return spark.createDataFrame(
         out, "grid_index int, fold int, tn bigint, fp bigint, fn bigint, tp bigint, weighted_f1 double"
