@@ -17,15 +17,20 @@ from hamsift.session import parallelism
 INBOUND_COLUMNS = ("msg_id", "sender", "sent_at", "received_at", "logged_at", "body")
 
 
-def dedupe(inbound: DataFrame) -> DataFrame:
-    """One row per distinct msg_id; every other row (empty bodies, late rows) stays."""
+def dedupe(inbound: DataFrame, columns=INBOUND_COLUMNS) -> DataFrame:
+    """One row per distinct msg_id, keeping ``columns``; every other row (empty bodies, late rows) stays.
+
+    A redelivery repeats its row verbatim, so equal msg_ids carry equal rows and
+    a hash ``distinct`` inside one msg_id partitioning removes them: no sort,
+    and only the needed columns cross the shuffle.
+    """
     spark = inbound.sparkSession
-    return inbound.repartition(parallelism(spark), "msg_id").dropDuplicates(["msg_id"])
+    return inbound.select(*columns).repartition(parallelism(spark), "msg_id").distinct()
 
 
 def score(
     messages: DataFrame,
-    model: DataFrame,
+    model: naive_bayes.ModelArrays | DataFrame,
     num_features: int,
     keys=("msg_id", "sender", "received_at"),
     text: str = "body",

@@ -23,15 +23,23 @@ def _known_ids(inbound: DataFrame) -> DataFrame:
 
 
 def resolve(reports: DataFrame, inbound: DataFrame) -> DataFrame:
-    """``msg_id, label, reports, decided_at`` for every message with a valid report."""
-    readable = reports.select("report_id", "msg_id", "reported_at", verdict_label("verdict").alias("label")).where(
-        F.col("label").isNotNull()
+    """``msg_id, label, reports, decided_at`` for every message with a valid report.
+
+    The reports are hash-partitioned by msg_id once; the check against known
+    messages, the removal of repeated copies and the per-message resolution all
+    run inside that partitioning.
+    """
+    spark = reports.sparkSession
+    readable = (
+        reports.select("report_id", "msg_id", "reported_at", verdict_label("verdict").alias("label"))
+        .where(F.col("label").isNotNull())
+        .repartition(parallelism(spark), "msg_id")
     )
-    per_message = readable.groupBy("msg_id").agg(
-        F.count_distinct("report_id").alias("reports"),
+    known = readable.join(_known_ids(inbound), "msg_id", "left_semi").distinct()
+    valid = known.groupBy("msg_id").agg(
+        F.count(F.lit(1)).alias("reports"),
         F.max(F.struct("reported_at", "report_id", "label")).alias("winner"),
     )
-    valid = per_message.join(_known_ids(inbound), "msg_id", "left_semi")
     return valid.select(
         "msg_id",
         F.col("winner.label").cast("int").alias("label"),

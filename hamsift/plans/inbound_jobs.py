@@ -37,7 +37,8 @@ def scored_inbound(
     spark: SparkSession, data_dir: str, messages: DataFrame | None = None, model: naive_bayes.ModelArrays | None = None
 ) -> DataFrame:
     """One scored row per distinct inbound msg_id (or per row of ``messages``, already de-duplicated)."""
-    messages = messages if messages is not None else inbound_ops.dedupe(inbound(spark, data_dir))
+    if messages is None:
+        messages = inbound_ops.dedupe(inbound(spark, data_dir), ("msg_id", "sender", "received_at", "body"))
     model = model or corpus_model_arrays(spark, data_dir)
     scored = inbound_ops.score(messages, model, DEFAULT_WIDTH)
     return scored.select(*SCORE_COLUMNS)
@@ -95,6 +96,7 @@ def merge_inbound_scores(spark: SparkSession, data_dir: str, table: str | None =
     first = feed.where(F.col("logged_at") < F.lit(FIRST_BATCH_BEFORE))
     model = corpus_model_arrays(spark, data_dir)
     for batch in (first, feed, feed):
-        scored = scored_inbound(spark, data_dir, messages=inbound_ops.dedupe(batch), model=model)
+        messages = inbound_ops.dedupe(batch, ("msg_id", "sender", "received_at", "body"))
+        scored = scored_inbound(spark, data_dir, messages=messages, model=model)
         keyed_table.merge(spark, table, scored.select("msg_id", "score_0", "score_1", "prediction"), key="msg_id")
     return keyed_table.read(spark, table)

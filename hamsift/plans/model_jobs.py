@@ -243,7 +243,7 @@ def predict(spark: SparkSession, data_dir: str, family: str = "nb") -> DataFrame
     cands = tuning.grid_for(family)
     train_rows, _ = training_and_test(spark, data_dir)
     best = tuning.best_candidate(tune_table(family, train_rows), cands)
-    messages = inbound_ops.dedupe(inbound(spark, data_dir)).select("msg_id", F.col("body").alias("text"))
+    messages = inbound_ops.dedupe(inbound(spark, data_dir), ("msg_id", "body")).withColumnRenamed("body", "text")
     rows = with_hashes(messages).withColumn("tokens", tokens("text"))
     scored = refit_and_score(family, best, train_rows, rows, keys=("msg_id",))
     return scored.select("msg_id", F.lit(family).alias("family"), "prob_spam", "prediction")

@@ -10,7 +10,12 @@ from hamsift.plans import corpus_jobs, inbound_jobs, ingest_jobs, reference_sql
 
 
 TABLES = ("sms_labelled", "sms_inbound", "sms_reports", "sms_catalog")
-JOBS = {n: getattr(m, n) for m in (corpus_jobs, inbound_jobs, ingest_jobs) for n in dir(m)}
+JOBS = {
+    n: f
+    for m in (corpus_jobs, inbound_jobs, ingest_jobs)
+    for n, f in vars(m).items()
+    if callable(f) and getattr(f, "__module__", None) == m.__name__
+}
 
 
 def _norm(v):
