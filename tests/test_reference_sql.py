@@ -6,13 +6,13 @@ import os
 import duckdb
 import pytest
 
-from hamsift.plans import corpus_jobs, inbound_jobs, ingest_jobs, reference_sql
+from hamsift.plans import corpus_jobs, inbound_jobs, ingest_jobs, model_jobs, reference_sql, stream_jobs
 
 
 TABLES = ("sms_labelled", "sms_inbound", "sms_reports", "sms_catalog")
 JOBS = {
     n: f
-    for m in (corpus_jobs, inbound_jobs, ingest_jobs)
+    for m in (corpus_jobs, inbound_jobs, ingest_jobs, model_jobs, stream_jobs)
     for n, f in vars(m).items()
     if callable(f) and getattr(f, "__module__", None) == m.__name__
 }
@@ -21,8 +21,10 @@ JOBS = {
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
+    if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if type(v).__name__ == "Decimal":
+        return round(float(v), 6)
     return v
 
 
