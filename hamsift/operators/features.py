@@ -21,14 +21,17 @@ GRID_WIDTHS = (1000, 2500, 5000, 7500, 10000)
 
 
 def spread(df: DataFrame, key: str = "msg_id", spark: SparkSession | None = None) -> DataFrame:
-    """Hash-partition by ``key`` over all task slots.
+    """Hash-partition by ``key`` over all task slots when the scan is too coarse to use them.
 
-    Raw tables may arrive as a few large row groups; spreading them lets
-    tokenizing and hashing run on every core, and a later aggregate or join on
-    ``key`` reuses this partitioning instead of shuffling again.
+    A table stored as a few large row groups scans as a few tasks; spreading it
+    lets tokenizing and hashing run on every core. A large table already scans
+    as many tasks, and is left alone rather than shuffled.
     """
     spark = spark or df.sparkSession
-    return df.repartition(parallelism(spark), key)
+    slots = parallelism(spark)
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
 
 
 def with_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
