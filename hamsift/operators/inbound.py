@@ -63,6 +63,17 @@ def daily_counts(scored: DataFrame) -> DataFrame:
     )
 
 
+def sender_daily(scored: DataFrame) -> DataFrame:
+    """Per sender and UTC date of received_at: distinct messages and those predicted spam.
+
+    Partial aggregates per partition keep a dominant sender to one row per
+    (partition, day) in the shuffle.
+    """
+    return scored.groupBy("sender", F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("predicted_spam")
+    )
+
+
 def sender_share(scored: DataFrame) -> DataFrame:
     """Per sender (compared exactly as stored): messages, predicted spam and its share.
 

@@ -75,3 +75,17 @@ def invalid(reports: DataFrame, inbound: DataFrame) -> DataFrame:
 def agreement(scored: DataFrame, resolved: DataFrame) -> DataFrame:
     """Predictions matched to resolved labels on msg_id: ``msg_id, label, prediction``."""
     return scored.select("msg_id", "prediction").join(resolved.select("msg_id", "label"), "msg_id")
+
+
+def agreement_by_sender(scored: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per sender: messages with both a prediction and a resolved verdict, how many agree, and the share.
+
+    ``scored`` carries ``msg_id, sender, prediction``; the join is on msg_id,
+    with both sides already hash-partitioned by it.
+    """
+    matched = scored.select("msg_id", "sender", "prediction").join(resolved.select("msg_id", "label"), "msg_id")
+    counts = matched.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_if(F.col("prediction") == F.col("label").cast("double")).alias("agreeing"),
+    )
+    return counts.withColumn("agreement", F.col("agreeing") / F.col("matched"))

@@ -42,7 +42,6 @@ MLP_BLOCK_SIZES = (32, 64, 128)
 LR_MAX_ITER = 1
 MLP_MAX_ITER = 10
 MLP_SEED = 0
-DEFAULT_CONCURRENT_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -131,9 +130,15 @@ def vectors(rows: DataFrame, num_features: int, partitions: int | None = None) -
     return v.repartition(partitions, "msg_id").sortWithinPartitions("msg_id")
 
 
-def fit_all(cands: list[Candidate], data: DataFrame, concurrency: int = DEFAULT_CONCURRENT_FITS) -> list:
+def concurrent_fits(spark: SparkSession) -> int:
+    """How many MLlib fits to run at once: one per task slot, at least 4."""
+    return max(4, spark.sparkContext.defaultParallelism)
+
+
+def fit_all(cands: list[Candidate], data: DataFrame, concurrency: int | None = None) -> list:
     """Fit every candidate on ``data``, a bounded number at a time."""
-    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+    concurrency = concurrency or concurrent_fits(data.sparkSession)
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(cands)))) as pool:
         return list(pool.map(lambda c: estimator(c).fit(data), cands))
 
 
@@ -177,7 +182,7 @@ def mllib_fold_scores(
     train_rows: DataFrame,
     cands: list[Candidate],
     folds=(0, 1, 2),
-    concurrency: int = DEFAULT_CONCURRENT_FITS,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """Weighted F1 of every MLlib candidate on every fold: ``grid_index, fold, tn, fp, fn, tp, weighted_f1``.
 
@@ -189,6 +194,7 @@ def mllib_fold_scores(
     """
     spark = train_rows.sparkSession
     partitions = fit_partitions(train_rows)
+    concurrency = concurrency or concurrent_fits(spark)
     out = []
     for width in sorted({c.num_features for c in cands}):
         group = [c for c in cands if c.num_features == width]
@@ -196,7 +202,7 @@ def mllib_fold_scores(
         fit_rows = {k: feats.where(F.col("fold") != k).persist(StorageLevel.MEMORY_AND_DISK) for k in folds}
         try:
             jobs = [(k, c) for k in folds for c in group]
-            with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(jobs)))) as pool:
                 models = list(pool.map(lambda job: estimator(job[1]).fit(fit_rows[job[0]]), jobs))
             for k in folds:
                 fold_models = [m for (kk, _), m in zip(jobs, models) if kk == k]
@@ -236,7 +242,7 @@ def candidate_frame(spark: SparkSession, cands: list[Candidate]) -> DataFrame:
     )
 
 
-def fold_scores(family: str, train_rows: DataFrame, folds=(0, 1, 2), concurrency: int = DEFAULT_CONCURRENT_FITS) -> DataFrame:
+def fold_scores(family: str, train_rows: DataFrame, folds=(0, 1, 2), concurrency: int | None = None) -> DataFrame:
     """Per-candidate, per-fold scores of one family's grid on rows carrying ``fold``."""
     cands = grid_for(family)
     if family == "nb":

@@ -59,6 +59,18 @@ def daily_spam_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbound_ops.daily_counts(scored_inbound(spark, data_dir))
 
 
+def sender_daily_spam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and UTC day: distinct inbound messages and predicted spam, to watch bulk senders over time."""
+    return inbound_ops.sender_daily(scored_inbound(spark, data_dir)).select(
+        "sender", "day", "messages", "predicted_spam"
+    )
+
+
+def report_agreement_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender: how often users' resolved verdicts agree with the filter's predictions."""
+    return report_ops.agreement_by_sender(scored_inbound(spark, data_dir), resolve_report_verdicts(spark, data_dir))
+
+
 def sender_spam_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbound_ops.sender_share(scored_inbound(spark, data_dir))
 

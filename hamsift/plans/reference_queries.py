@@ -274,6 +274,16 @@ EVALUATE_INBOUND_SCORES = f"""WITH {_INBOUND_SCORED}, {_RESOLVED}, counts AS (
 SELECT rows, tn, fp, fn, tp, (tn + tp) / rows AS accuracy, {_f1('tp', 'fp', 'fn')} AS f1_spam, {_WEIGHTED} AS weighted_f1
 FROM counts"""
 
+SENDER_DAILY_SPAM = f"""WITH {_INBOUND_SCORED}
+SELECT sender, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE prediction = 1.0) AS predicted_spam
+FROM scored GROUP BY 1, 2"""
+
+REPORT_AGREEMENT_BY_SENDER = f"""WITH {_INBOUND_SCORED}, {_RESOLVED}
+SELECT s.sender, count(*) AS matched, count(*) FILTER (WHERE s.prediction = r.label) AS agreeing,
+       (count(*) FILTER (WHERE s.prediction = r.label)) / count(*) AS agreement
+FROM scored s JOIN resolved r USING (msg_id) GROUP BY s.sender"""
+
 RESOLVE_REPORT_VERDICTS_STREAM = f"""WITH {_RESOLVED}
 SELECT msg_id, label, reports, decided_at FROM resolved"""
 
@@ -418,6 +428,8 @@ QUERIES = {
     "hourly_spam_counts_stream": HOURLY_SPAM_COUNTS_STREAM,
     "evaluate_inbound_scores": EVALUATE_INBOUND_SCORES,
     "resolve_report_verdicts_stream": RESOLVE_REPORT_VERDICTS_STREAM,
+    "sender_daily_spam": SENDER_DAILY_SPAM,
+    "report_agreement_by_sender": REPORT_AGREEMENT_BY_SENDER,
     "cross_validate": CROSS_VALIDATE,
     "tune_nb": TUNE_NB,
     "refit_best": REFIT_BEST,
