@@ -60,7 +60,10 @@ def murmur3_strings(strings: pa.Array, seed: int = SEED) -> np.ndarray:
     _, offsets_buf, data_buf = strings.buffers()
     offsets = np.frombuffer(offsets_buf, dtype=offset_type)[strings.offset : strings.offset + n + 1].astype(np.int64)
     raw = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, dtype=np.uint8)
-    data = np.concatenate([raw[: offsets[-1]], np.zeros(4, dtype=np.uint8)]).astype(np.uint32)
+    data = np.concatenate([raw[: offsets[-1]], np.zeros(4, dtype=np.uint8)])
+
+    def byte(pos: np.ndarray, shift: int) -> np.ndarray:
+        return data[pos].astype(np.uint32) << np.uint32(shift)
 
     starts = offsets[:-1]
     lengths = offsets[1:] - starts
@@ -76,7 +79,7 @@ def murmur3_strings(strings: pa.Array, seed: int = SEED) -> np.ndarray:
         active = np.searchsorted(-block_counts, -np.arange(block_counts[0]), side="left")
         for j, m in enumerate(active):
             p = block_starts[:m] + 4 * j
-            k = data[p] | (data[p + 1] << np.uint32(8)) | (data[p + 2] << np.uint32(16)) | (data[p + 3] << np.uint32(24))
+            k = byte(p, 0) | byte(p + 1, 8) | byte(p + 2, 16) | byte(p + 3, 24)
             x = hashes[:m] ^ _mix_k(k)
             hashes[:m] = _rotl(x, 13) * np.uint32(5) + N1
     h[order] = hashes
@@ -86,7 +89,7 @@ def murmur3_strings(strings: pa.Array, seed: int = SEED) -> np.ndarray:
     k1 = np.zeros(n, dtype=np.uint32)
     for t in range(3):
         has = tail_len > t
-        k1[has] ^= data[tail_start[has] + t] << np.uint32(8 * t)
+        k1[has] ^= byte(tail_start[has] + t, 8 * t)
     h ^= _mix_k(k1)
     h ^= lengths.astype(np.uint32)
     h ^= h >> np.uint32(16)

@@ -71,3 +71,28 @@ def test_keyed_table_merge_is_idempotent(spark, scratch):
     twice = sorted(tuple(r) for r in keyed_table.read(spark, path).collect())
     assert once == twice == [(1, "a"), (2, "B"), (3, "c")]
     assert keyed_table.merge(spark, path, second, version=1) == 1
+
+
+def test_converged_coefficients_minimise_the_objective(spark, sf001):
+    """At the fitted point the gradient of mean log loss + (l/2) sum (w_j sd_j)^2 vanishes."""
+    from pyspark.ml.functions import vector_to_array
+
+    from hamsift.functions.text import tokens
+
+    lam = 0.01
+    rows = corpus_jobs.corpus(spark, sf001).withColumn("tokens", tokens("text"))
+    model = logistic.converged(corpus_jobs.corpus(spark, sf001), 1000, lam)
+    data = hashed_vectors(rows, 1000).select(F.col("label").cast("double").alias("y"), vector_to_array("features").alias("x"))
+    got = data.collect()
+    x = np.array([r.x for r in got])
+    y = np.array([r.y for r in got])
+    sd = x.std(axis=0, ddof=1)
+    w = model.coefficients.toArray()
+    b = model.intercept
+    assert np.all(w[sd == 0] == 0)
+    p = 1 / (1 + np.exp(-(x @ w + b)))
+    grad_w = x.T @ (p - y) / len(y) + lam * sd**2 * w
+    grad_b = np.mean(p - y)
+    scale = np.abs(x.T @ y / len(y)).max()
+    assert np.abs(grad_w[sd > 0]).max() < 1e-6 * max(scale, 1.0)
+    assert abs(grad_b) < 1e-6
