@@ -44,17 +44,6 @@ def score(
     return naive_bayes.score(hashed, model, num_features, keys=keys)
 
 
-def write_keyed(scored: DataFrame, path: str, key: str = "msg_id") -> None:
-    """Write a table whose files are each a hash range of ``key``, sorted by it."""
-    spark = scored.sparkSession
-    (
-        scored.repartition(parallelism(spark), key)
-        .sortWithinPartitions(key)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
-
-
 def daily_counts(scored: DataFrame) -> DataFrame:
     """Per UTC date of received_at: distinct messages and those predicted spam."""
     return (

@@ -51,8 +51,8 @@ def dedupe_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_inbound_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every distinct inbound message and store the scores as a table keyed by msg_id."""
     output = output or scratch_path(spark, "inbound_scores")
-    inbound_ops.write_keyed(scored_inbound(spark, data_dir), output)
-    return spark.read.parquet(output)
+    keyed_table.write_version(keyed_table.keyed_layout(scored_inbound(spark, data_dir), "msg_id"), output)
+    return keyed_table.read(spark, output)
 
 
 def daily_spam_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hamsift.operators import corpus as corpus_ops
 from hamsift.operators.split import stratified_split
 from hamsift.session import scratch_path
-from hamsift.sources import csv_corpus
+from hamsift.sources import csv_corpus, keyed_table
 from hamsift.sources.tables import catalog
 
 
@@ -42,7 +42,7 @@ def load_dataset(
     test_fraction: float = 0.2,
     seed: int = 0,
 ) -> DataFrame:
-    """Stage, read, clean and split a corpus CSV; writes ``staged``, ``train`` and ``test`` under ``work_dir``.
+    """Stage, read, clean and split a corpus CSV; publishes ``staged``, ``train`` and ``test`` under ``work_dir``.
 
     Returns ``msg_id, text, label, split`` read back from the stored sets. The
     split key is ``msg_id`` when the CSV has one, else the text, so copies of a
@@ -60,10 +60,10 @@ def load_dataset(
     split = split.persist()
     try:
         for side in ("train", "test"):
-            split.where(F.col("split") == side).drop("split").write.mode("overwrite").parquet(f"{work_dir}/{side}")
+            keyed_table.write_version(split.where(F.col("split") == side).drop("split"), f"{work_dir}/{side}")
     finally:
         split.unpersist()
     stored = [
-        spark.read.parquet(f"{work_dir}/{side}").withColumn("split", F.lit(side)) for side in ("train", "test")
+        keyed_table.read(spark, f"{work_dir}/{side}").withColumn("split", F.lit(side)) for side in ("train", "test")
     ]
     return stored[0].unionByName(stored[1])

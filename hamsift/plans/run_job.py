@@ -19,6 +19,7 @@ from hamsift.operators.split import hash_folds
 from hamsift.plans.ingest_jobs import load_dataset
 from hamsift.plans.model_jobs import PARAM_COLUMNS, PARAM_TYPES, family_param, evaluate_family, model_inputs
 from hamsift.session import scratch_path
+from hamsift.sources import keyed_table
 
 REPORT_COLUMNS = ("family", *PARAM_COLUMNS, "accuracy", "f1_spam")
 
@@ -55,9 +56,8 @@ def spam_detection_run(
         out = reports[0]
         for r in reports[1:]:
             out = out.unionByName(r)
-        result_path = f"{work_dir}/report"
-        out.write.mode("overwrite").parquet(result_path)
+        keyed_table.write_version(out, f"{work_dir}/report")
     finally:
         train_rows.unpersist()
         test_rows.unpersist()
-    return spark.read.parquet(result_path)
+    return keyed_table.read(spark, f"{work_dir}/report")

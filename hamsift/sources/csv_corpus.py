@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.session import parallelism
+from hamsift.sources import keyed_table
 
 READ_OPTIONS = {
     "header": "true",
@@ -43,24 +44,26 @@ def read_messages_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).csv(paths)
 
 
-def write_messages_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_messages_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a headed CSV data set in the corpus dialect (every value quoted, white space kept)."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def stage_dataset(spark: SparkSession, source: str | list[str], destination: str, mode: str = "overwrite") -> DataFrame:
+def stage_dataset(spark: SparkSession, source: str | list[str], destination: str) -> DataFrame:
     """Land a corpus CSV (any Hadoop URI) at ``destination`` as a Parquet table and return it.
 
-    The save mode is explicit: the default replaces an earlier copy, so a rerun
-    never reads a stale one. The source is only read, never removed, and any
-    read or write failure propagates.
+    Each run publishes a new committed version of the destination table (save
+    mode ``errorifexists`` into a fresh version folder), and readers take the
+    latest: a rerun replaces the earlier copy, never appends to it, and never
+    reads a stale one. Nothing is deleted, the source included, and any read
+    or write failure propagates.
     """
     rows = read_messages_csv(spark, source)
-    rows.repartition(parallelism(spark)).write.mode(mode).parquet(destination)
-    return spark.read.parquet(destination)
+    keyed_table.write_version(rows.repartition(parallelism(spark)), destination)
+    return keyed_table.read(spark, destination)
 
 
-def export_catalog(catalog: DataFrame, csv_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+def export_catalog(catalog: DataFrame, csv_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Decode catalog bytes as UTF-8 and write ``x, y`` CSV; rows with invalid bytes go to quarantine.
 
     Text is exported unchanged (no trimming, case folding or normalisation); the

@@ -1,16 +1,16 @@
-"""A Parquet table keyed by one column, updated by merge (upsert).
-
-Each merge writes a complete new version ``<path>/v=<n>`` holding the previous
-version's rows whose key is not in the update, plus the update's rows: new keys
-are inserted and existing keys overwritten. A version counts only once Spark's
-job commit has written its ``_SUCCESS`` marker, so a failed or retried merge
-never exposes partial output, and re-applying the same update produces the same
-rows. Merges that carry an explicit ``version`` (for example a stream's batch
-id) are skipped when that version already exists, which makes a replayed batch
-a no-op.
-
-This is copy-on-write: a merge rewrites the table. The previous version stays in
-place for readers until they move to the new one.
+"""Versioned Parquet tables: publish a new version, read the latest, merge by key.
+
+A table is a folder of versions ``v=<n>``. Writing never touches an existing
+folder: each write goes to a new version (mode ``errorifexists``), and it counts
+only once Spark's job commit has written its ``_SUCCESS`` marker, so readers
+never see partial output and nothing is ever deleted. A rerun publishes a newer
+version, which replaces what readers see. A version that failed part-way is left
+as it is and the retry writes a fresh attempt folder ``v=<n>.<k>`` beside it.
+
+``merge`` upserts by key with copy-on-write: the new version holds the previous
+version's rows whose key is not in the update, plus the update's rows. Writes
+that carry an explicit ``version`` (for example a stream's batch id) are skipped
+when that version has already committed, which makes a replayed batch a no-op.
 """
 
 from __future__ import annotations
@@ -40,32 +40,69 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of the table whose write committed, ascending."""
+def _attempts(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """(version, folder name, committed) for every version folder under ``path``."""
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    versions = []
+    out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+            number = name[2:].split(".")[0]
+            if number.isdigit():
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                out.append((int(number), name, bool(committed)))
+    return out
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v={version:09d}"
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of the table whose write committed, ascending."""
+    return sorted({v for v, _, ok in _attempts(spark, path) if ok})
 
 
-def read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The latest committed version, or None when nothing has been written."""
+def committed_path(spark: SparkSession, path: str, version: int) -> str:
+    """The folder holding the committed write of ``version``."""
+    names = sorted(name for v, name, ok in _attempts(spark, path) if ok and v == version)
+    if not names:
+        raise FileNotFoundError(f"no committed version {version} at {path}")
+    return f"{path.rstrip('/')}/{names[0]}"
+
+
+def latest_path(spark: SparkSession, path: str) -> str | None:
     versions = committed_versions(spark, path)
-    if not versions:
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(path, versions[-1]))
+    return committed_path(spark, path, versions[-1]) if versions else None
+
+
+def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
+    """Publish ``df`` as a new version of the table at ``path``; returns the version.
+
+    Without ``version`` the next number is used. With one that has already
+    committed, nothing is written.
+    """
+    spark = df.sparkSession
+    attempts = _attempts(spark, path)
+    if version is None:
+        version = max((v for v, _, _ in attempts), default=-1) + 1
+    elif any(v == version and ok for v, _, ok in attempts):
+        return version
+    tries = sum(1 for v, _, _ in attempts if v == version)
+    name = f"v={version:09d}" if tries == 0 else f"v={version:09d}.{tries}"
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{name}")
+    return version
+
+
+def read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The latest committed version, or None (an empty frame of ``schema`` if given) when nothing is written."""
+    latest = latest_path(spark, path)
+    if latest is None:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return spark.read.parquet(latest)
+
+
+def keyed_layout(df: DataFrame, key: str) -> DataFrame:
+    """Files that each hold a hash range of ``key``, sorted by it (cheap lookups and merges)."""
+    return df.repartition(parallelism(df.sparkSession), key).sortWithinPartitions(key)
 
 
 def merge(spark: SparkSession, path: str, updates: DataFrame, key: str = "msg_id", version: int | None = None) -> int:
@@ -74,22 +111,14 @@ def merge(spark: SparkSession, path: str, updates: DataFrame, key: str = "msg_id
     Updates must hold one row per key. With ``version`` given and already
     committed, nothing is written.
     """
-    versions = committed_versions(spark, path)
-    if version is not None and version in versions:
+    if version is not None and version in committed_versions(spark, path):
         return version
-    new_version = version if version is not None else (versions[-1] + 1 if versions else 0)
-    if versions and new_version <= versions[-1]:
-        raise ValueError(f"version {new_version} is not newer than committed version {versions[-1]} at {path}")
-    current = spark.read.parquet(version_path(path, versions[-1])) if versions else None
+    current = read(spark, path)
     if current is None:
         merged = updates
     else:
         kept = current.join(updates.select(key), key, "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    (
-        merged.repartition(parallelism(spark), key)
-        .sortWithinPartitions(key)
-        .write.mode("overwrite")
-        .parquet(version_path(path, new_version))
-    )
-    return new_version
+    if version is None:
+        version = max((v for v, _, _ in _attempts(spark, path)), default=-1) + 1
+    return write_version(keyed_layout(merged, key), path, version)

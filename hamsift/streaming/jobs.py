@@ -169,7 +169,7 @@ def close_hourly_counts(
     """Write the hours whose window ends after ``watermark_ms`` to ``<output>/closed``.
 
     Used once the input has ended: no kept row can still arrive, so the hours the
-    stream could not yet emit are final. The write replaces any earlier close.
+    stream could not yet emit are final. A repeated close publishes a newer version that replaces the earlier one.
     """
     feed = spark.read.parquet(feed_path)
     lag = F.expr(f"INTERVAL {TOO_LATE_HOURS} HOURS")
@@ -184,15 +184,15 @@ def close_hourly_counts(
     counts = hashed.select(hour.alias("window_start"), naive_bayes.prediction(s0, s1).alias("prediction")).groupBy(
         "window_start"
     ).agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("predicted_spam"))
-    counts.write.mode("overwrite").parquet(f"{output}/closed")
+    keyed_table.write_version(counts, f"{output}/closed")
 
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:
     """Emitted hours plus, when the input was closed, the hours closed at its end."""
     emitted = spark.read.parquet(f"{output}/emitted").select("window_start", "messages", "predicted_spam")
-    if keyed_table.is_directory(spark, f"{output}/closed"):
-        closed = spark.read.parquet(f"{output}/closed").select("window_start", "messages", "predicted_spam")
-        emitted = emitted.unionByName(closed)
+    closed = keyed_table.read(spark, f"{output}/closed")
+    if closed is not None:
+        emitted = emitted.unionByName(closed.select("window_start", "messages", "predicted_spam"))
     return emitted
 
 
@@ -233,7 +233,7 @@ def train_nb_stream(
         counts_now = batch.persist()
         try:
             model = naive_bayes.model_from_counts(counts_now, num_features, smoothing)
-            model.write.mode("overwrite").parquet(keyed_table.version_path(model_table, batch_id))
+            keyed_table.write_version(model, model_table, batch_id)
         finally:
             counts_now.unpersist()
 
@@ -284,9 +284,10 @@ def resolve_report_verdicts_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch_id in keyed_table.committed_versions(spark, label_table):
             return
-        staged = f"{checkpoint.rstrip('/')}/changed/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        keyed_table.merge(spark, label_table, spark.read.parquet(staged), key="msg_id", version=batch_id)
+        staged = f"{checkpoint.rstrip('/')}/changed"
+        keyed_table.write_version(batch, staged, batch_id)
+        changed = spark.read.parquet(keyed_table.committed_path(spark, staged, batch_id))
+        keyed_table.merge(spark, label_table, changed, key="msg_id", version=batch_id)
 
     writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _run(writer, available_now)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hamsift.operators.split import hash_folds, random_split, stratified_split
 from hamsift.plans import ingest_jobs
-from hamsift.sources import csv_corpus
+from hamsift.sources import csv_corpus, keyed_table
 
 
 def test_csv_dialect_goldens(spark, scratch):
@@ -45,7 +45,8 @@ def test_stage_replaces_and_keeps_source(spark, scratch, sf001):
     assert first == again == labelled.count()
     assert os.path.isdir(src)
     want = labelled.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in ("x", "y")])
-    got = spark.read.parquet(dest)
+    got = keyed_table.read(spark, dest)
+    assert keyed_table.committed_versions(spark, dest) == [0, 1]
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
 
 
