@@ -1,9 +1,9 @@
 """Scoring live inbound traffic and summarising it.
 
 The inbound feed is delivered at least once: a redelivery repeats an earlier row
-verbatim. De-duplication hash-partitions the feed by ``msg_id``, and that one
-shuffle also spreads the work; scoring aggregates per message on the same
-partitioning, so a scored table costs a single exchange of the feed.
+verbatim. Scoring runs where the feed is read, and one shuffle by ``msg_id``
+then removes the copies from the narrow scored rows; summaries aggregate with
+partial (map-side) aggregates, so a dominant sender costs one row per partition.
 """
 
 from __future__ import annotations
@@ -44,6 +44,22 @@ def score(
     return naive_bayes.score(hashed, model, num_features, keys=keys)
 
 
+def score_distinct(
+    feed: DataFrame, model: naive_bayes.ModelArrays | DataFrame, num_features: int, keys=("msg_id", "sender", "received_at")
+) -> DataFrame:
+    """Score the feed where it is read, then keep one scored row per msg_id.
+
+    Scoring is deterministic and a redelivery repeats its row verbatim, so the
+    copies of a message score identically; de-duplicating the narrow scored
+    rows moves about 40 bytes per message through the shuffle instead of the
+    message text, at the price of scoring the few redeliveries twice.
+    """
+    spark = feed.sparkSession
+    rows = features.spread(feed.select(*keys, "body"))
+    scored = score(rows, model, num_features, keys)
+    return scored.repartition(parallelism(spark), "msg_id").distinct()
+
+
 def daily_counts(scored: DataFrame) -> DataFrame:
     """Per UTC date of received_at: distinct messages and those predicted spam."""
     return (

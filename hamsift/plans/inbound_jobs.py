@@ -34,14 +34,12 @@ def corpus_model_arrays(spark: SparkSession, data_dir: str) -> naive_bayes.Model
 
 
 def scored_inbound(
-    spark: SparkSession, data_dir: str, messages: DataFrame | None = None, model: naive_bayes.ModelArrays | None = None
+    spark: SparkSession, data_dir: str, feed: DataFrame | None = None, model: naive_bayes.ModelArrays | None = None
 ) -> DataFrame:
-    """One scored row per distinct inbound msg_id (or per row of ``messages``, already de-duplicated)."""
-    if messages is None:
-        messages = inbound_ops.dedupe(inbound(spark, data_dir), ("msg_id", "sender", "received_at", "body"))
+    """One scored row per distinct msg_id of the inbound feed (or of ``feed``, a slice of it)."""
+    feed = feed if feed is not None else inbound(spark, data_dir)
     model = model or corpus_model_arrays(spark, data_dir)
-    scored = inbound_ops.score(messages, model, DEFAULT_WIDTH)
-    return scored.select(*SCORE_COLUMNS)
+    return inbound_ops.score_distinct(feed, model, DEFAULT_WIDTH).select(*SCORE_COLUMNS)
 
 
 def dedupe_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +106,6 @@ def merge_inbound_scores(spark: SparkSession, data_dir: str, table: str | None =
     first = feed.where(F.col("logged_at") < F.lit(FIRST_BATCH_BEFORE))
     model = corpus_model_arrays(spark, data_dir)
     for batch in (first, feed, feed):
-        messages = inbound_ops.dedupe(batch, ("msg_id", "sender", "received_at", "body"))
-        scored = scored_inbound(spark, data_dir, messages=messages, model=model)
+        scored = scored_inbound(spark, data_dir, feed=batch, model=model)
         keyed_table.merge(spark, table, scored.select("msg_id", "score_0", "score_1", "prediction"), key="msg_id")
     return keyed_table.read(spark, table)
