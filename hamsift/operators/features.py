@@ -20,6 +20,11 @@ from hamsift.session import parallelism
 GRID_WIDTHS = (1000, 2500, 5000, 7500, 10000)
 
 
+def is_coarse(df: DataFrame) -> bool:
+    """Whether ``df`` scans as fewer tasks than the cluster has slots (a few large row groups)."""
+    return df.rdd.getNumPartitions() < parallelism(df.sparkSession)
+
+
 def spread(df: DataFrame, key: str = "msg_id", spark: SparkSession | None = None) -> DataFrame:
     """Hash-partition by ``key`` over all task slots when the scan is too coarse to use them.
 
@@ -27,11 +32,9 @@ def spread(df: DataFrame, key: str = "msg_id", spark: SparkSession | None = None
     lets tokenizing and hashing run on every core. A large table already scans
     as many tasks, and is left alone rather than shuffled.
     """
-    spark = spark or df.sparkSession
-    slots = parallelism(spark)
-    if df.rdd.getNumPartitions() >= slots:
+    if not is_coarse(df):
         return df
-    return df.repartition(slots, key)
+    return df.repartition(parallelism(spark or df.sparkSession), key)
 
 
 def with_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hamsift.functions.time import utc_date
 from hamsift.operators import features, naive_bayes
 from hamsift.session import parallelism
 
@@ -47,23 +48,26 @@ def score(
 def score_distinct(
     feed: DataFrame, model: naive_bayes.ModelArrays | DataFrame, num_features: int, keys=("msg_id", "sender", "received_at")
 ) -> DataFrame:
-    """Score the feed where it is read, then keep one scored row per msg_id.
+    """One scored row per msg_id of ``feed``, with a single shuffle either way.
 
-    Scoring is deterministic and a redelivery repeats its row verbatim, so the
-    copies of a message score identically; de-duplicating the narrow scored
-    rows moves about 40 bytes per message through the shuffle instead of the
-    message text, at the price of scoring the few redeliveries twice.
+    A feed that scans as many tasks is scored where it is read and the narrow
+    scored rows are de-duplicated: scoring is deterministic and a redelivery
+    repeats its row verbatim, so copies score identically, and the shuffle moves
+    about 40 bytes per message instead of its text. A feed that scans as too few
+    tasks has to be spread anyway, so that shuffle de-duplicates it first.
     """
     spark = feed.sparkSession
-    rows = features.spread(feed.select(*keys, "body"))
-    scored = score(rows, model, num_features, keys)
+    columns = (*keys, "body")
+    if features.is_coarse(feed):
+        return score(dedupe(feed, columns), model, num_features, keys)
+    scored = score(feed.select(*columns), model, num_features, keys)
     return scored.repartition(parallelism(spark), "msg_id").distinct()
 
 
 def daily_counts(scored: DataFrame) -> DataFrame:
     """Per UTC date of received_at: distinct messages and those predicted spam."""
     return (
-        scored.groupBy(F.to_date("received_at").alias("day"))
+        scored.groupBy(utc_date("received_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("predicted_spam"))
     )
 
@@ -74,7 +78,7 @@ def sender_daily(scored: DataFrame) -> DataFrame:
     Partial aggregates per partition keep a dominant sender to one row per
     (partition, day) in the shuffle.
     """
-    return scored.groupBy("sender", F.to_date("received_at").alias("day")).agg(
+    return scored.groupBy("sender", utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("predicted_spam")
     )
 

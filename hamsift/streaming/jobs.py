@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.text import label_int, verdict_label
 from hamsift.functions.hashing import buckets
+from hamsift.functions.time import utc_hour_start
 from hamsift.operators import features, naive_bayes
 from hamsift.sources import keyed_table
 
@@ -174,7 +175,7 @@ def close_hourly_counts(
     feed = spark.read.parquet(feed_path)
     lag = F.expr(f"INTERVAL {TOO_LATE_HOURS} HOURS")
     kept = feed.where(F.col("logged_at") <= F.col("received_at") + lag)
-    hour = F.date_trunc("hour", "received_at")
+    hour = utc_hour_start("received_at")
     if watermark_ms is not None:
         bound = F.timestamp_millis(F.lit(int(watermark_ms)))
         kept = kept.where(hour + F.expr("INTERVAL 1 HOUR") > bound)

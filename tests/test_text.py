@@ -63,3 +63,22 @@ def test_label_parse(spark):
 def test_verdicts(spark, verdict, want):
     df = spark.createDataFrame([(verdict,)], "v string")
     assert df.select(verdict_label("v").alias("l")).first().l == want
+
+
+def test_utc_calendar_ignores_session_zone(spark):
+    import datetime as dt
+
+    from hamsift.functions.time import utc_date, utc_hour_start
+
+    # a made-up instant just after a UTC midnight, seen from a session east of UTC
+    instant = dt.datetime(2026, 3, 1, 0, 30, tzinfo=dt.timezone.utc)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        r = spark.createDataFrame([(instant,)], "ts timestamp").select(
+            utc_date("ts").alias("d"), F.unix_micros(utc_hour_start("ts")).alias("h")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert r.d == dt.date(2026, 3, 1)
+    assert r.h == int(dt.datetime(2026, 3, 1, 0, 0, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
