@@ -22,6 +22,7 @@ from hamsift.plans.corpus_jobs import DEFAULT_WIDTH, FOLD_MODULUS, corpus, hashe
 from hamsift.sources.tables import inbound
 
 PARAM_COLUMNS = ("num_features", "reg_param", "elastic_net_param", "layers", "block_size", "smoothing")
+PARAM_TYPES = ("int", "double", "double", "array<int>", "int", "double")
 FAMILY_PARAMS = {
     "lr": ("num_features", "reg_param", "elastic_net_param"),
     "mlp": ("layers", "block_size"),
@@ -190,6 +191,7 @@ def evaluate_model_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_param(family: str, column: str):
+    """The parameter column when ``family`` has it (and always the width), else a null of that name."""
     wanted = column in FAMILY_PARAMS[family] or column == "num_features"
     return F.col(column) if wanted else F.lit(None).alias(column)
 
@@ -215,8 +217,6 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-PARAM_TYPES = ("int", "double", "double", "array<int>", "int", "double")
-
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's winning width and tuned parameters."""
