@@ -25,16 +25,18 @@ def is_coarse(df: DataFrame) -> bool:
     return df.rdd.getNumPartitions() < parallelism(df.sparkSession)
 
 
-def spread(df: DataFrame, key: str = "msg_id", spark: SparkSession | None = None) -> DataFrame:
-    """Hash-partition by ``key`` over all task slots when the scan is too coarse to use them.
+def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Spread rows evenly over all task slots when the scan is too coarse to use them.
 
     A table stored as a few large row groups scans as a few tasks; spreading it
-    lets tokenizing and hashing run on every core. A large table already scans
-    as many tasks, and is left alone rather than shuffled.
+    lets tokenizing and hashing run on every core. The spread is round-robin
+    (made deterministic by Spark's sort before repartitioning), so no key,
+    however frequent, lands in one task. A large table already scans as many
+    tasks, and is left alone rather than shuffled.
     """
     if not is_coarse(df):
         return df
-    return df.repartition(parallelism(spark or df.sparkSession), key)
+    return df.repartition(parallelism(spark or df.sparkSession))
 
 
 def with_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.time import utc_date
 from hamsift.operators import features, naive_bayes
-from hamsift.session import parallelism
 
 INBOUND_COLUMNS = ("msg_id", "sender", "sent_at", "received_at", "logged_at", "body")
 
@@ -22,11 +21,11 @@ def dedupe(inbound: DataFrame, columns=INBOUND_COLUMNS) -> DataFrame:
     """One row per distinct msg_id, keeping ``columns``; every other row (empty bodies, late rows) stays.
 
     A redelivery repeats its row verbatim, so equal msg_ids carry equal rows and
-    a hash ``distinct`` inside one msg_id partitioning removes them: no sort,
-    and only the needed columns cross the shuffle.
+    a hash ``distinct`` removes them: copies collapse in each task before the
+    shuffle (so even a message redelivered millions of times costs one row per
+    task), no sort is needed, and only the needed columns cross the shuffle.
     """
-    spark = inbound.sparkSession
-    return inbound.select(*columns).repartition(parallelism(spark), "msg_id").distinct()
+    return inbound.select(*columns).distinct()
 
 
 def score(
@@ -48,20 +47,16 @@ def score(
 def score_distinct(
     feed: DataFrame, model: naive_bayes.ModelArrays | DataFrame, num_features: int, keys=("msg_id", "sender", "received_at")
 ) -> DataFrame:
-    """One scored row per msg_id of ``feed``, with a single shuffle either way.
+    """One scored row per msg_id of ``feed``.
 
-    A feed that scans as many tasks is scored where it is read and the narrow
-    scored rows are de-duplicated: scoring is deterministic and a redelivery
-    repeats its row verbatim, so copies score identically, and the shuffle moves
-    about 40 bytes per message instead of its text. A feed that scans as too few
-    tasks has to be spread anyway, so that shuffle de-duplicates it first.
+    The feed is scored where it is read (spread first only when it scans as too
+    few tasks) and the narrow scored rows are de-duplicated: scoring is
+    deterministic and a redelivery repeats its row verbatim, so copies score
+    identically. The only shuffle of a large feed moves about 40 bytes per
+    message instead of its text, and copies collapse in each task before it.
     """
-    spark = feed.sparkSession
-    columns = (*keys, "body")
-    if features.is_coarse(feed):
-        return score(dedupe(feed, columns), model, num_features, keys)
-    scored = score(feed.select(*columns), model, num_features, keys)
-    return scored.repartition(parallelism(spark), "msg_id").distinct()
+    rows = features.spread(feed.select(*keys, "body"))
+    return score(rows, model, num_features, keys).distinct()
 
 
 def daily_counts(scored: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.text import verdict_label
-from hamsift.session import parallelism
 
 
 def _known_ids(inbound: DataFrame) -> DataFrame:
@@ -25,19 +24,18 @@ def _known_ids(inbound: DataFrame) -> DataFrame:
 def resolve(reports: DataFrame, inbound: DataFrame) -> DataFrame:
     """``msg_id, label, reports, decided_at`` for every message with a valid report.
 
-    The reports are hash-partitioned by msg_id once; the check against known
-    messages, the removal of repeated copies and the per-message resolution all
-    run inside that partitioning.
+    Every step combines in each task before its shuffle: repeated copies of a
+    report collapse, and the per-message count of distinct reports and the
+    latest report are partial aggregates, so a message holding a large share of
+    all reports costs one row per task. The check against known messages is a
+    semi join that adaptive execution splits if one message dominates.
     """
-    spark = reports.sparkSession
-    readable = (
-        reports.select("report_id", "msg_id", "reported_at", verdict_label("verdict").alias("label"))
-        .where(F.col("label").isNotNull())
-        .repartition(parallelism(spark), "msg_id")
+    readable = reports.select("report_id", "msg_id", "reported_at", verdict_label("verdict").alias("label")).where(
+        F.col("label").isNotNull()
     )
-    known = readable.join(_known_ids(inbound), "msg_id", "left_semi").distinct()
+    known = readable.join(_known_ids(inbound), "msg_id", "left_semi")
     valid = known.groupBy("msg_id").agg(
-        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct("report_id").alias("reports"),
         F.max(F.struct("reported_at", "report_id", "label")).alias("winner"),
     )
     return valid.select(
@@ -54,12 +52,7 @@ def invalid(reports: DataFrame, inbound: DataFrame) -> DataFrame:
     reason is 'unknown_message' when no inbound row has the msg_id (this wins
     when both apply), else 'bad_verdict' for a null or unreadable verdict.
     """
-    spark = reports.sparkSession
-    distinct_reports = (
-        reports.repartition(parallelism(spark), "msg_id")
-        .dropDuplicates(["msg_id", "report_id"])
-        .select("report_id", "msg_id", "verdict")
-    )
+    distinct_reports = reports.select("report_id", "msg_id", "verdict").distinct()
     known = _known_ids(inbound).withColumn("known", F.lit(True))
     flagged = distinct_reports.join(known, "msg_id", "left").select(
         "report_id",
