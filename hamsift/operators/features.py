@@ -10,7 +10,7 @@ and the shuffle carries one row per message and bucket.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.hashing import buckets, token_hashes
@@ -25,18 +25,20 @@ def is_coarse(df: DataFrame) -> bool:
     return df.rdd.getNumPartitions() < parallelism(df.sparkSession)
 
 
-def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def spread(df: DataFrame, unique_key: str | None = None) -> DataFrame:
     """Spread rows evenly over all task slots when the scan is too coarse to use them.
 
     A table stored as a few large row groups scans as a few tasks; spreading it
-    lets tokenizing and hashing run on every core. The spread is round-robin
-    (made deterministic by Spark's sort before repartitioning), so no key,
-    however frequent, lands in one task. A large table already scans as many
-    tasks, and is left alone rather than shuffled.
+    lets tokenizing and hashing run on every core. With a ``unique_key`` (a
+    column with no repeated value) rows are hash-partitioned by it; otherwise
+    the spread is round-robin (made deterministic by Spark's sort before
+    repartitioning), so no repeated key, however frequent, lands in one task.
+    A large table already scans as many tasks, and is left alone.
     """
     if not is_coarse(df):
         return df
-    return df.repartition(parallelism(spark or df.sparkSession))
+    slots = parallelism(df.sparkSession)
+    return df.repartition(slots, unique_key) if unique_key else df.repartition(slots)
 
 
 def with_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:

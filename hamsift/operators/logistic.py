@@ -66,7 +66,7 @@ def one_step_direction(
 
 def converged(corpus: DataFrame, num_features: int, reg_param: float = 0.01, max_iter: int = 1000, tol: float = 1e-12):
     """Ridge logistic regression fitted to convergence on hashed counts; returns the MLlib model."""
-    rows = spread(corpus).withColumn("tokens", tokens("text"))
+    rows = spread(corpus, "msg_id").withColumn("tokens", tokens("text"))
     data = hashed_vectors(rows, num_features).select(F.col("label").cast("double").alias("label"), "features")
     lr = LogisticRegression(
         maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, standardization=True, tol=tol, fitIntercept=True

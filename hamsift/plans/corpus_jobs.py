@@ -31,8 +31,8 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus rows spread over the cluster by msg_id, with token hashes."""
-    return features.with_hashes(features.spread(corpus(spark, data_dir)))
+    """Corpus rows spread over the cluster by msg_id (unique in the corpus), with token hashes."""
+    return features.with_hashes(features.spread(corpus(spark, data_dir), "msg_id"))
 
 
 def is_test_row(key: str = "msg_id"):
@@ -90,7 +90,7 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_WIDTH) -> DataFrame:
     raw = corpus_ops.rename_columns(labelled(spark, data_dir))
-    hashed = features.with_hashes(features.spread(raw))
+    hashed = features.with_hashes(features.spread(raw, "msg_id"))
     return features.term_counts(hashed, num_features).select(
         "msg_id", F.col("bucket").cast("int"), F.col("tf").cast("bigint")
     )
@@ -98,14 +98,14 @@ def hashing_tf(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_W
 
 def featurize_grid_widths(spark: SparkSession, data_dir: str, widths=features.GRID_WIDTHS) -> DataFrame:
     raw = corpus_ops.rename_columns(labelled(spark, data_dir))
-    hashed = features.with_hashes(features.spread(raw))
+    hashed = features.with_hashes(features.spread(raw, "msg_id"))
     return features.grid_term_counts(hashed, widths).select(
         F.col("num_features").cast("int"), "msg_id", F.col("bucket").cast("int"), F.col("tf").cast("bigint")
     )
 
 
 def hash_collision_stats(spark: SparkSession, data_dir: str, widths=features.GRID_WIDTHS) -> DataFrame:
-    return features.collision_stats(features.spread(corpus(spark, data_dir)), widths)
+    return features.collision_stats(features.spread(corpus(spark, data_dir), "msg_id"), widths)
 
 
 # ---- naive Bayes -----------------------------------------------------------

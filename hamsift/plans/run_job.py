@@ -38,7 +38,7 @@ def spam_detection_run(
         tuning.grid_for(family)
     work_dir = work_dir or scratch_path(spark, "spam_detection_run")
     loaded = load_dataset(spark, source, work_dir, test_fraction, seed)
-    rows = model_inputs(with_hashes(spread(loaded)))
+    rows = model_inputs(with_hashes(spread(loaded, "msg_id")))
     train_rows = hash_folds(rows.where(F.col("split") == "train"), k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     test_rows = rows.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     reports = []
