@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.hashing import buckets, token_hashes
 from hamsift.functions.text import tokens
-from hamsift.session import parallelism
+from hamsift.session import task_slots
 
 GRID_WIDTHS = (1000, 2500, 5000, 7500, 10000)
 
 
 def is_coarse(df: DataFrame) -> bool:
     """Whether ``df`` scans as fewer tasks than the cluster has slots (a few large row groups)."""
-    return df.rdd.getNumPartitions() < parallelism(df.sparkSession)
+    return df.rdd.getNumPartitions() < task_slots(df.sparkSession)
 
 
 def spread(df: DataFrame, unique_key: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def spread(df: DataFrame, unique_key: str | None = None) -> DataFrame:
     """
     if not is_coarse(df):
         return df
-    slots = parallelism(df.sparkSession)
+    slots = task_slots(df.sparkSession)
     return df.repartition(slots, unique_key) if unique_key else df.repartition(slots)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from hamsift.functions.metrics import confusion_aggs, weighted_f1
 from hamsift.operators import naive_bayes
 from hamsift.operators.features import GRID_WIDTHS, hashed_vectors
-from hamsift.session import parallelism
+from hamsift.session import task_slots
 
 FAMILIES = ("lr", "mlp", "nb")
 NB_SMOOTHINGS = naive_bayes.NB_SMOOTHINGS
@@ -115,7 +115,7 @@ ROWS_PER_FIT_PARTITION = 50_000
 def fit_partitions(rows: DataFrame) -> int:
     spark = rows.sparkSession
     n = rows.count()
-    return max(1, min(parallelism(spark), -(-n // ROWS_PER_FIT_PARTITION)))
+    return max(1, min(task_slots(spark), -(-n // ROWS_PER_FIT_PARTITION)))
 
 
 def vectors(rows: DataFrame, num_features: int, partitions: int | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def vectors(rows: DataFrame, num_features: int, partitions: int | None = None) -
 
 def concurrent_fits(spark: SparkSession) -> int:
     """How many MLlib fits to run at once: one per task slot, at least 4."""
-    return max(4, spark.sparkContext.defaultParallelism)
+    return max(4, task_slots(spark))
 
 
 def fit_all(cands: list[Candidate], data: DataFrame, concurrency: int | None = None) -> list:

@@ -54,7 +54,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hamsift/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Partition count for spreading work over the cluster's task slots."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once: the partition count for spreading work."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, sized by the user for the data: the file count of written tables."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

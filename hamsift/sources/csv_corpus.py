@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsift.session import parallelism
+from hamsift.session import task_slots
 from hamsift.sources import keyed_table
 
 READ_OPTIONS = {
@@ -59,7 +59,7 @@ def stage_dataset(spark: SparkSession, source: str | list[str], destination: str
     or write failure propagates.
     """
     rows = read_messages_csv(spark, source)
-    keyed_table.write_version(rows.repartition(parallelism(spark)), destination)
+    keyed_table.write_version(rows.repartition(task_slots(spark)), destination)
     return keyed_table.read(spark, destination)
 
 

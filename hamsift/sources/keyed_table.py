@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamsift.session import parallelism
+from hamsift.session import shuffle_partitions
 
 
 def _fs(spark: SparkSession, path: str):
@@ -102,7 +102,7 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 def keyed_layout(df: DataFrame, key: str) -> DataFrame:
     """Files that each hold a hash range of ``key``, sorted by it (cheap lookups and merges)."""
-    return df.repartition(parallelism(df.sparkSession), key).sortWithinPartitions(key)
+    return df.repartition(shuffle_partitions(df.sparkSession), key).sortWithinPartitions(key)
 
 
 def merge(spark: SparkSession, path: str, updates: DataFrame, key: str = "msg_id", version: int | None = None) -> int:
