@@ -96,3 +96,11 @@ def test_converged_coefficients_minimise_the_objective(spark, sf001):
     scale = np.abs(x.T @ y / len(y)).max()
     assert np.abs(grad_w[sd > 0]).max() < 1e-6 * max(scale, 1.0)
     assert abs(grad_b) < 1e-6
+
+
+def test_command_line_lists_jobs():
+    from hamsift.__main__ import jobs
+
+    names = jobs()
+    assert {"top_spam_senders", "tune_nb", "score_inbound_stream", "spam_detection_run"} - set(names) == {"spam_detection_run"}
+    assert "training_and_test" not in names and "corpus_model_arrays" not in names
