@@ -13,6 +13,8 @@ Layout:
 - ``sources``: CSV ingest and export, table staging, a keyed upsert table.
 - ``streaming``: Structured Streaming jobs over the inbound feed and reports.
 - ``plans``: whole jobs, one function per named query, taking ``(spark, data_dir)``.
+
+``python -m hamsift <job> <data_dir> <output>`` runs one job and stores its result.
 """
 
 __all__ = ["functions", "operators", "sources", "streaming", "plans"]
