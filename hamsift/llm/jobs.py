@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsift.llm import line_quality, packing, quality_model, sentence_pieces, token_counts
+from hamsift.llm import line_quality, near_copies, packing, quality_model, sentence_pieces, token_counts
 from hamsift.llm.storage import stored
 from hamsift.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_model.quality_score(F.col("text"), trained_quality_model(spark, data_dir))
     scored = documents(spark, data_dir).select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, group_id: which documents are copies or near copies of each other."""
+    return near_copies.near_copy_groups(documents(spark, data_dir))
