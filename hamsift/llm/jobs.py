@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsift.llm import line_quality, near_copies, packing, quality_model, sentence_pieces, token_counts
+from hamsift.llm import chats, fingerprints, line_quality, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
 from hamsift.llm.storage import stored
+from hamsift.session import shuffle_partitions
 from hamsift.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -90,3 +91,63 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, group_id: which documents are copies or near copies of each other."""
     return near_copies.near_copy_groups(documents(spark, data_dir))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document went when the corpus was shuffled into 16 shards, and where 17 shards would put it."""
+    placed = shards.shuffle_into_shards(documents(spark, data_dir).select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shards.shard_of(F.col("doc_id"), 17).alias("grown_shard"),
+    )
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """conv_id, n_turns, copies, text: logged conversations without the snapshots that longer ones continue."""
+    turns = read_table(spark, data_dir, "conversations")
+    return chats.render(turns, stored(chats.maximal_conversations(turns), "conversations"))
+
+
+def private_spans(docs: DataFrame) -> DataFrame:
+    """doc_id, text, found, spans and the whole row of every row of ``docs``."""
+    text = F.coalesce("text", F.lit(""))
+    spanned = docs.select("doc_id", text.alias("text"), privacy.personal_data(text).alias("found"), F.struct("*").alias("row"))
+    return privacy.with_disclosures(spanned, privacy.revealing_terms(spanned))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, and of terms that would give it away."""
+    kinds = [privacy.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in privacy.PATTERNS]
+    spanned = private_spans(documents(spark, data_dir))
+    return spanned.select("doc_id", *kinds, F.sha2(privacy.listed(F.col("found")), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it are those of an edited copy and of an unrelated text.
+
+    The edited copy has its last third replaced by the start of the next document,
+    in falling order of doc_id; that next document is the unrelated text.
+    """
+    texts = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    bits = fingerprints.lexicon(texts)
+    printed = texts.withColumn("print", fingerprints.fingerprint(F.col("text"), bits))
+    paired = fingerprints.with_next(printed, ["text", "print"], shuffle_partitions(spark))
+    n_chars = F.length("text").cast("bigint")
+    third = F.floor(F.length("text") / 3).cast("int")
+    edited = paired.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third)))
+    compared = edited.withColumn("edited_print", fingerprints.fingerprint(F.col("edited"), bits))
+    return compared.select(
+        "doc_id",
+        n_chars.alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.written(F.col("print")).alias("fingerprint"),
+        fingerprints.written(F.col("edited_print")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )

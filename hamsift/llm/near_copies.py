@@ -22,13 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.chunks import ChunkTable, slices
-from hamsift.llm.storage import stored
+from hamsift.llm.storage import broadcast_if_small, stored
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: 25 bands of 5 places miss a pair of similarity 0.8 with probability 0.00005.
 BANDS, ROWS = 25, 5
-BROADCAST_IDS = 2_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,9 +172,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # a text that meets many others is likely the one that they are copies of
     central = stored(met.groupBy("id").agg(F.sum("n").alias("meets")), "candidates")
     members = met.join(central, "id").select("bucket", "id", F.struct(-F.col("meets"), F.xxhash64("id"), F.col("id")).alias("turn"), F.col("id").alias("part"))
-    wanted = central.select(F.col("id").alias("doc_id"))
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(central.select(F.col("id").alias("doc_id")))
     bodies = stored(docs.select("doc_id", text.alias("text")).join(wanted, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
 
     roots = _roots_of_links(stored(members, "members"), bodies)
@@ -211,3 +208,16 @@ def _roots_of_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
         roots = stored(moved.union(joined.join(roots, "node", "left_anti")), "roots")
         parts = joined.select(F.col("node").alias("part"), "root")
         members = stored(met.select("bucket", "id", "turn", "part").join(parts, "part", "left").select("bucket", "id", "turn", F.coalesce("root", "part").alias("part")), "members")
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that name their group: one document of each group of near copies.
+
+    All columns stay. Of rows with the same doc_id one remains; rows without a
+    doc_id stay as they are.
+    """
+    groups = stored(near_copy_groups(docs), "groups")
+    copies = broadcast_if_small(stored(groups.where("doc_id <> group_id").select("doc_id").distinct(), "copies"))
+    repeated = broadcast_if_small(stored(groups.where("doc_id = group_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated"))
+    first = docs.join(copies, "doc_id", "left_anti")
+    return first.join(repeated, "doc_id", "left_anti").unionByName(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hamsift.session import scratch_path
 
@@ -16,3 +17,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked for broadcast if a count proves it small; larger ones are joined by shuffling.
+
+    Meant for narrow rows of a stored table, as it is read twice.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, led by as many underscores as it takes not to clash with a column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
