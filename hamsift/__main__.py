@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    spark-submit -m hamsift top_spam_senders s3a://bucket/sms/ s3a://bucket/reports/top_senders
+    spark-submit --py-files hamsift.zip run_hamsift.py top_spam_senders s3a://bucket/sms/ s3a://bucket/reports/top_senders
     python -m hamsift tune_nb /data/sms /data/out/tune_nb
 
 The job reads the raw tables under ``data_dir``; its result is published as a

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # carriage return (Java's \s without the Unicode flag). No-break spaces and
 # other Unicode spaces stay inside tokens.
 WS = r"\s"
-TRAILING_WS = r"\s+\z"
+SEPARATORS = " \t\n\x0b\f\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -30,7 +30,7 @@ def tokens(text: str | Column) -> Column:
     (dotted capital I becomes i plus U+0307, word-final capital sigma becomes ς).
     """
     t = F.lower(F.coalesce(_col(text), F.lit("")))
-    stripped = F.regexp_replace(t, TRAILING_WS, "")
+    stripped = F.rtrim(t, F.lit(SEPARATORS))
     return (
         F.when(t == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -15,34 +15,24 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.hashing import buckets, token_hashes
 from hamsift.functions.text import tokens
-from hamsift.session import task_slots
+from hamsift.session import setting
 
 GRID_WIDTHS = (1000, 2500, 5000, 7500, 10000)
 
 
-def is_coarse(df: DataFrame) -> bool:
-    """Whether ``df`` scans as fewer tasks than the cluster has slots (a few large row groups)."""
-    return df.rdd.getNumPartitions() < task_slots(df.sparkSession)
-
-
 def spread(df: DataFrame, unique_key: str | None = None) -> DataFrame:
-    """Spread rows evenly over all task slots when the scan is too coarse to use them.
-
-    A table stored as a few large row groups scans as a few tasks; spreading it
-    lets tokenizing and hashing run on every core. With a ``unique_key`` (a
-    column with no repeated value) rows are hash-partitioned by it; otherwise
-    the spread is round-robin (made deterministic by Spark's sort before
-    repartitioning), so no repeated key, however frequent, lands in one task.
-    A large table already scans as many tasks, and is left alone.
+    """Spread the rows of a table that scans as very few tasks.
+
+    A table stored as one or two large row groups would be tokenized by as many
+    tasks. Below ``hamsift.minScanTasks`` tasks (8 unless set) it is dealt over that
+    many: by hash of ``unique_key`` (a column without repeated values), else
+    round-robin, so no frequent value lands in one task. Larger scans are never
+    shuffled for this. Results don't depend on it.
     """
-    if not is_coarse(df):
+    wanted = setting(df.sparkSession, "hamsift.minScanTasks", 8)
+    if df.rdd.getNumPartitions() >= wanted:
         return df
-    slots = task_slots(df.sparkSession)
-    return df.repartition(slots, unique_key) if unique_key else df.repartition(slots)
-
-
-def with_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, tokens(text))
+    return df.repartition(wanted, unique_key) if unique_key else df.repartition(wanted)
 
 
 def with_hashes(df: DataFrame, text: str = "text", out: str = "hashes") -> DataFrame:

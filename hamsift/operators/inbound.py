@@ -17,6 +17,10 @@ from hamsift.operators import features, naive_bayes
 INBOUND_COLUMNS = ("msg_id", "sender", "sent_at", "received_at", "logged_at", "body")
 
 
+#: A web address; the group is its host, with any trailing dots.
+LINK = r"(?i:https?://)([A-Za-z0-9.-]+)"
+
+
 def dedupe(inbound: DataFrame, columns=INBOUND_COLUMNS) -> DataFrame:
     """One row per distinct msg_id, keeping ``columns``; every other row (empty bodies, late rows) stays.
 
@@ -59,6 +63,26 @@ def score_distinct(
     return score(rows, model, num_features, keys).distinct()
 
 
+def link_hosts(feed: DataFrame, model: naive_bayes.ModelArrays) -> DataFrame:
+    """Per web host that messages link to: distinct messages, predicted spam, senders, first and last receipt.
+
+    Messages are scored where they are read and only their hosts go on; a message
+    counts once for each host, however often it names it or is delivered again.
+    """
+    hosts = F.transform(F.regexp_extract_all("body", F.lit(LINK), 1), lambda host: F.rtrim(F.lower(host), F.lit(".")))
+    named = F.array_distinct(F.filter(hosts, lambda host: host != ""))
+    hashed = features.with_hashes(features.spread(feed.select("msg_id", "sender", "received_at", "body")).where(F.size(named) > 0), text="body")
+    score_0, score_1 = naive_bayes.score_columns("hashes", model)
+    linked = hashed.select("msg_id", "sender", "received_at", naive_bayes.prediction(score_0, score_1).alias("prediction"), F.explode(named).alias("host")).distinct()
+    per_sender = linked.groupBy("host", "sender").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("spam"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    return per_sender.groupBy("host").agg(
+        F.sum("messages").alias("messages"), F.sum("spam").alias("predicted_spam"), F.count("*").alias("senders"),
+        F.min("first").alias("first_received"), F.max("last").alias("last_received"),
+    )
+
+
 def daily_counts(scored: DataFrame) -> DataFrame:
     """Per UTC date of received_at: distinct messages and those predicted spam."""
     return (

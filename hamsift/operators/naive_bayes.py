@@ -41,12 +41,8 @@ NB_SMOOTHINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def log_ratio(num: Column, den: Column) -> Column:
-    """ln(num / den) with ln(0) = -inf and 0/0 = NaN."""
-    return (
-        F.when((num == 0) & (den == 0), F.lit(float("nan")))
-        .when(num == 0, F.lit(float("-inf")))
-        .otherwise(F.log(num / den))
-    )
+    """ln(num / den); a count of 0 gives -inf, so a class without rows never wins."""
+    return F.when(num == 0, F.lit(float("-inf"))).otherwise(F.log(num / den))
 
 
 def _all_classes(spark: SparkSession) -> DataFrame:
@@ -150,6 +146,7 @@ def fit_arrays(hashed: DataFrame, num_features: int, smoothing: float = 1.0, lab
     with np.errstate(divide="ignore", invalid="ignore"):
         prior = np.log((rows + a) / (rows.sum() + 2 * a))
         like = np.log((terms + a) / (tokens[:, None] + a * width))
+    prior[rows + a == 0] = like[terms + a == 0] = -np.inf
     return ModelArrays(width, (float(prior[0]), float(prior[1])), (tuple(like[0].tolist()), tuple(like[1].tolist())))
 
 

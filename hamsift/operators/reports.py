@@ -17,28 +17,22 @@ from pyspark.sql import functions as F
 from hamsift.functions.text import verdict_label
 
 
-def _known_ids(inbound: DataFrame) -> DataFrame:
-    return inbound.select("msg_id").distinct()
-
-
 def resolve(reports: DataFrame, inbound: DataFrame) -> DataFrame:
     """``msg_id, label, reports, decided_at`` for every message with a valid report.
 
-    Every step combines in each task before its shuffle: repeated copies of a
-    report collapse, and the per-message count of distinct reports and the
-    latest report are partial aggregates, so a message holding a large share of
-    all reports costs one row per task. The check against known messages is a
-    semi join that adaptive execution splits if one message dominates.
+    Reports are folded per message first, with partial aggregates, so a message
+    holding a large share of all reports costs one row per task. Only the folded
+    rows are then checked against the known messages, since that check depends on
+    the message alone.
     """
     readable = reports.select("report_id", "msg_id", "reported_at", verdict_label("verdict").alias("label")).where(
         F.col("label").isNotNull()
     )
-    known = readable.join(_known_ids(inbound), "msg_id", "left_semi")
-    valid = known.groupBy("msg_id").agg(
+    folded = readable.groupBy("msg_id").agg(
         F.count_distinct("report_id").alias("reports"),
         F.max(F.struct("reported_at", "report_id", "label")).alias("winner"),
     )
-    return valid.select(
+    return folded.join(inbound.select("msg_id"), "msg_id", "left_semi").select(
         "msg_id",
         F.col("winner.label").cast("int").alias("label"),
         F.col("reports").cast("bigint"),
@@ -50,15 +44,17 @@ def invalid(reports: DataFrame, inbound: DataFrame) -> DataFrame:
     """One row per distinct unusable report: ``report_id, msg_id, verdict, reason``.
 
     reason is 'unknown_message' when no inbound row has the msg_id (this wins
-    when both apply), else 'bad_verdict' for a null or unreadable verdict.
+    when both apply), else 'bad_verdict' for a null or unreadable verdict. The
+    unknown ids are found from one row per reported message, so no task receives
+    all reports of a known one.
     """
-    distinct_reports = reports.select("report_id", "msg_id", "verdict").distinct()
-    known = _known_ids(inbound).withColumn("known", F.lit(True))
-    flagged = distinct_reports.join(known, "msg_id", "left").select(
+    reported = reports.select("msg_id").distinct()
+    unknown = reported.join(inbound.select("msg_id"), "msg_id", "left_anti").withColumn("unknown", F.lit(True))
+    flagged = reports.select("report_id", "msg_id", "verdict").distinct().join(unknown, "msg_id", "left").select(
         "report_id",
         "msg_id",
         "verdict",
-        F.when(F.col("known").isNull(), F.lit("unknown_message"))
+        F.when(F.col("unknown"), F.lit("unknown_message"))
         .when(verdict_label("verdict").isNull(), F.lit("bad_verdict"))
         .alias("reason"),
     )

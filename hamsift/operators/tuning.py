@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from hamsift.functions.metrics import confusion_aggs, weighted_f1
 from hamsift.operators import naive_bayes
 from hamsift.operators.features import GRID_WIDTHS, hashed_vectors
-from hamsift.session import task_slots
+from hamsift.session import setting, task_slots
 
 FAMILIES = ("lr", "mlp", "nb")
 NB_SMOOTHINGS = naive_bayes.NB_SMOOTHINGS
@@ -106,16 +106,14 @@ def estimator(c: Candidate, max_iter: int | None = None):
     raise ValueError(f"candidate {c} is not an MLlib family")
 
 
-# Rows per partition of model-fitting input. Every MLlib fit runs several
-# distributed passes; on small inputs the per-task cost dominates, so the
-# partition count grows with the data and is capped by the cluster's slots.
-ROWS_PER_FIT_PARTITION = 50_000
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions of model-fitting input: ``hamsift.fitPartitions`` (2 unless set).
 
-
-def fit_partitions(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    n = rows.count()
-    return max(1, min(task_slots(spark), -(-n // ROWS_PER_FIT_PARTITION)))
+    Raise it with the corpus so that a partition fits into a task's memory. A
+    perceptron's weights depend on it, so it follows neither the row count nor the
+    cluster: the same corpus and setting give the same model anywhere.
+    """
+    return setting(spark, "hamsift.fitPartitions", 2)
 
 
 def vectors(rows: DataFrame, num_features: int, partitions: int | None = None) -> DataFrame:
@@ -124,7 +122,7 @@ def vectors(rows: DataFrame, num_features: int, partitions: int | None = None) -
     The perceptron's weights depend on partitioning and row order, so rows are
     hash-partitioned by msg_id and sorted within partitions before fitting.
     """
-    partitions = partitions or fit_partitions(rows)
+    partitions = partitions or fit_partitions(rows.sparkSession)
     keep = [c for c in ("msg_id", "fold") if c in rows.columns]
     v = hashed_vectors(rows, num_features).select(*keep, F.col("label").cast("double").alias("label"), "features")
     return v.repartition(partitions, "msg_id").sortWithinPartitions("msg_id")
@@ -135,13 +133,6 @@ def concurrent_fits(spark: SparkSession) -> int:
     return max(4, task_slots(spark))
 
 
-def fit_all(cands: list[Candidate], data: DataFrame, concurrency: int | None = None) -> list:
-    """Fit every candidate on ``data``, a bounded number at a time."""
-    concurrency = concurrency or concurrent_fits(data.sparkSession)
-    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(cands)))) as pool:
-        return list(pool.map(lambda c: estimator(c).fit(data), cands))
-
-
 def confusion_of_models(models: list, cands: list[Candidate], held_out: DataFrame) -> list[tuple]:
     """(grid_index, tn, fp, fn, tp) per model on ``held_out``, in one aggregate pass."""
     scored = held_out
@@ -193,7 +184,7 @@ def mllib_fold_scores(
     candidate and fold (the grid's size, not the data's).
     """
     spark = train_rows.sparkSession
-    partitions = fit_partitions(train_rows)
+    partitions = fit_partitions(spark)
     concurrency = concurrency or concurrent_fits(spark)
     out = []
     for width in sorted({c.num_features for c in cands}):
@@ -253,9 +244,11 @@ def fold_scores(family: str, train_rows: DataFrame, folds=(0, 1, 2), concurrency
 def summarize(scores: DataFrame, spark: SparkSession, cands: list[Candidate]) -> DataFrame:
     """Mean fold score per candidate with ``is_best`` on exactly one row."""
     means = scores.groupBy("grid_index").agg(F.avg("weighted_f1").alias("mean_weighted_f1"))
+    # naive Bayes scores are exact sums in any order but for their last digits
+    score = F.round("mean_weighted_f1", 9) if cands[0].smoothing is not None else F.col("mean_weighted_f1")
     ranked = means.withColumn(
         "rank",
-        F.row_number().over(Window.orderBy(F.round("mean_weighted_f1", 9).desc(), F.col("grid_index").asc())),
+        F.row_number().over(Window.orderBy(score.desc(), F.col("grid_index").asc())),
     )
     return (
         candidate_frame(spark, cands)

@@ -53,6 +53,11 @@ def score_inbound_batch(spark: SparkSession, data_dir: str, output: str | None =
     return keyed_table.read(spark, output)
 
 
+def spam_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that inbound messages link to and how often the filter calls those messages spam: input to a block list."""
+    return inbound_ops.link_hosts(inbound(spark, data_dir), corpus_model_arrays(spark, data_dir))
+
+
 def daily_spam_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbound_ops.daily_counts(scored_inbound(spark, data_dir))
 

@@ -7,18 +7,17 @@ have ``msg_id % 5 != 0``, test rows the rest, and cross-validation folds are
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.functions.metrics import accuracy, f1
 from hamsift.functions.text import tokens
-from hamsift.operators import inbound as inbound_ops
 from hamsift.operators import logistic, naive_bayes, tuning
-from hamsift.operators.features import hashed_vectors, with_hashes
+from hamsift.operators.features import hashed_vectors, spread, with_hashes
 from hamsift.operators.split import modulo_folds
 from hamsift.plans.corpus_jobs import DEFAULT_WIDTH, FOLD_MODULUS, corpus, hashed_corpus, holdout
+from hamsift.session import scratch_path
 from hamsift.sources.tables import inbound
 
 PARAM_COLUMNS = ("num_features", "reg_param", "elastic_net_param", "layers", "block_size", "smoothing")
@@ -36,11 +35,11 @@ def model_inputs(hashed: DataFrame) -> DataFrame:
 
 
 def training_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(training rows with ``fold``, test rows) of the fixed split, cached for repeated passes."""
-    train_rows, test_rows = holdout(model_inputs(hashed_corpus(spark, data_dir)))
-    train_rows = modulo_folds(train_rows, FOLD_MODULUS).persist(StorageLevel.MEMORY_AND_DISK)
-    test_rows = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    return train_rows, test_rows
+    """(training rows with ``fold``, test rows) of the fixed split, stored once for repeated passes."""
+    path = scratch_path(spark, "model-inputs")
+    model_inputs(hashed_corpus(spark, data_dir)).write.parquet(path)
+    train_rows, test_rows = holdout(spark.read.parquet(path))
+    return modulo_folds(train_rows, FOLD_MODULUS), test_rows
 
 
 # ---- per-family building blocks (also used by the whole run) ----------------
@@ -243,7 +242,8 @@ def predict(spark: SparkSession, data_dir: str, family: str = "nb") -> DataFrame
     cands = tuning.grid_for(family)
     train_rows, _ = training_and_test(spark, data_dir)
     best = tuning.best_candidate(tune_table(family, train_rows), cands)
-    messages = inbound_ops.dedupe(inbound(spark, data_dir), ("msg_id", "body")).withColumnRenamed("body", "text")
-    rows = with_hashes(messages).withColumn("tokens", tokens("text"))
-    scored = refit_and_score(family, best, train_rows, rows, keys=("msg_id",))
+    feed = spread(inbound(spark, data_dir).select("msg_id", F.col("body").alias("text")))
+    rows = with_hashes(feed).withColumn("tokens", tokens("text"))
+    # redeliveries score alike, so narrow scores are de-duplicated instead of texts
+    scored = refit_and_score(family, best, train_rows, rows, keys=("msg_id",)).distinct()
     return scored.select("msg_id", F.lit(family).alias("family"), "prob_spam", "prediction")

@@ -55,6 +55,6 @@ def train_nb_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_report_verdicts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "resolve_report_verdicts_stream")
     streams.resolve_report_verdicts_stream(
-        spark, table_path(data_dir, REPORTS), inbound(spark, data_dir), f"{work}/labels", f"{work}/checkpoint"
+        spark, table_path(data_dir, REPORTS), f"{work}/labels", f"{work}/checkpoint"
     )
-    return keyed_table.read(spark, f"{work}/labels").select("msg_id", "label", "reports", "decided_at")
+    return streams.known_labels(spark, f"{work}/labels", inbound(spark, data_dir)).select("msg_id", "label", "reports", "decided_at")

@@ -59,6 +59,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def setting(spark: SparkSession, name: str, default: int) -> int:
+    """A whole-number setting of this library in the session, such as ``hamsift.fitPartitions``."""
+    return int(spark.conf.get(name, str(default)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, sized by the user for the data: the file count of written tables."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,10 +13,9 @@ parallel with column pruning; a large corpus should arrive as many CSV files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamsift.session import task_slots
 from hamsift.sources import keyed_table
 
 READ_OPTIONS = {
@@ -49,18 +48,25 @@ def write_messages_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def stage_dataset(spark: SparkSession, source: str | list[str], destination: str) -> DataFrame:
-    """Land a corpus CSV (any Hadoop URI) at ``destination`` as a Parquet table and return it.
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``read_messages_csv`` with ``source_file`` and ``record_no``, a record's place in its file from 1.
 
-    Each run publishes a new committed version of the destination table (save
-    mode ``errorifexists`` into a fresh version folder), and readers take the
-    latest: a rerun replaces the earlier copy, never appends to it, and never
-    reads a stale one. Nothing is deleted, the source included, and any read
-    or write failure propagates.
+    One task reads a multi-line file from start to end, so its rows come in file order.
+    """
+    marked = rows.withColumns({"source_file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id()})
+    order = Window.partitionBy("source_file").orderBy("record_no")
+    return marked.withColumn("record_no", F.row_number().over(order).cast("bigint"))
+
+
+def stage_dataset(spark: SparkSession, source: str | list[str], destination: str, number: bool = False) -> DataFrame:
+    """Land a corpus CSV (any Hadoop URI) at ``destination`` as a plain Parquet table and return it.
+
+    A rerun replaces the earlier copy, which moves aside. The source is never
+    deleted, and any read or write failure propagates. With ``number``, the table
+    also has ``source_file`` and ``record_no``.
     """
     rows = read_messages_csv(spark, source)
-    keyed_table.write_version(rows.repartition(task_slots(spark)), destination)
-    return keyed_table.read(spark, destination)
+    return keyed_table.replace_table(numbered(rows) if number else rows, destination)
 
 
 def export_catalog(catalog: DataFrame, csv_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:

@@ -1,11 +1,12 @@
 """Versioned Parquet tables: publish a new version, read the latest, merge by key.
 
-A table is a folder of versions ``v=<n>``. Writing never touches an existing
+A table is a folder of versions ``_versions/v<n>``, which a plain read of the folder
+never mixes up: it fails, as Spark skips names with an underscore. Writing never touches an existing
 folder: each write goes to a new version (mode ``errorifexists``), and it counts
 only once Spark's job commit has written its ``_SUCCESS`` marker, so readers
 never see partial output and nothing is ever deleted. A rerun publishes a newer
 version, which replaces what readers see. A version that failed part-way is left
-as it is and the retry writes a fresh attempt folder ``v=<n>.<k>`` beside it.
+as it is and the retry writes a fresh attempt folder ``v<n>.<k>`` beside it.
 
 ``merge`` upserts by key with copy-on-write: the new version holds the previous
 version's rows whose key is not in the update, plus the update's rows. Writes
@@ -15,6 +16,8 @@ when that version has already committed, which makes a replayed batch a no-op.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.session import shuffle_partitions
@@ -40,16 +43,39 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def _versions(path: str) -> str:
+    return f"{path.rstrip('/')}/_versions"
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the plain Parquet table ``path`` and return a scan of it.
+
+    The rows are written beside the table first. An earlier copy then moves aside,
+    to ``<path>.replaced-<id>``, and is never deleted, so a failed write leaves it in
+    place and a reader of ``path`` sees one copy.
+    """
+    spark, run, target = df.sparkSession, uuid.uuid4().hex[:12], path.rstrip("/")
+    df.write.parquet(f"{target}.writing-{run}")
+    fs, place, jvm = _fs(spark, target)
+    moves = [(f"{target}.writing-{run}", target)]
+    if fs.exists(place):
+        moves.insert(0, (target, f"{target}.replaced-{run}"))
+    for source, destination in moves:
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(destination)):
+            raise OSError(f"could not move {source} to {destination}")
+    return spark.read.parquet(target)
+
+
 def _attempts(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
     """(version, folder name, committed) for every version folder under ``path``."""
-    fs, hpath, jvm = _fs(spark, path)
+    fs, hpath, jvm = _fs(spark, _versions(path))
     if not fs.exists(hpath):
         return []
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            number = name[2:].split(".")[0]
+        if status.isDirectory() and name.startswith("v"):
+            number = name[1:].split(".")[0]
             if number.isdigit():
                 committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
                 out.append((int(number), name, bool(committed)))
@@ -66,7 +92,7 @@ def committed_path(spark: SparkSession, path: str, version: int) -> str:
     names = sorted(name for v, name, ok in _attempts(spark, path) if ok and v == version)
     if not names:
         raise FileNotFoundError(f"no committed version {version} at {path}")
-    return f"{path.rstrip('/')}/{names[0]}"
+    return f"{_versions(path)}/{names[0]}"
 
 
 def latest_path(spark: SparkSession, path: str) -> str | None:
@@ -87,8 +113,8 @@ def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
     elif any(v == version and ok for v, _, ok in attempts):
         return version
     tries = sum(1 for v, _, _ in attempts if v == version)
-    name = f"v={version:09d}" if tries == 0 else f"v={version:09d}.{tries}"
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{name}")
+    name = f"v{version:09d}" if tries == 0 else f"v{version:09d}.{tries}"
+    df.write.mode("errorifexists").parquet(f"{_versions(path)}/{name}")
     return version
 
 

@@ -15,7 +15,6 @@ no state to a stream.
 
 from __future__ import annotations
 
-import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +28,10 @@ from hamsift.sources import keyed_table
 
 SCORE_COLUMNS = ("msg_id", "sender", "received_at", "score_0", "score_1", "prediction")
 
-# The inbound feed arrives in logged_at order up to this much disorder; a
-# redelivery may arrive any time later, and one behind the watermark is a copy
-# of a message already seen, so it is dropped.
-FEED_DISORDER = "1 hour"
 # A message logged more than this long after it was received is too late for
 # the hourly counts.
 TOO_LATE_HOURS = 24
+HOURLY_SCHEMA = "window_start timestamp, messages bigint, predicted_spam bigint"
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,13 +57,16 @@ def _run(writer, available_now: bool):
 
 
 def scored_feed(feed: DataFrame, model: naive_bayes.ModelArrays) -> DataFrame:
-    """First deliveries of each msg_id, scored; redeliveries dropped across batches."""
-    first = feed.withWatermark("logged_at", FEED_DISORDER).dropDuplicatesWithinWatermark(["msg_id"])
-    hashed = features.with_hashes(first, text="body")
+    """Each msg_id once, scored, in whatever order and batches the feed arrives.
+
+    Rows are scored before redeliveries are dropped, so the state and its shuffle
+    hold narrow rows. The state keeps every msg_id; use the RocksDB state store for
+    long feeds.
+    """
+    hashed = features.with_hashes(feed, text="body")
     s0, s1 = naive_bayes.score_columns("hashes", model)
-    return hashed.select(
-        "msg_id", "sender", "received_at", s0.alias("score_0"), s1.alias("score_1")
-    ).withColumn("prediction", naive_bayes.prediction(F.col("score_0"), F.col("score_1")))
+    scored = hashed.select("msg_id", "sender", "received_at", s0.alias("score_0"), s1.alias("score_1"))
+    return scored.withColumn("prediction", naive_bayes.prediction(F.col("score_0"), F.col("score_1"))).dropDuplicates(["msg_id"])
 
 
 def score_inbound_stream(
@@ -96,28 +95,16 @@ def score_inbound_stream(
 
 
 def hourly_counts(feed: DataFrame, model: naive_bayes.ModelArrays) -> DataFrame:
-    """Per event-time hour of received_at: distinct kept messages and predicted spam.
+    """Per UTC hour of received_at: distinct messages and predicted spam.
 
-    A message logged more than 24 hours after it was received is left out. The
-    watermark runs on ``greatest(received_at, logged_at - 24h)``: for kept rows
-    that is their received_at, and since the feed is in logged_at order, no
-    kept row can arrive for an hour once this watermark (less the feed's
-    disorder) has passed it. Each hour is then emitted exactly once.
+    A message logged more than ``TOO_LATE_HOURS`` after it was received is left out,
+    copies included. The counts, one row for each hour, are the stream's state.
     """
-    lag = F.expr(f"INTERVAL {TOO_LATE_HOURS} HOURS")
-    timed = feed.withColumn("event_time", F.greatest(F.col("received_at"), F.col("logged_at") - lag))
-    delay = f"{TOO_LATE_HOURS + 1} hours"
-    marked = timed.withWatermark("event_time", delay)
-    # Kept rows are exactly those whose watermark time is their receive time;
-    # stating it on event_time keeps the filter above the watermark, so
-    # too-late rows still advance event time.
-    kept = marked.where(F.col("event_time") == F.col("received_at")).dropDuplicatesWithinWatermark(["msg_id"])
-    hashed = features.with_hashes(kept, text="body")
-    s0, s1 = naive_bayes.score_columns("hashes", model)
-    scored = hashed.select("event_time", naive_bayes.prediction(s0, s1).alias("prediction"))
-    return scored.groupBy(F.window("event_time", "1 hour")).agg(
+    kept = feed.where(F.col("logged_at") <= F.col("received_at") + F.expr(f"INTERVAL {TOO_LATE_HOURS} HOURS"))
+    scored = scored_feed(kept, model)
+    return scored.groupBy(utc_hour_start("received_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("predicted_spam")
-    ).select(F.col("window.start").alias("window_start"), "messages", "predicted_spam")
+    )
 
 
 def hourly_spam_counts_stream(
@@ -130,71 +117,43 @@ def hourly_spam_counts_stream(
     available_now: bool = True,
     close_at_end: bool = False,
 ):
-    """Append each hour's counts to ``<output>/emitted`` once the watermark has passed it.
+    """Keep every hour's counts current in ``<output>/current`` and emit final hours once.
 
-    With ``close_at_end`` (a finite input that has been consumed completely),
-    the hours still open in state are then final too: they are computed once
-    from the source and written to ``<output>/closed``. ``read_hourly`` returns
-    both parts.
+    Each batch publishes all counts as the version of its batch id, so a replayed
+    batch changes nothing. ``close_at_end`` says that the input is finite and
+    complete: all hours are then emitted. Otherwise call ``emit_hours`` with a time
+    before which no message can still arrive.
     """
     schema = spark.read.parquet(feed_path).schema
     feed = file_stream(spark, feed_path, schema, max_files_per_trigger)
-    writer = (
-        hourly_counts(feed, model)
-        .writeStream.format("parquet")
-        .option("path", f"{output}/emitted")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        keyed_table.write_version(batch, f"{output}/current", batch_id)
+
+    writer = hourly_counts(feed, model).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     query = _run(writer, available_now)
     if available_now and close_at_end:
-        close_hourly_counts(spark, feed_path, model, output, committed_watermark_ms(spark, checkpoint))
+        emit_hours(spark, output)
     return query
 
 
-def committed_watermark_ms(spark: SparkSession, checkpoint: str) -> int | None:
-    """The event-time watermark (epoch ms) used by the stream's last committed batch."""
-    commits = [int(n) for n in keyed_table.list_names(spark, f"{checkpoint.rstrip('/')}/commits") if n.isdigit()]
-    if not commits:
-        return None
-    lines = spark.read.text(f"{checkpoint.rstrip('/')}/offsets/{max(commits)}").collect()
-    for line in lines:
-        if "batchWatermarkMs" in line.value:
-            return int(json.loads(line.value)["batchWatermarkMs"])
-    return None
-
+def emit_hours(spark: SparkSession, output: str, before=None) -> None:
+    """Append to ``<output>/emitted`` the hours that end by ``before`` (all if None) and aren't there yet."""
+    current = keyed_table.read(spark, f"{output}/current", HOURLY_SCHEMA)
+    final = current if before is None else current.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(before))
+    emitted = read_hourly(spark, output).select("window_start")
+    final.join(emitted, "window_start", "left_anti").write.mode("append").parquet(f"{output}/emitted")
 
-def close_hourly_counts(
-    spark: SparkSession, feed_path: str, model: naive_bayes.ModelArrays, output: str, watermark_ms: int | None
-) -> None:
-    """Write the hours whose window ends after ``watermark_ms`` to ``<output>/closed``.
 
-    Used once the input has ended: no kept row can still arrive, so the hours the
-    stream could not yet emit are final. A repeated close publishes a newer version that replaces the earlier one.
-    """
-    feed = spark.read.parquet(feed_path)
-    lag = F.expr(f"INTERVAL {TOO_LATE_HOURS} HOURS")
-    kept = feed.where(F.col("logged_at") <= F.col("received_at") + lag)
-    hour = utc_hour_start("received_at")
-    if watermark_ms is not None:
-        bound = F.timestamp_millis(F.lit(int(watermark_ms)))
-        kept = kept.where(hour + F.expr("INTERVAL 1 HOUR") > bound)
-    first = kept.select("msg_id", "received_at", "body").dropDuplicates(["msg_id"])
-    hashed = features.with_hashes(first, text="body")
-    s0, s1 = naive_bayes.score_columns("hashes", model)
-    counts = hashed.select(hour.alias("window_start"), naive_bayes.prediction(s0, s1).alias("prediction")).groupBy(
-        "window_start"
-    ).agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("predicted_spam"))
-    keyed_table.write_version(counts, f"{output}/closed")
+def read_hourly(spark: SparkSession, output: str) -> DataFrame:
+    """The hours emitted so far."""
+    path = f"{output}/emitted"
+    return spark.read.schema(HOURLY_SCHEMA).parquet(path) if keyed_table.is_directory(spark, path) else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
-def read_hourly(spark: SparkSession, output: str) -> DataFrame:
-    """Emitted hours plus, when the input was closed, the hours closed at its end."""
-    emitted = spark.read.parquet(f"{output}/emitted").select("window_start", "messages", "predicted_spam")
-    closed = keyed_table.read(spark, f"{output}/closed")
-    if closed is not None:
-        emitted = emitted.unionByName(closed.select("window_start", "messages", "predicted_spam"))
-    return emitted
+def revised_hours(spark: SparkSession, output: str) -> DataFrame:
+    """Hours whose counts changed after they were emitted: what came later than ``before`` promised."""
+    return keyed_table.read(spark, f"{output}/current", HOURLY_SCHEMA).join(read_hourly(spark, output).select("window_start"), "window_start", "left_semi").exceptAll(read_hourly(spark, output))
 
 
 # ---- naive Bayes kept current from a labelled stream ---------------------------------
@@ -248,7 +207,6 @@ def train_nb_stream(
 def resolve_report_verdicts_stream(
     spark: SparkSession,
     reports_path: str,
-    inbound: DataFrame,
     label_table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -256,20 +214,19 @@ def resolve_report_verdicts_stream(
 ):
     """Keep one current label per message as reports arrive, upserting ``label_table`` by msg_id.
 
-    Valid reports (known message, readable verdict) are de-duplicated by
+    Readable reports are de-duplicated by
     report_id across batches; per message the state keeps the report count and
     the latest report (by reported_at, then report_id), so a late report with an
     older time never replaces the winner. Each batch's changed messages are
     staged once under the checkpoint folder and merged into the label table as
-    version ``batch_id``.
+    version ``batch_id``. Reports may arrive before their message does, so the
+    table has all reported messages; ``known_labels`` reads those of known ones.
     """
     schema = spark.read.parquet(reports_path).schema
     reports = file_stream(spark, reports_path, schema, max_files_per_trigger)
-    known = inbound.select("msg_id")
     valid = (
         reports.select("report_id", "msg_id", "reported_at", verdict_label("verdict").alias("label"))
         .where(F.col("label").isNotNull())
-        .join(known, "msg_id", "left_semi")
         .dropDuplicates(["report_id"])
     )
     state = valid.groupBy("msg_id").agg(
@@ -292,3 +249,9 @@ def resolve_report_verdicts_stream(
 
     writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _run(writer, available_now)
+
+
+def known_labels(spark: SparkSession, label_table: str, inbound: DataFrame) -> DataFrame:
+    """The current labels of messages that ``inbound`` has by now."""
+    schema = "msg_id bigint, label int, reports bigint, decided_at timestamp"
+    return keyed_table.read(spark, label_table, schema).join(inbound.select("msg_id"), "msg_id", "left_semi")

@@ -45,8 +45,8 @@ def test_stage_replaces_and_keeps_source(spark, scratch, sf001):
     assert first == again == labelled.count()
     assert os.path.isdir(src)
     want = labelled.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in ("x", "y")])
-    got = keyed_table.read(spark, dest)
-    assert keyed_table.committed_versions(spark, dest) == [0, 1]
+    got = spark.read.parquet(dest)
+    assert got.columns == ["x", "y"]
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
 
 

@@ -110,14 +110,14 @@ def test_failed_version_is_kept_and_retried_beside_it(spark, scratch):
     import os
 
     path = f"{scratch}/table"
-    os.makedirs(f"{path}/v=000000000")
+    os.makedirs(f"{path}/_versions/v000000000")
     # a made-up leftover of a write that failed before committing
-    with open(f"{path}/v=000000000/part-0.parquet", "w") as fh:
+    with open(f"{path}/_versions/v000000000/part-0.parquet", "w") as fh:
         fh.write("partial")
     rows = spark.createDataFrame([(1, "a")], "msg_id long, v string")
     assert keyed_table.write_version(rows, path, version=0) == 0
-    assert os.path.exists(f"{path}/v=000000000/part-0.parquet")
-    assert keyed_table.latest_path(spark, path).endswith("v=000000000.1")
+    assert os.path.exists(f"{path}/_versions/v000000000/part-0.parquet")
+    assert keyed_table.latest_path(spark, path).endswith("v000000000.1")
     assert [tuple(r) for r in keyed_table.read(spark, path).collect()] == [(1, "a")]
     assert keyed_table.write_version(rows, path, version=0) == 0
     assert keyed_table.committed_versions(spark, path) == [0]

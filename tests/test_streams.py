@@ -68,11 +68,11 @@ def test_hourly_stream_equals_batch(spark, sf001, scratch, model):
         f"{sf001}/sms_inbound.parquet", feed, 5,
         lambda: streams.hourly_spam_counts_stream(spark, feed, model, out, ck, max_files_per_trigger=1),
     )
-    emitted = spark.read.parquet(f"{out}/emitted")
+    assert streams.read_hourly(spark, out).isEmpty()
     query = streams.hourly_spam_counts_stream(spark, feed, model, out, ck, close_at_end=True)
     got = streams.read_hourly(spark, out)
     assert got.count() == got.select("window_start").distinct().count()
-    assert emitted.count() > 0 and query.lastProgress is not None
+    assert query.lastProgress is not None and streams.revised_hours(spark, out).isEmpty()
     scored = inbound_jobs.scored_inbound(spark, sf001)
     raw = spark.read.parquet(f"{sf001}/sms_inbound.parquet").select("msg_id", "logged_at").distinct()
     kept = scored.join(raw, "msg_id").where(F.col("logged_at") <= F.col("received_at") + F.expr("INTERVAL 24 HOURS"))
@@ -97,12 +97,26 @@ def test_train_nb_stream_equals_batch(spark, sf001, scratch):
 
 def test_report_stream_equals_batch(spark, sf001, scratch):
     feed, table, ck = f"{scratch}/feed", f"{scratch}/labels", f"{scratch}/ck"
-    inbound = spark.read.parquet(f"{sf001}/sms_inbound.parquet")
     _feed_in_two_runs(
         f"{sf001}/sms_reports.parquet", feed, 4,
-        lambda: streams.resolve_report_verdicts_stream(spark, feed, inbound, table, ck, max_files_per_trigger=1),
+        lambda: streams.resolve_report_verdicts_stream(spark, feed, table, ck, max_files_per_trigger=1),
     )
-    got = keyed_table.read(spark, table)
+    got = streams.known_labels(spark, table, spark.read.parquet(f"{sf001}/sms_inbound.parquet"))
     want = inbound_jobs.resolve_report_verdicts(spark, sf001)
     cols = ["msg_id", "label", "reports", "decided_at"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_streams_keep_messages_that_arrive_out_of_order(spark, sf001, scratch, model):
+    source = f"{scratch}/shuffled.parquet"
+    pq.write_table(spark.read.parquet(f"{sf001}/sms_inbound.parquet").orderBy(F.xxhash64("msg_id", "logged_at")).toArrow(), source)
+    scored = inbound_jobs.scored_inbound(spark, sf001)
+    _feed_in_two_runs(
+        source, f"{scratch}/feed", 4,
+        lambda: streams.score_inbound_stream(spark, f"{scratch}/feed", model, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1),
+    )
+    assert _rows(spark.read.parquet(f"{scratch}/out"), scored.columns) == _rows(scored, scored.columns)
+    streams.hourly_spam_counts_stream(spark, f"{scratch}/feed", model, f"{scratch}/hours", f"{scratch}/ck2", max_files_per_trigger=1, close_at_end=True)
+    raw = spark.read.parquet(source)
+    kept = raw.where(F.col("logged_at") <= F.col("received_at") + F.expr("INTERVAL 24 HOURS")).select("msg_id").distinct().count()
+    assert streams.read_hourly(spark, f"{scratch}/hours").agg(F.sum("messages")).first()[0] == kept
