@@ -42,6 +42,7 @@ def _word_table(path: str) -> ChunkTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
     model, letters = tokenizer.model, _byte_letters()
 
     def word(chunk: bytes) -> bytes:
@@ -78,7 +79,8 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY, en
     """A text's token ids, closed by ``end_id``, cut every ``capacity`` tokens.
 
     Array of (piece, start, ids): ids are little-endian unsigned 32-bit integers.
-    A null or empty text gives one piece that holds ``end_id`` alone.
+    A null or empty text gives one piece that holds ``end_id`` alone. Names of special
+    tokens in a text are ordinary text.
     """
     end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
 
