@@ -29,14 +29,15 @@ def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
 class ChunkTable(dict):
     """Maps distinct chunks to values; ``resolve`` works out those of a list of new chunks."""
 
-    def __init__(self, resolve: Callable[[list], Iterable]):
+    def __init__(self, resolve: Callable[[list], Iterable], limit: int = MAX_CHUNKS):
         super().__init__()
+        self._limit = limit
         self._resolve = resolve
 
     def look_up(self, chunked: list[list]) -> list[list]:
         """The values of every chunk of every list, by position."""
         distinct = set().union(*chunked)
-        if len(self) > MAX_CHUNKS:
+        if len(self) > self._limit:
             self.clear()
         new = list(distinct.difference(self))
         self.update(zip(new, self._resolve(new), strict=True))

@@ -59,9 +59,15 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(documents(spark, data_dir))
 
 
-def line_model(spark: SparkSession, data_dir: str) -> line_quality.LineField:
-    """The line field fitted to the labelled documents."""
-    return line_quality.train_line_field(documents(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id"))
+def labelled_sample(spark: SparkSession, data_dir: str, labels: DataFrame, size: int) -> DataFrame:
+    """doc_id, text, quality of at most ``size`` labelled documents, those whose ids have the lowest hashes."""
+    chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return documents(spark, data_dir).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def line_model(spark: SparkSession, data_dir: str, size: int = 4000) -> line_quality.LineField:
+    """The line field, fitted to at most ``size`` labelled documents."""
+    return line_quality.train_line_field(labelled_sample(spark, data_dir, read_table(spark, data_dir, "labels"), size))
 
 
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +81,9 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
 
 
-def trained_quality_model(spark: SparkSession, data_dir: str) -> quality_model.AdditiveModel:
-    """The additive model, fitted to labelled documents outside the held-out third."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    return quality_model.train(documents(spark, data_dir).join(labels, "doc_id"))
+def trained_quality_model(spark: SparkSession, data_dir: str, size: int = 20_000) -> quality_model.AdditiveModel:
+    """The additive model, fitted to at most ``size`` labelled documents outside the held-out third."""
+    return quality_model.train(labelled_sample(spark, data_dir, read_table(spark, data_dir, "labels").where(~held_out()), size), max_examples=size)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

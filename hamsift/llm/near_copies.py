@@ -73,7 +73,7 @@ def bag_signatures(bag: np.ndarray, items: np.ndarray, weights: np.ndarray, n_ba
 
 @lru_cache(maxsize=1)
 def _word_hashes() -> ChunkTable:
-    return ChunkTable(lambda words: [xxhash.xxh3_64_digest(word.encode()) for word in words])
+    return ChunkTable(lambda words: [xxhash.xxh3_64_digest(word.encode()) for word in words], limit=100_000)
 
 
 def _runs(words: list[str]) -> list[str]:
