@@ -1,6 +1,6 @@
-"""Per-worker tables of distinct text chunks, each tokenized once.
+"""Per-task tables of distinct text chunks, each tokenized once.
 
-Invented and natural texts alike repeat their words, so a worker keeps what it
+Texts repeat their words, so a task keeps what it
 has worked out for each distinct chunk and joins the stored answers by position.
 The table is emptied when it grows past a bound; that costs time, never results.
 """
@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 SLICE_CHARS = 500_000
 MAX_CHUNKS = 400_000
 
@@ -43,3 +46,20 @@ class ChunkTable(dict):
         self.update(zip(new, self._resolve(new), strict=True))
         get = self.__getitem__
         return [list(map(get, chunks)) for chunks in chunked]
+
+
+def text_function(kind: str, new_table: Callable[[], ChunkTable], convert: Callable[[ChunkTable, Iterable[str | None]], pa.Array]):
+    """A column function of type ``kind`` that converts batches of texts with one table for each task.
+
+    The table goes when the task ends, so workers that Spark reuses hold no memory for it.
+    """
+
+    @F.arrow_udf(kind)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = new_table()
+        for texts in batches:
+            yield convert(table, (text.as_py() for text in texts))
+        table.clear()
+        pa.default_memory_pool().release_unused()
+
+    return run

@@ -13,7 +13,7 @@ one finds no further link. Equal texts count as one throughout.
 from __future__ import annotations
 
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.llm.chunks import ChunkTable, slices
+from hamsift.llm.chunks import ChunkTable, slices, text_function
 from hamsift.llm.storage import broadcast_if_small, stored
 
 RUN_WORDS = 5
@@ -71,7 +71,6 @@ def bag_signatures(bag: np.ndarray, items: np.ndarray, weights: np.ndarray, n_ba
     return first.reshape(n_bags, places)
 
 
-@lru_cache(maxsize=1)
 def _word_hashes() -> ChunkTable:
     return ChunkTable(lambda words: [xxhash.xxh3_64_digest(word.encode()) for word in words], limit=100_000)
 
@@ -81,9 +80,9 @@ def _runs(words: list[str]) -> list[str]:
     return [" ".join(words[at : at + RUN_WORDS]) for at in range(max(1, len(words) - RUN_WORDS + 1))] if words else []
 
 
-def _bands_of(texts: list[str]) -> np.ndarray:
+def _bands_of(table: ChunkTable, texts: list[str]) -> np.ndarray:
     """Band hashes (one row for each text)."""
-    hashed = [np.frombuffer(b"".join(v), dtype=">u8").astype(np.uint64) for v in _word_hashes().look_up([t.split() for t in texts])]
+    hashed = [np.frombuffer(b"".join(v), dtype=">u8").astype(np.uint64) for v in table.look_up([t.split() for t in texts])]
     bags, items = [], []
     for at, words in enumerate(hashed):
         if len(words):
@@ -110,13 +109,12 @@ def _bands_of(texts: list[str]) -> np.ndarray:
 def band_hashes(text: Column) -> Column:
     """array<bigint>: texts of the same value in any place have the same values in a band of their signatures."""
 
-    @F.arrow_udf("array<bigint>")
-    def bands(texts: pa.Array) -> pa.Array:
-        found = [_bands_of(group) for group in slices(texts.to_pylist())]
+    def bands(table: ChunkTable, texts: Iterable[str | None]) -> pa.Array:
+        found = [_bands_of(table, group) for group in slices(texts)]
         values = pa.array(np.concatenate(found).ravel() if found else [], pa.int64())
-        return pa.ListArray.from_arrays(pa.array(range(0, len(texts) * BANDS + 1, BANDS), pa.int32()), values)
+        return pa.ListArray.from_arrays(pa.array(range(0, len(values) + 1, BANDS), pa.int32()), values)
 
-    return bands(text)
+    return text_function("array<bigint>", _word_hashes, bands)(text)
 
 
 def weighted_similarity(one: str, other: str) -> float:

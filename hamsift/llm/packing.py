@@ -8,6 +8,7 @@ still holds it (best-fit decreasing).
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.llm.chunks import ChunkTable, slices
+from hamsift.llm.chunks import ChunkTable, slices, text_function
 
 CAPACITY = 4096
 END_ID = 1
@@ -32,17 +33,22 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def _word_table(path: str) -> ChunkTable:
     """Ids of space-free chunks (UTF-8, ASCII letters in lower case) by the tokenizer file at ``path``.
 
     The tokenizer lower-cases, drops white space and never merges across it nor
     between letters and marks, so a text's ids are those of its chunks in order.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer = _tokenizer(path)
     model, letters = tokenizer.model, _byte_letters()
 
     def word(chunk: bytes) -> bytes:
@@ -84,11 +90,9 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY, en
     """
     end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
 
-    @F.arrow_udf(_PIECES)
-    def cut(texts: pa.Array) -> pa.Array:
-        table = _word_table(tokenizer_path)
+    def cut(table: ChunkTable, texts: Iterable[str | None]) -> pa.Array:
         ends, number, start, ids = [0], [], [], []
-        for group in slices(texts.to_pylist()):
+        for group in slices(texts):
             words = [t.encode().lower().replace(b"\n", b" ").split(b" ") for t in group]
             for values in table.look_up(words):
                 values.append(end)
@@ -101,7 +105,7 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY, en
         fields = {"piece": pa.array(number, pa.int32()), "start": pa.array(start, pa.int64()), "ids": pa.array(ids, pa.binary())}
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
-    return cut(text)
+    return text_function(_PIECES, lambda: _word_table(tokenizer_path), cut)(text)
 
 
 class OpenSequences:

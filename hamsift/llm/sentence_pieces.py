@@ -8,6 +8,7 @@ word is segmented once, and its ids are joined back by position.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -15,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hamsift.llm.chunks import ChunkTable, slices
+from hamsift.llm.chunks import ChunkTable, slices, text_function
 
 #: A run of line breaks or of spaces, with the word that follows it.
 _MARKED_WORD = re.compile(r"\n+[^ \n]*| +[^ \n]*")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _processor(path: str):
     from sentencepiece import SentencePieceProcessor
 
@@ -32,7 +33,6 @@ def _processor(path: str):
     return processor
 
 
-@lru_cache(maxsize=2)
 def _word_table(path: str) -> ChunkTable:
     processor = _processor(path)
     opening = len(processor.encode("\n"))
@@ -51,11 +51,9 @@ def encode(text: Column, model_path: str) -> Column:
     A null or empty text has no ids.
     """
 
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        table = _word_table(model_path)
+    def ids_of(table: ChunkTable, texts: Iterable[str | None]) -> pa.Array:
         rows = []
-        for group in slices(texts.to_pylist()):
+        for group in slices(texts):
             # the model puts one marker before a text
             words = [_MARKED_WORD.findall(" " + t) if t else [] for t in group]
             rows += map(b"".join, table.look_up(words))
@@ -63,7 +61,7 @@ def encode(text: Column, model_path: str) -> Column:
         values = pa.array(np.frombuffer(b"".join(rows), dtype="<i4"), pa.int32())
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
-    return ids_of(text)
+    return text_function("array<int>", lambda: _word_table(model_path), ids_of)(text)
 
 
 def decode(ids: Column, model_path: str) -> Column:

@@ -9,13 +9,13 @@ number of its tokens.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from hamsift.llm.chunks import ChunkTable, slices
+from hamsift.llm.chunks import ChunkTable, slices, text_function
 
 MARKER = "▁"
 LONGEST_IN_TRIE = 64
@@ -83,19 +83,21 @@ def zipf_scores(model_path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(rank * total) for rank, i in enumerate(usual, 1)}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _trie(model_path: str) -> UnigramTrie:
+    return UnigramTrie(zipf_scores(model_path))
+
+
 def _count_table(model_path: str) -> ChunkTable:
-    trie = UnigramTrie(zipf_scores(model_path))
+    trie = _trie(model_path)
     return ChunkTable(lambda words: trie.count([MARKER + word for word in words]))
 
 
 def token_count(text: Column, model_path: str) -> Column:
     """Tokens in the whole text (bigint); words are split at white space. Null and empty texts have 0."""
 
-    @F.arrow_udf("bigint")
-    def count(texts: pa.Array) -> pa.Array:
-        table = _count_table(model_path)
-        totals = [sum(values) for group in slices(texts.to_pylist()) for values in table.look_up([t.split() for t in group])]
+    def count(table: ChunkTable, texts: Iterable[str | None]) -> pa.Array:
+        totals = [sum(values) for group in slices(texts) for values in table.look_up([t.split() for t in group])]
         return pa.array(totals, pa.int64())
 
-    return count(text)
+    return text_function("bigint", lambda: _count_table(model_path), count)(text)
