@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 SLICE_CHARS = 500_000
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 300_000
+PART_ROWS = 500
 
 
 def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
@@ -58,7 +59,9 @@ def text_function(kind: str, new_table: Callable[[], ChunkTable], convert: Calla
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = new_table()
         for texts in batches:
-            yield convert(table, (text.as_py() for text in texts))
+            # results may be far larger than texts, so they leave in small parts
+            for at in range(0, len(texts), PART_ROWS):
+                yield convert(table, (text.as_py() for text in texts[at : at + PART_ROWS]))
         table.clear()
         pa.default_memory_pool().release_unused()
 
