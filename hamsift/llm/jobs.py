@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.llm import chats, fingerprints, line_quality, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
-from hamsift.llm.storage import stored
+from hamsift.llm.storage import light_batches, stored
 from hamsift.session import shuffle_partitions
 from hamsift.sources.tables import read_table
 
@@ -26,6 +26,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    light_batches(spark)
     return read_table(spark, data_dir, "documents")
 
 
@@ -48,6 +49,7 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32, sequence_id, offset of every piece of ``docs``."""
+    light_batches(docs.sparkSession)
     pieces = docs.select("doc_id", F.inline(packing.token_pieces(F.col("text"), tokenizer_file(WORD_TOKENIZER))))
     narrow = pieces.select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"))
     packed = packing.pack(stored(narrow, "pieces"), ["doc_id", "piece", "start", "ids_crc32"])

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.session import scratch_path
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def light_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Let the session send ``rows`` rows at a time to Python, unless it sets a number itself.
+
+    Spark's default of 10,000 suits narrow rows; as many whole texts fill an executor's memory.
+    """
+    if spark.conf.get(BATCH_ROWS, "10000") == "10000":
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and return a scan of it.
 
