@@ -58,5 +58,7 @@ def shuffle_into_shards(docs: DataFrame, key: str = "doc_id", text: str = "text"
     written = docs.sparkSession.read.schema(schema).parquet(path)
     earlier = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy(shard, bucket).agg(F.count("*").alias("_n")).select(shard, bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    if shards * buckets <= 1_000_000:
+        starts = F.broadcast(starts)
     placed = written.join(starts, [shard, bucket]).withColumn(slot, F.col(slot) + F.col("_start"))
     return placed.select(*docs.columns, shard, bucket, slot)
