@@ -1,9 +1,9 @@
 """Token counts of texts under a unigram model, without writing out the tokens.
 
-Distinct words go into a trie. Every node holds the best score by which pieces of
-the vocabulary can spell the path to it, and how many pieces that takes; words
-that share a prefix share this work. The count at a word's last node is the
-number of its tokens.
+Distinct words form a trie. Every node has the best score by which pieces of the
+vocabulary can spell the path to it, and how many pieces that takes; words that
+share a prefix share this work. The count at a word's last node is the number of
+its tokens.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import Column
 from hamsift.llm.chunks import ChunkTable, slices, text_function
 
 MARKER = "▁"
-LONGEST_IN_TRIE = 64
 
 
 class UnigramTrie:
@@ -35,41 +34,35 @@ class UnigramTrie:
         self._endings.update(scores)
         self._unknown = min(scores.values()) - 10.0
 
-    def _step(self, word: str, end: int, best: list[float], tokens: list[int]) -> tuple[float, int]:
-        """Best score and token count for word[:end], given those of all shorter prefixes."""
-        width = len(word[end - 1].encode())
-        top, count, endings = best[end - 1] + width * self._unknown, tokens[end - 1] + width, self._endings
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in endings:
-                break
-            score = endings[piece]
-            if score is not None:
-                score += best[start]
-                if score > top or score == top and tokens[start] + 1 < count:
-                    top, count = score, tokens[start] + 1
-        return top, count
-
-    def count(self, words: list[str]) -> list[int]:
-        """Token counts of distinct words, through one trie that is dropped afterwards."""
-        children: dict[tuple[int, str], int] = {}
-        node_best, node_tokens, counts = [0.0], [0], []
-        for word in words:
-            node, best, tokens = 0, [0.0], [0]
-            for end, letter in enumerate(word, 1):
-                child = children.get((node, letter)) if end <= LONGEST_IN_TRIE else None
-                if child is None:
-                    score, count = self._step(word, end, best, tokens)
-                    if end <= LONGEST_IN_TRIE:
-                        child = children[node, letter] = len(node_best)
-                        node_best.append(score)
-                        node_tokens.append(count)
-                else:
-                    score, count = node_best[child], node_tokens[child]
-                node = child
-                best.append(score)
+    def count(self, words: list[str]) -> dict[str, int]:
+        """Token count of every word.
+
+        In sorted order the words visit their trie depth first, so each node is worked
+        out once and only those on the path to the last word are held.
+        """
+        endings, unknown, nothing = self._endings.get, self._unknown, object()
+        counts, last, best, tokens = {}, "", [0.0], [0]
+        for word in sorted(words):
+            shared = 0
+            for one, other in zip(word, last):
+                if one != other:
+                    break
+                shared += 1
+            del best[shared + 1 :], tokens[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                width = len(word[end - 1].encode())
+                top, count = best[-1] + width * unknown, tokens[-1] + width
+                for start in range(end - 1, -1, -1):
+                    score = endings(word[start:end], nothing)
+                    if score is nothing:
+                        break
+                    if score is not None:
+                        score += best[start]
+                        if score > top or score == top and tokens[start] + 1 < count:
+                            top, count = score, tokens[start] + 1
+                best.append(top)
                 tokens.append(count)
-            counts.append(tokens[-1])
+            counts[word], last = tokens[-1], word
         return counts
 
 
@@ -90,7 +83,12 @@ def _trie(model_path: str) -> UnigramTrie:
 
 def _count_table(model_path: str) -> ChunkTable:
     trie = _trie(model_path)
-    return ChunkTable(lambda words: trie.count([MARKER + word for word in words]))
+
+    def resolve(words: list[str]) -> list[int]:
+        counts = trie.count([MARKER + word for word in words])
+        return [counts[MARKER + word] for word in words]
+
+    return ChunkTable(resolve)
 
 
 def token_count(text: Column, model_path: str) -> Column:

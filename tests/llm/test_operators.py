@@ -88,7 +88,9 @@ def test_trie_counts_equal_the_best_of_all_segmentations():
     scores = {"a": -3.0, "b": -3.0, "ab": -4.0, "abc": -7.0, "c": -4.0, "ca": -5.5, "bcab": -8.0}
     trie = token_counts.UnigramTrie(scores)
     words = ["abcab", "abcabca", "ab", "a", "", "xab", "é", "ab" * 60]
-    for word, got in zip(words, trie.count(words), strict=True):
+    counts = trie.count(words)
+    assert set(counts) == set(words)
+    for word, got in counts.items():
         if len(word) > 20:
             assert got == 60
             continue
