@@ -70,6 +70,7 @@ def decode(ids: Column, model_path: str) -> Column:
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
         processor = _processor(model_path)
-        return pa.array([processor.decode(row.as_py() or []) for row in rows], pa.string())
+        # far faster than as_py(), which makes an object of every id first
+        return pa.array([processor.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
 
     return text_of(ids)
