@@ -7,7 +7,9 @@ compared in full, and chains of links of ``MIN_SIMILARITY`` or more form a group
 
 No bucket is expanded into all its pairs. In each pass one leader of a bucket is
 compared with the bucket's other members and then leaves it; passes go on until
-one finds no further link. Equal texts count as one throughout.
+one finds no further link. Texts that never led a bucket may then still have a link
+with each other that was not looked at; this is rare, and can leave a group in two.
+Equal texts count as one throughout.
 """
 
 from __future__ import annotations
