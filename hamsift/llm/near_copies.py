@@ -7,9 +7,9 @@ compared in full, and chains of links of ``MIN_SIMILARITY`` or more form a group
 
 No bucket is expanded into all its pairs. In each pass one leader of a bucket is
 compared with the bucket's other members and then leaves it; passes go on until
-one finds no further link. Texts that never led a bucket may then still have a link
-with each other that was not looked at; this is rare, and can leave a group in two.
-Equal texts count as one throughout.
+one finds no further link. Where a bucket still holds texts of different groups, all
+pairs of these are then looked at, and compared unless their rare runs prove them
+unlike. Equal texts count as one throughout.
 """
 
 from __future__ import annotations
@@ -82,18 +82,26 @@ def _runs(words: list[str]) -> list[str]:
     return [" ".join(words[at : at + RUN_WORDS]) for at in range(max(1, len(words) - RUN_WORDS + 1))] if words else []
 
 
+def _run_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of every run of a text, from the hashes of its words (one or more)."""
+    runs = max(1, len(words) - RUN_WORDS + 1)
+    item = np.zeros(runs, dtype=np.uint64)
+    for step in range(min(RUN_WORDS, len(words))):
+        item = _mix(item * _GOLDEN + words[step : step + runs])
+    return item
+
+
+def _hashed_words(table: ChunkTable, texts: list[str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(v), dtype=">u8").astype(np.uint64) for v in table.look_up([t.split() for t in texts])]
+
+
 def _bands_of(table: ChunkTable, texts: list[str]) -> np.ndarray:
     """Band hashes (one row for each text)."""
-    hashed = [np.frombuffer(b"".join(v), dtype=">u8").astype(np.uint64) for v in table.look_up([t.split() for t in texts])]
     bags, items = [], []
-    for at, words in enumerate(hashed):
+    for at, words in enumerate(_hashed_words(table, texts)):
         if len(words):
-            runs = max(1, len(words) - RUN_WORDS + 1)
-            item = np.zeros(runs, dtype=np.uint64)
-            for step in range(min(RUN_WORDS, len(words))):
-                item = _mix(item * _GOLDEN + words[step : step + runs])
-            bags.append(np.full(runs, at))
-            items.append(item)
+            items.append(_run_hashes(words))
+            bags.append(np.full(len(items[-1]), at))
     if not bags:
         return np.zeros((len(texts), BANDS), dtype=np.int64)
     bag, item = np.concatenate(bags), np.concatenate(items)
@@ -119,6 +127,25 @@ def band_hashes(text: Column) -> Column:
     return text_function("array<bigint>", _word_hashes, bands)(text)
 
 
+def _numbered(runs: np.ndarray) -> np.ndarray:
+    """Run hashes with repeats told apart: the first of a run, the second and so on."""
+    runs = np.sort(runs)
+    starts = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+    nth = np.arange(len(runs)) - np.repeat(starts, np.diff(np.r_[starts, len(runs)]))
+    return _mix(runs + nth.astype(np.uint64) * _GOLDEN)
+
+
+def numbered_runs(text: Column) -> Column:
+    """array<bigint>: distinct hashes of a text's runs; two texts share as many as their bags do."""
+
+    def runs(table: ChunkTable, texts: Iterable[str | None]) -> pa.Array:
+        found = [_numbered(_run_hashes(words)) if len(words) else words for group in slices(texts) for words in _hashed_words(table, group)]
+        values = pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64())
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), values)
+
+    return text_function("array<bigint>", _word_hashes, runs)(text)
+
+
 def weighted_similarity(one: str, other: str) -> float:
     """Weighted Jaccard similarity of two texts' bags of runs; 1 for two texts without words."""
     a, b = Counter(_runs(one.split())), Counter(_runs(other.split()))
@@ -180,34 +207,76 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     return signed.select("doc_id", "key").join(named, "key").select("doc_id", "group_id")
 
 
+def _linked_parts(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """(a, b): groups with a link among ``pairs`` (id, part, other, other_part), by comparing the texts in full."""
+    one = bodies.select(F.col("doc_id").alias("id"), F.col("text").alias("one_text"))
+    other = bodies.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
+    alike = pairs.join(one, "id").join(other, "other").where(similarity(F.col("one_text"), F.col("other_text")) >= MIN_SIMILARITY)
+    return stored(alike.select(F.col("part").alias("a"), F.col("other_part").alias("b")).distinct(), "found")
+
+
+def _moved(roots: DataFrame, joined: DataFrame) -> DataFrame:
+    """``roots`` after their groups were joined; ``joined`` is (node, root) of groups."""
+    moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return stored(moved.union(joined.join(roots, "node", "left_anti")), "roots")
+
+
+def _possible_pairs(texts: DataFrame, bodies: DataFrame) -> DataFrame:
+    """(id, part, other, other_part): all pairs of ``texts`` (id, part) of different groups that may have a link.
+
+    Every text's runs are put in one order, rare ones first. All runs that two texts
+    share come at or after the first one they share, so the shorter rest from there
+    on bounds their similarity. Only pairs that this bound proves unlike are left out.
+    """
+    runs = stored(bodies.withColumnRenamed("doc_id", "id").join(texts, "id").select("id", "part", numbered_runs(F.col("text")).alias("runs")), "runs")
+    every = runs.select("id", "part", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    common = stored(every.groupBy("run").agg(F.count("*").alias("n")).where("n > 1"), "common-runs")
+    ordered = every.join(common, "run").groupBy("id", "part", "size").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("shared"))
+    rest = F.transform("shared", lambda run, at: F.struct(run["run"].alias("run"), (F.size("shared") - at).alias("rest")))
+    leading = F.greatest(F.lit(0), F.size("shared") - F.ceil(F.col("size") * MIN_SIMILARITY - 1e-6).cast("int") + 1)
+    heads = stored(ordered.select("id", "part", "size", F.inline(F.slice(rest, F.lit(1), leading))), "leading-runs")
+    # groups meet before texts do, so that texts of one group are never paired
+    groups = heads.groupBy("run", F.col("part").alias("other_part")).agg(F.max("rest").alias("most"), F.min("size").alias("least"))
+    other = heads.select("run", F.col("part").alias("other_part"), F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
+
+    def enough(rest: str, size: str) -> Column:
+        return F.least("rest", rest) * (1 + MIN_SIMILARITY) >= (F.col("size") + F.col(size)) * MIN_SIMILARITY - 1e-6
+
+    met = heads.join(groups, "run").where((F.col("part") < F.col("other_part")) & enough("most", "least")).join(other, ["run", "other_part"])
+    return stored(met.where(enough("other_rest", "other_size")).select("id", "part", "other", "other_part").distinct(), "pairs")
+
+
 def _roots_of_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
-    """(node, root) of all texts with links, found by comparing bucket members with one leader a pass.
+    """(node, root) of all texts with links to other texts of their buckets.
 
     ``members`` has bucket, id, turn (a bucket's members lead in this order) and
     part (the group so far). Buckets within one group need no more comparisons.
+    Passes with one leader a bucket join large groups in few comparisons; once they
+    find nothing more, all pairs that remain are settled at once.
     """
     roots = members.sparkSession.createDataFrame([], "node bigint, root bigint")
     tested = None
     while True:
         first = F.min(F.struct("turn", "id", "part")).alias("first")
         mixed = members.groupBy("bucket").agg(first, F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        leaders = stored(mixed.select("bucket", F.col("first.id").alias("leader"), F.col("first.part").alias("leader_part")), "leaders")
-        met = members.join(leaders, "bucket").where("id <> leader")
-        pairs = met.where("part <> leader_part").select("leader", "leader_part", "id", "part").distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["leader", "id"], "left_anti"), "pairs")
-        one = bodies.select(F.col("doc_id").alias("leader"), F.col("text").alias("one"))
-        other = bodies.select(F.col("doc_id").alias("id"), F.col("text").alias("other"))
-        alike = pairs.join(one, "leader").join(other, "id").where(similarity(F.col("one"), F.col("other")) >= MIN_SIMILARITY)
-        found = stored(alike.select(F.col("leader_part").alias("a"), F.col("part").alias("b")).distinct(), "found")
+        leaders = stored(mixed.select("bucket", F.col("first.id").alias("other"), F.col("first.part").alias("other_part")), "leaders")
+        met = members.join(leaders, "bucket").where("id <> other")
+        pairs = met.where("part <> other_part").select("id", "part", "other", "other_part").distinct()
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["id", "other"], "left_anti"), "pairs")
+        found = _linked_parts(pairs, bodies)
         if found.isEmpty():
-            return roots
-        done = pairs.select("leader", "id")
+            break
+        done = pairs.select("id", "other")
         tested = done if tested is None else tested.union(done)
         joined = connect(found)
-        moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-        roots = stored(moved.union(joined.join(roots, "node", "left_anti")), "roots")
+        roots = _moved(roots, joined)
         parts = joined.select(F.col("node").alias("part"), "root")
         members = stored(met.select("bucket", "id", "turn", "part").join(parts, "part", "left").select("bucket", "id", "turn", F.coalesce("root", "part").alias("part")), "members")
+    left = stored(met.select("id", "part").distinct(), "left")
+    if left.isEmpty():
+        return roots
+    found = _linked_parts(_possible_pairs(left, bodies), bodies)
+    return roots if found.isEmpty() else _moved(roots, connect(found))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:

@@ -174,6 +174,15 @@ def test_near_copies_match_brute_force(spark, odd, empty):
     assert near_copies.near_copy_groups(odd).count() == odd.count()
 
 
+def test_texts_that_never_led_a_bucket_are_linked(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 0 leads the only bucket and is unlike the others; 1 and 2 are alike, 3 is just under the limit to both
+    texts = [words[:60] + [f"a{i}" for i in range(44)], words, [*words[:-4], "b", "c", "d", "e"], [f"d{i}" for i in range(12)] + words[12:]]
+    bodies = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    members = spark.createDataFrame([(7, i, i, i) for i in range(4)], "bucket bigint, id bigint, turn bigint, part bigint")
+    assert sorted(map(tuple, near_copies._roots_of_links(members, bodies).collect())) == [(1, 1), (2, 1)]
+
+
 def test_shards_hold_every_row_once_and_grow_in_place(odd, empty):
     placed = shards.shuffle_into_shards(odd, shards=3, bucket_bytes=4000)
     assert placed.columns == [*odd.columns, "_shard", "bucket", "slot"]
