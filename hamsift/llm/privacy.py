@@ -2,8 +2,10 @@
 
 Patterns find e-mail, IP, card and phone numbers. A term may still reveal whose
 document it is: corpus counts tell how much a term says about a protected value
-that occurs with it. A term that gives away more than an allowed share of the
-value's information is removed along with it.
+that occurs with it. Whole values seldom recur, but their parts do, such as the
+domain of an address or the network of an IP number, so parts count as values too.
+A term that gives away more than an allowed share of a value's information is
+removed along with it.
 """
 
 from __future__ import annotations
@@ -78,8 +80,31 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
+def _entities(found: Column) -> Column:
+    """The distinct values of ``found`` and their parts that other values may share.
+
+    Parts are an address's name and its domains, an IP number's networks, a phone
+    number's country and area code, and a card number's issuer.
+    """
+
+    def parts(match: Column) -> Column:
+        value, kind = match["value"], match["kind"]
+        labels = F.split(F.lower(F.substring_index(value, "@", -1)), r"\.")
+        domains = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(labels) - 1)), lambda at: F.concat(F.lit("@"), F.array_join(F.slice(labels, at, F.size(labels)), ".")))
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        area = F.regexp_replace(F.regexp_extract(value, r"^\+[0-9]+[ ().-]+[0-9]+", 0), "[^0-9]", "")
+        return (
+            F.when(kind == "email", F.concat(F.array(F.concat(F.lower(F.substring_index(value, "@", 1)), F.lit("@"))), domains))
+            .when(kind == "ip", F.array(*[F.concat(F.substring_index(value, ".", n), F.lit(".")) for n in (2, 3)]))
+            .when(kind == "phone", F.when(area != "", F.array(F.concat(F.lit("+"), area))).otherwise(F.array().cast("array<string>")))
+            .otherwise(F.array(F.concat(F.lit("card "), F.left(digits, F.lit(6)))))
+        )
+
+    return F.array_distinct(F.concat(found["value"], F.flatten(F.transform(found, parts))))
+
+
 def revealing_terms(spanned: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(value, terms): the terms that disclose a protected value, from counts over all documents.
+    """(value, terms): the terms that disclose a protected value or a part of it, from counts over all documents.
 
     ``spanned`` has text and found (``personal_data``). What a term tells about a
     value is their pointwise mutual information; its share of the value's own
@@ -87,7 +112,7 @@ def revealing_terms(spanned: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
     ``min_documents`` documents for their counts to say anything.
     """
     n = spanned.count()
-    values = spanned.where(F.size("found") > 0).select("text", F.explode(F.array_distinct("found.value")).alias("value"))
+    values = spanned.where(F.size("found") > 0).select("text", F.explode(_entities(F.col("found"))).alias("value"))
     known = stored(values.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= min_documents), "values")
     terms = F.array_distinct(F.split("text", NOT_LETTERS))
     met = values.join(broadcast_if_small(known), "value").select("value", "n_value", F.explode(terms).alias("term")).where(F.length("term") > 2)
@@ -103,7 +128,7 @@ def with_disclosures(spanned: DataFrame, revealing: DataFrame, key: str = "doc_i
 
     Terms inside other spans add none. Repeated keys share their terms.
     """
-    holders = spanned.where(F.size("found") > 0).select(key, F.explode("found.value").alias("value"))
+    holders = spanned.where(F.size("found") > 0).select(key, F.explode(_entities(F.col("found"))).alias("value"))
     told = holders.join(revealing, "value").groupBy(key).agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
     told = broadcast_if_small(stored(told, "disclosures"), 100_000)
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
