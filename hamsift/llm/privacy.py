@@ -119,7 +119,8 @@ def revealing_terms(spanned: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
     pairs = stored(met.groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_documents), "value-terms")
     asked = broadcast_if_small(stored(pairs.select("term").distinct(), "terms"))
     counts = spanned.select(F.explode(terms).alias("term")).join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    told = F.log(F.col("n_both") * n / (F.col("n_value") * F.col("n_term"))) / F.log(n / F.col("n_value"))
+    # a value that every document holds has nothing left to disclose: its share is null
+    told = F.try_divide(F.log(F.col("n_both") * n / (F.col("n_value") * F.col("n_term"))), F.log(n / F.col("n_value")))
     return pairs.join(counts, "term").where(told >= max_disclosure).groupBy("value").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 

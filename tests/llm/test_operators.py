@@ -237,6 +237,12 @@ def test_terms_are_found_though_whole_values_do_not_recur(spark, sf01):
     assert privacy.revealing_terms(given.withColumn("found", privacy.personal_data(F.col("text")))).count() > 0
 
 
+def test_a_value_in_every_document_has_no_revealing_terms(spark):
+    # made up for the test: one row, repeated
+    docs = spark.createDataFrame([("write to ann@firm.example",)] * 4, "text string").withColumn("found", privacy.personal_data(F.col("text")))
+    assert privacy.revealing_terms(docs).collect() == []
+
+
 def test_fingerprints_tell_edited_texts_from_others(spark):
     vocabulary = _words(9, 3000)
     texts = [" ".join(random.Random(i).choices(vocabulary, k=200)) for i in range(60)] + ["", ""]
