@@ -8,11 +8,12 @@ the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsift.llm import chats, fingerprints, line_quality, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
+from hamsift.llm import chats, fingerprints, infilling, licenses, line_quality, manifest, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
 from hamsift.llm.storage import light_batches, stored
 from hamsift.session import shuffle_partitions
 from hamsift.sources.tables import read_table
@@ -158,3 +159,58 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names or grants, where the fixed phrases stand in it, and how sure that is."""
+    docs = documents(spark, data_dir).select("doc_id", licenses.words_of(F.col("text")).alias("words"))
+    found = docs.select("doc_id", licenses.word_count(F.col("words")).alias("n_words"), licenses.detections(F.col("words")).alias("found"))
+    placed = found.withColumn("base", licenses.base_detections(F.col("found")))
+    return placed.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").cast("bigint").alias("first_word"),
+        F.array_max("base.start").cast("bigint").alias("last_word"),
+        licenses.labels_of(F.col("base")).alias("base_labels"),
+        licenses.labels_of(F.col("found")).alias("labels"),
+        licenses.confidence(F.col("found")).alias("score"),
+    )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """Every document cut at two line ends and rearranged for infilling, and the text that comes back from that.
+
+    All choices follow from the seed and doc_id, so a rerun gives the same texts.
+    """
+    draws = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    one, other, how, order = (F.conv(F.substring(draws, 1 + 8 * at, 8), 16, 10).cast("bigint") for at in range(4))
+    text = F.coalesce("text", F.lit(""))
+    cut = documents(spark, data_dir).select("doc_id", text.alias("text"), infilling.cuts(text, one, other).alias("cut"), infilling.form_of(text, how, order).alias("form"))
+    output = cut.select("*", infilling.rearranged(F.col("text"), F.col("form"), F.col("cut")).alias("output"))
+    changed = F.col("form") != "plain"
+    return output.select(
+        "doc_id",
+        "cut.n",
+        "form",
+        F.when(changed, F.col("cut.first")).alias("prefix_chars"),
+        F.when(changed, F.col("cut.second") - F.col("cut.first")).alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A witness for every document under one root, and whether a copy of the document still matches it.
+
+    The copies stand for a dataset that came back from elsewhere: in a fifth of them, drawn
+    by doc_id, capital letters were lost.
+    """
+    docs = documents(spark, data_dir).select("doc_id", "source", "lang", "n_chars", "text")
+
+    def leaf(text: Column) -> Column:
+        return manifest.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    shown = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(altered))
+    return manifest.manifest(docs, F.col("source"), leaf(F.col("text")), shown)
