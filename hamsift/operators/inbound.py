@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamsift.functions.time import utc_date
+from hamsift.functions.time import utc_date, utc_hour_start
 from hamsift.operators import features, naive_bayes
 
 INBOUND_COLUMNS = ("msg_id", "sender", "sent_at", "received_at", "logged_at", "body")
@@ -124,3 +124,34 @@ def top_senders(share: DataFrame, n: int = 10) -> DataFrame:
         "predicted_spam",
         "messages",
     )
+
+
+#: A gap of this many hours between two messages of a sender ends a run.
+RUN_GAP_HOURS = 1
+
+
+def hourly_parts(messages: DataFrame) -> DataFrame:
+    """(sender, started_at, ended_at, messages): the messages of a sender within one clock hour, which always belong to one run.
+
+    These counts combine in each task before their shuffle, so a sender of any size costs one row an
+    hour. Messages without a sender or a time are left out.
+    """
+    known = messages.where(F.col("sender").isNotNull() & F.col("received_at").isNotNull())
+    return known.groupBy("sender", utc_hour_start("received_at").alias("hour")).agg(
+        F.min("received_at").alias("started_at"), F.max("received_at").alias("ended_at"), F.count(F.lit(1)).alias("messages")
+    ).drop("hour")
+
+
+def joined_runs(parts: DataFrame) -> DataFrame:
+    """Runs (sender, started_at, ended_at, messages) from runs or parts of runs that may touch or overlap.
+
+    Parts join where one starts less than ``RUN_GAP_HOURS`` after the end of those before it. A sender
+    has at most a few parts for each hour of the feed.
+    """
+    in_order = Window.partitionBy("sender").orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("started_at") >= before + F.expr(f"INTERVAL {RUN_GAP_HOURS} HOURS"), F.lit(True))
+    numbered = parts.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("sender", "run").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("messages").alias("messages")
+    ).drop("run")

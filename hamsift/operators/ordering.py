@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamsift.session import scratch_path, shuffle_partitions
+from hamsift.session import shuffle_partitions
+from hamsift.sources.tables import materialized
 
 #: ``monotonically_increasing_id`` keeps the number of a row's partition above this many bits.
 _PARTITION_BITS = 33
@@ -18,12 +19,9 @@ _EARLIER = (Window.unboundedPreceding, -1)
 
 def _written(rows: DataFrame, order: list[str]) -> DataFrame:
     """``rows`` in ranges of ``order``, stored once: ``_id`` rises with the order, ``_range`` numbers the ranges."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "ordered")
-    ranged = rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
     marked = ranged.withColumn("_id", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_id", _PARTITION_BITS))
-    marked.write.parquet(path)
-    return spark.read.schema(marked.schema).parquet(path)
+    return materialized(marked, "ordered")
 
 
 def numbered(rows: DataFrame, group: str, order: list[str], place: str = "place", size: str = "size") -> DataFrame:

@@ -58,3 +58,10 @@ def resolve_report_verdicts_stream(spark: SparkSession, data_dir: str) -> DataFr
         spark, table_path(data_dir, REPORTS), f"{work}/labels", f"{work}/checkpoint"
     )
     return streams.known_labels(spark, f"{work}/labels", inbound(spark, data_dir)).select("msg_id", "label", "reports", "decided_at")
+
+
+def spam_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spam campaigns: runs of predicted spam from one sender without a gap of an hour."""
+    work = scratch_path(spark, "spam_bursts_stream")
+    streams.spam_bursts_stream(spark, table_path(data_dir, INBOUND), _fixed_model(spark, data_dir), f"{work}/runs", f"{work}/checkpoint")
+    return streams.spam_runs(spark, f"{work}/runs")

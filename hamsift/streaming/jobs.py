@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from hamsift.functions.text import label_int, verdict_label
 from hamsift.functions.hashing import buckets
 from hamsift.functions.time import utc_hour_start
-from hamsift.operators import features, naive_bayes
-from hamsift.sources import keyed_table
+from hamsift.operators import features, inbound as inbound_ops, naive_bayes
+from hamsift.sources import keyed_table, upserts
+from hamsift.sources.tables import materialized
 
 SCORE_COLUMNS = ("msg_id", "sender", "received_at", "score_0", "score_1", "prediction")
 
@@ -56,6 +57,14 @@ def _run(writer, available_now: bool):
 # ---- scoring the inbound feed --------------------------------------------------
 
 
+def _scored(feed: DataFrame, model: naive_bayes.ModelArrays) -> DataFrame:
+    """Every row of the feed with its scores and prediction."""
+    hashed = features.with_hashes(feed, text="body")
+    s0, s1 = naive_bayes.score_columns("hashes", model)
+    scored = hashed.select("msg_id", "sender", "received_at", s0.alias("score_0"), s1.alias("score_1"))
+    return scored.withColumn("prediction", naive_bayes.prediction(F.col("score_0"), F.col("score_1")))
+
+
 def scored_feed(feed: DataFrame, model: naive_bayes.ModelArrays) -> DataFrame:
     """Each msg_id once, scored, in whatever order and batches the feed arrives.
 
@@ -63,10 +72,7 @@ def scored_feed(feed: DataFrame, model: naive_bayes.ModelArrays) -> DataFrame:
     hold narrow rows. The state keeps every msg_id; use the RocksDB state store for
     long feeds.
     """
-    hashed = features.with_hashes(feed, text="body")
-    s0, s1 = naive_bayes.score_columns("hashes", model)
-    scored = hashed.select("msg_id", "sender", "received_at", s0.alias("score_0"), s1.alias("score_1"))
-    return scored.withColumn("prediction", naive_bayes.prediction(F.col("score_0"), F.col("score_1"))).dropDuplicates(["msg_id"])
+    return _scored(feed, model).dropDuplicates(["msg_id"])
 
 
 def score_inbound_stream(
@@ -156,6 +162,48 @@ def revised_hours(spark: SparkSession, output: str) -> DataFrame:
     return keyed_table.read(spark, f"{output}/current", HOURLY_SCHEMA).join(read_hourly(spark, output).select("window_start"), "window_start", "left_semi").exceptAll(read_hourly(spark, output))
 
 
+# ---- spam campaigns: runs of predicted spam from one sender ----------------------------
+
+RUN_KEYS = ["sender", "started_at"]
+RUN_SCHEMA = "sender string, started_at timestamp, ended_at timestamp, messages bigint"
+
+
+def spam_bursts_stream(
+    spark: SparkSession,
+    feed_path: str,
+    model: naive_bayes.ModelArrays,
+    runs_table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Keep a table of runs of predicted spam current after every batch; read it with ``spam_runs``.
+
+    A message may start, extend or join runs, however late it comes: new messages and the runs that their
+    senders have so far are joined anew, and only runs that changed are written. The stream's state
+    holds the msg_id of every message predicted as spam, so redeliveries count once across batches and restarts.
+    """
+    schema = spark.read.parquet(feed_path).schema
+    feed = file_stream(spark, feed_path, schema, max_files_per_trigger)
+    spam = _scored(feed, model).where(F.col("prediction") == 1.0).select("msg_id", "sender", "received_at").dropDuplicates(["msg_id"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = materialized(inbound_ops.hourly_parts(batch), "new-messages")
+        known = materialized(spam_runs(spark, runs_table).join(new.select("sender").distinct(), "sender", "left_semi"), "known-runs")
+        runs = materialized(inbound_ops.joined_runs(known.unionByName(new)), "runs")
+        # a run that was joined to an earlier one no longer starts where it did
+        gone = known.join(runs, RUN_KEYS, "left_anti")
+        upserts.apply(runs.join(known, runs.columns, "left_anti"), runs_table, RUN_KEYS, batch_id, removed=gone)
+
+    writer = spam.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _run(writer, available_now)
+
+
+def spam_runs(spark: SparkSession, runs_table: str) -> DataFrame:
+    """The runs so far: sender, first and last receipt, and messages."""
+    return upserts.read(spark, runs_table, RUN_KEYS, RUN_SCHEMA)
+
+
 # ---- naive Bayes kept current from a labelled stream ---------------------------------
 
 
