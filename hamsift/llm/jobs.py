@@ -126,7 +126,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     """doc_id, text, found, spans and the whole row of every row of ``docs``."""
     text = F.coalesce("text", F.lit(""))
     spanned = docs.select("doc_id", text.alias("text"), privacy.personal_data(text).alias("found"), F.struct("*").alias("row"))
-    return privacy.with_disclosures(spanned, privacy.revealing_terms(spanned))
+    return privacy.with_disclosures(spanned)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ document it is: corpus counts tell how much a term says about a protected value
 that occurs with it. Whole values seldom recur, but their parts do, such as the
 domain of an address or the network of an IP number, so parts count as values too.
 A term that gives away more than an allowed share of a value's information is
-removed along with it.
+removed along with it, if the two meet more often than chance explains.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.llm.storage import broadcast_if_small, stored
+from hamsift.llm.storage import free_name, stored
 
 #: Kinds in their order, with patterns that read any text in linear time.
 PATTERNS = {
@@ -27,8 +27,10 @@ PATTERNS = {
 TERM = "term"
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 NOT_LETTERS = r"[^\p{L}]+"
+LETTERS = r"\p{L}+"
 MAX_DISCLOSURE = 0.95
-MIN_DOCUMENTS = 3
+#: The chance of taking any pair at all for a disclosure that is none, over all pairs looked at.
+CHANCE = 0.05
 _FOUND = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -103,46 +105,76 @@ def _entities(found: Column) -> Column:
     return F.array_distinct(F.concat(found["value"], F.flatten(F.transform(found, parts))))
 
 
-def revealing_terms(spanned: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(value, terms): the terms that disclose a protected value or a part of it, from counts over all documents.
+def text_terms(spanned: DataFrame) -> DataFrame:
+    """(key, values, terms) of every distinct text in ``spanned`` (text, found), stored: its protected values and its other words.
 
-    ``spanned`` has text and found (``personal_data``). What a term tells about a
-    value is their pointwise mutual information; its share of the value's own
-    information must stay under ``max_disclosure``. A value and a term must meet in
-    ``min_documents`` documents for their counts to say anything.
+    Words of three letters or more count, in lower case. Those inside a protected value don't, so no value
+    reveals itself. Copies of a text say nothing new and count once.
     """
-    n = spanned.count()
-    values = spanned.where(F.size("found") > 0).select("text", F.explode(_entities(F.col("found"))).alias("value"))
-    known = stored(values.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= min_documents), "values")
-    terms = F.array_distinct(F.split("text", NOT_LETTERS))
-    met = values.join(broadcast_if_small(known), "value").select("value", "n_value", F.explode(terms).alias("term")).where(F.length("term") > 2)
-    pairs = stored(met.groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_documents), "value-terms")
-    asked = broadcast_if_small(stored(pairs.select("term").distinct(), "terms"))
-    counts = spanned.select(F.explode(terms).alias("term")).join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    # a value that every document holds has nothing left to disclose: its share is null
-    told = F.try_divide(F.log(F.col("n_both") * n / (F.col("n_value") * F.col("n_term"))), F.log(n / F.col("n_value")))
-    return pairs.join(counts, "term").where(told >= max_disclosure).groupBy("value").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-
-
-def with_disclosures(spanned: DataFrame, revealing: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``spanned`` (key, text, found) with a column ``spans``: found, and the places of terms that reveal its values.
-
-    Terms inside other spans add none. Repeated keys share their terms.
+    outside = redacted(F.col("text"), F.col("found"), lambda span: F.lit(" "))
+    terms = F.filter(F.array_distinct(F.split(F.lower(outside), NOT_LETTERS)), lambda term: F.length(term) > 2)
+    values = F.when(F.size("found") > 0, _entities(F.col("found"))).otherwise(F.array().cast("array<string>"))
+    texts = spanned.select(F.md5("text").alias("key"), values.alias("values"), terms.alias("terms"))
+    return stored(texts.groupBy("key").agg(F.any_value("values").alias("values"), F.any_value("terms").alias("terms")), "text-terms")
+
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """(key, value, n_value, term): every term of a text with every value that the text shares with another one."""
+    values = texts.select("key", F.explode("values").alias("value"))
+    shared = values.groupBy("value").agg(F.count("*").alias("n_value")).where("n_value > 1")
+    holders = texts.where(F.size("values") > 0).select("key", "terms")
+    return values.join(shared, "value").join(holders, "key").select("key", "value", "n_value", F.explode("terms").alias("term"))
+
+
+def revealing_terms(texts: DataFrame, max_disclosure: float = MAX_DISCLOSURE, chance: float = CHANCE) -> DataFrame:
+    """(value, term, n_both, disclosure): terms that disclose a protected value or a part of it, from counts over all ``text_terms``.
+
+    What a term tells about a value is their pointwise mutual information; ``disclosure`` is its
+    share of the value's own information. Terms with a share of ``max_disclosure`` or more are returned, unless
+    so many meetings could be chance: the bound on that (Chernoff's, for independent terms) must stay under
+    ``chance`` for all pairs together. A value that every text holds has nothing left to disclose, and one
+    that a single text holds can't be told from chance.
+    """
+    n = texts.count()
+    met = stored(_meetings(texts).groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")), "value-terms")
+    tests = max(1, met.count())
+    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    pairs = met.where("n_both > 1").join(terms, "term")
+    expected = F.col("n_value") * F.col("n_term") / F.lit(max(1, n))
+    surprise = F.col("n_both") * F.log(F.col("n_both") / expected) - F.col("n_both") + expected
+    told = F.try_divide(F.log(F.col("n_both") / expected), F.log(n / F.col("n_value")))
+    found = pairs.where((told >= max_disclosure) & (F.col("n_both") > expected) & (surprise >= F.log(F.lit(tests / chance))))
+    return stored(found.select("value", "term", "n_both", told.alias("disclosure")), "revealing-terms")
+
+
+def with_disclosures(spanned: DataFrame) -> DataFrame:
+    """``spanned`` (text, found and other columns) with a column ``spans``: found, and the places of terms that reveal its values.
+
+    Only texts with personal data move, and each gets only those revealing terms that it
+    contains. Terms inside other spans add none. Null and repeated ids make no difference, as texts are
+    told apart by their content.
     """
-    holders = spanned.where(F.size("found") > 0).select(key, F.explode(_entities(F.col("found"))).alias("value"))
-    told = holders.join(revealing, "value").groupBy(key).agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
-    told = broadcast_if_small(stored(told, "disclosures"), 100_000)
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    outside = F.filter(matches(F.col("text"), pattern), lambda m: ~F.exists("found", lambda f: (f["start"] < m["end"]) & (m["start"] < f["end"])))
-    spans = F.when(F.col("terms").isNull(), F.col("found")).otherwise(F.array_sort(F.concat("found", _ranked(outside, TERM))))
-    return spanned.join(told, key, "left").withColumn("spans", spans).drop("terms")
+    texts = text_terms(spanned)
+    revealing = revealing_terms(texts)
+    if revealing.isEmpty():
+        return spanned.withColumn("spans", F.col("found"))
+    key, terms = free_name("key", spanned), free_name("terms", spanned)
+    told = _meetings(texts).join(revealing, ["value", "term"], "left_semi").groupBy("key").agg(F.collect_set("term").alias(terms)).withColumnRenamed("key", key)
+    told = stored(told, "disclosures")
+
+    def reveals(word: Column) -> Column:
+        return F.array_contains(terms, F.lower(word["value"])) & ~F.exists("found", lambda f: (f["start"] < word["end"]) & (word["start"] < f["end"]))
+
+    spans = F.when(F.col(terms).isNull(), F.col("found")).otherwise(F.array_sort(F.concat("found", _ranked(F.filter(matches(F.col("text"), F.lit(LETTERS)), reveals), TERM))))
+    private = spanned.where(F.size("found") > 0).withColumn(key, F.md5("text")).join(told, key, "left").withColumn("spans", spans).drop(key, terms)
+    return spanned.where(F.size("found") == 0).withColumn("spans", F.col("found")).unionByName(private)
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind, such as [EMAIL]; overlapping spans go as one."""
+def redacted(text: Column, spans: Column, mark: Callable[[Column], Column] = lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))) -> Column:
+    """The text with a ``mark`` in place of every span, such as [EMAIL]; overlapping spans go as one."""
 
     def step(state: Column, span: Column) -> Column:
-        fresh = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        fresh = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), mark(span))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))

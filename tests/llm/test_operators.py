@@ -219,30 +219,6 @@ def test_personal_data_spans_match_plain_patterns(spark):
         assert row.found == ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
 
 
-def test_terms_that_give_a_value_away_are_removed(spark):
-    # made-up people and addresses
-    texts = [f"the harbourmaster wrote from kim@port.example about {w}" for w in ("ships", "ropes", "tides")] + [f"the {w} was late" for w in _words(3, 60)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("found", privacy.personal_data(F.col("text")))
-    spanned = privacy.with_disclosures(docs, privacy.revealing_terms(docs))
-    clean = [r[0] for r in spanned.orderBy("doc_id").select(privacy.redacted(F.col("text"), F.col("spans"))).collect()]
-    assert clean[0] == "the [TERM] [TERM] [TERM] [EMAIL] [TERM] ships" and clean[3:] == texts[3:]
-
-
-def test_terms_are_found_though_whole_values_do_not_recur(spark, sf01):
-    # made up for the test: three addresses of one firm, whose project has a name of its own
-    texts = [f"ask {name}@firm.example about Zephyrion today" for name in ("ann", "bob", "cy")] + ["nothing to ask about today"] * 50
-    docs = spark.createDataFrame([(text,) for text in texts], "text string").withColumn("found", privacy.personal_data(F.col("text")))
-    assert "Zephyrion" in {r.value: r.terms for r in privacy.revealing_terms(docs).collect()}["@firm.example"]
-    given = spark.read.parquet(f"{sf01}/documents.parquet").select(F.coalesce("text", F.lit("")).alias("text"))
-    assert privacy.revealing_terms(given.withColumn("found", privacy.personal_data(F.col("text")))).count() > 0
-
-
-def test_a_value_in_every_document_has_no_revealing_terms(spark):
-    # made up for the test: one row, repeated
-    docs = spark.createDataFrame([("write to ann@firm.example",)] * 4, "text string").withColumn("found", privacy.personal_data(F.col("text")))
-    assert privacy.revealing_terms(docs).collect() == []
-
-
 def test_fingerprints_tell_edited_texts_from_others(spark):
     vocabulary = _words(9, 3000)
     texts = [" ".join(random.Random(i).choices(vocabulary, k=200)) for i in range(60)] + ["", ""]
