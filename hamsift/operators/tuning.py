@@ -10,11 +10,11 @@ Grids (the last axis varies fastest, which fixes each candidate's grid index):
 Candidates are scored by weighted F1 on each held-out fold; the best mean wins,
 compared after rounding to 9 decimals, ties going to the lowest grid index.
 
-Naive Bayes is scored for all candidates at once from fold-wise counts
-(``naive_bayes.fold_scores``). Logistic regression and the perceptron are fitted
-with MLlib: features are hashed once per width and cached, the fits of one fold
-run concurrently from a bounded thread pool, and all of a fold's candidates are
-scored in one pass that aggregates their confusion counts together.
+Naive Bayes and logistic regression are searched in a fixed number of passes over the
+data, whatever the size of their grids (``naive_bayes.fold_scores``,
+``logistic_search.fit_all``). The perceptron is fitted with MLlib: features are hashed
+once and cached, fits run concurrently from a bounded thread pool, and all of a fold's
+candidates are scored in one pass that aggregates their confusion counts together.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hamsift.functions.metrics import confusion_aggs, weighted_f1
-from hamsift.operators import naive_bayes
+from hamsift.operators import logistic_search, naive_bayes
 from hamsift.operators.features import GRID_WIDTHS, hashed_vectors
 from hamsift.session import setting, task_slots
 
@@ -42,6 +42,7 @@ MLP_BLOCK_SIZES = (32, 64, 128)
 LR_MAX_ITER = 1
 MLP_MAX_ITER = 10
 MLP_SEED = 0
+FIT_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -106,14 +107,13 @@ def estimator(c: Candidate, max_iter: int | None = None):
     raise ValueError(f"candidate {c} is not an MLlib family")
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Partitions of model-fitting input: ``hamsift.fitPartitions`` (2 unless set).
+def fit_partitions(rows: DataFrame) -> int:
+    """Partitions of a perceptron's input: ``hamsift.fitPartitions``, or one for every ``FIT_ROWS`` rows (2 at least).
 
-    Raise it with the corpus so that a partition fits into a task's memory. A
-    perceptron's weights depend on it, so it follows neither the row count nor the
-    cluster: the same corpus and setting give the same model anywhere.
+    A perceptron's weights depend on this number, so it follows the corpus and never the
+    cluster: the same rows give the same model anywhere.
     """
-    return setting(spark, "hamsift.fitPartitions", 2)
+    return setting(rows.sparkSession, "hamsift.fitPartitions", 0) or max(2, -(-rows.count() // FIT_ROWS))
 
 
 def vectors(rows: DataFrame, num_features: int, partitions: int | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def vectors(rows: DataFrame, num_features: int, partitions: int | None = None) -
     The perceptron's weights depend on partitioning and row order, so rows are
     hash-partitioned by msg_id and sorted within partitions before fitting.
     """
-    partitions = partitions or fit_partitions(rows.sparkSession)
+    partitions = partitions or fit_partitions(rows)
     keep = [c for c in ("msg_id", "fold") if c in rows.columns]
     v = hashed_vectors(rows, num_features).select(*keep, F.col("label").cast("double").alias("label"), "features")
     return v.repartition(partitions, "msg_id").sortWithinPartitions("msg_id")
@@ -184,7 +184,7 @@ def mllib_fold_scores(
     candidate and fold (the grid's size, not the data's).
     """
     spark = train_rows.sparkSession
-    partitions = fit_partitions(spark)
+    partitions = fit_partitions(train_rows)
     concurrency = concurrency or concurrent_fits(spark)
     out = []
     for width in sorted({c.num_features for c in cands}):
@@ -220,6 +220,19 @@ def nb_fold_scores(train_rows: DataFrame, cands: list[Candidate] | None = None,
     )
 
 
+def lr_settings(cands: list[Candidate]) -> list[logistic_search.Setting]:
+    return [logistic_search.Setting(c.num_features, c.reg_param, c.elastic_net_param) for c in cands]
+
+
+def lr_fold_scores(train_rows: DataFrame, cands: list[Candidate] | None = None, folds=(0, 1, 2)) -> DataFrame:
+    """Weighted F1 of every logistic regression candidate on every fold (same columns as MLlib's)."""
+    cands = cands or lr_grid()
+    fits = logistic_search.fit_all(train_rows, lr_settings(cands), tuple(folds))
+    index = dict(zip(lr_settings(cands), (c.grid_index for c in cands), strict=True))
+    rows = [(index[f.setting], f.fold, f.tn, f.fp, f.fn, f.tp, _weighted_f1_value(f.tn, f.fp, f.fn, f.tp)) for f in fits]
+    return train_rows.sparkSession.createDataFrame(rows, "grid_index int, fold int, tn bigint, fp bigint, fn bigint, tp bigint, weighted_f1 double")
+
+
 def candidate_frame(spark: SparkSession, cands: list[Candidate]) -> DataFrame:
     """The grid as a small DataFrame: one row per candidate with its parameters."""
     rows = [
@@ -238,6 +251,8 @@ def fold_scores(family: str, train_rows: DataFrame, folds=(0, 1, 2), concurrency
     cands = grid_for(family)
     if family == "nb":
         return nb_fold_scores(train_rows, cands, folds)
+    if family == "lr":
+        return lr_fold_scores(train_rows, cands, folds)
     return mllib_fold_scores(train_rows, cands, folds, concurrency)
 
 

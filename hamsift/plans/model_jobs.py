@@ -1,24 +1,24 @@
 """Jobs that train, tune, compare and apply the three model families.
 
-Held-out evaluation uses the fixed split by id of ``corpus_jobs``: training rows
-have ``msg_id % 5 != 0``, test rows the rest, and cross-validation folds are
-``msg_id % 3``. Each public function takes ``(spark, data_dir)``.
+Held-out evaluation uses the fixed split by id of ``corpus_jobs``. All jobs on tuned
+models share one stored search for each family and corpus (``searches``). Each public
+function takes ``(spark, data_dir)``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.functions.metrics import accuracy, f1
 from hamsift.functions.text import tokens
-from hamsift.operators import logistic, naive_bayes, tuning
-from hamsift.operators.features import hashed_vectors, spread, with_hashes
-from hamsift.operators.split import modulo_folds
-from hamsift.plans.corpus_jobs import DEFAULT_WIDTH, FOLD_MODULUS, corpus, hashed_corpus, holdout
+from hamsift.operators import logistic, naive_bayes, tuning, winners
+from hamsift.operators.features import spread, with_hashes
+from hamsift.plans.corpus_jobs import DEFAULT_WIDTH, corpus, hashed_corpus, holdout
+from hamsift.plans.searches import Searches, model_inputs
 from hamsift.session import scratch_path
-from hamsift.sources.tables import inbound
+from hamsift.sources import keyed_table
+from hamsift.sources.tables import inbound, labelled
 
 PARAM_COLUMNS = ("num_features", "reg_param", "elastic_net_param", "layers", "block_size", "smoothing")
 PARAM_TYPES = ("int", "double", "double", "array<int>", "int", "double")
@@ -29,80 +29,40 @@ FAMILY_PARAMS = {
 }
 
 
-def model_inputs(hashed: DataFrame) -> DataFrame:
-    """Rows ready for every family: ``msg_id, label, text, tokens, hashes``."""
-    return hashed.withColumn("tokens", tokens("text"))
+def searches(spark: SparkSession, data_dir: str) -> Searches:
+    return Searches(labelled(spark, data_dir))
 
 
-def training_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(training rows with ``fold``, test rows) of the fixed split, stored once for repeated passes."""
-    path = scratch_path(spark, "model-inputs")
-    model_inputs(hashed_corpus(spark, data_dir)).write.parquet(path)
-    train_rows, test_rows = holdout(spark.read.parquet(path))
-    return modulo_folds(train_rows, FOLD_MODULUS), test_rows
-
-
-# ---- per-family building blocks (also used by the whole run) ----------------
-
-
-def fold_table(family: str, train_rows: DataFrame, folds=(0, 1, 2)) -> DataFrame:
-    """Per-candidate, per-fold weighted F1 with the candidate's parameters."""
-    spark = train_rows.sparkSession
-    cands = tuning.grid_for(family)
-    scores = tuning.fold_scores(family, train_rows, folds=folds)
-    return tuning.candidate_frame(spark, cands).join(scores, "grid_index")
+def report_on(winner: winners.Winner, test_rows: DataFrame) -> DataFrame:
+    """One row: the winner's family and parameters, its confusion counts over the test rows and their metrics."""
+    counts = tuning.confusion(winner.score(test_rows)).withColumn("grid_index", F.lit(winner.candidate.grid_index))
+    params = tuning.candidate_frame(test_rows.sparkSession, [winner.candidate]).withColumn("family", F.lit(winner.family))
+    tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
+    return params.join(F.broadcast(counts), "grid_index").select("*", accuracy(tn, fp, fn, tp).alias("accuracy"), f1(tp, fp, fn).alias("f1_spam"))
 
 
-def tune_table(family: str, train_rows: DataFrame, folds=(0, 1, 2)) -> DataFrame:
-    spark = train_rows.sparkSession
+def evaluate_family(family: str, train_rows: DataFrame, test_rows: DataFrame, folds=(0, 1, 2)) -> DataFrame:
+    """Tune one family on rows with a fold of their own, refit its winner and report on the test rows."""
     cands = tuning.grid_for(family)
-    return tuning.summarize(tuning.fold_scores(family, train_rows, folds=folds), spark, cands)
-
-
-def refit_and_score(family: str, best: tuning.Candidate, train_rows: DataFrame, rows: DataFrame, keys=("msg_id", "label")) -> DataFrame:
-    """Refit the winner on all training rows and score ``rows``: ``keys..., prob_spam, prediction``."""
-    if family == "nb":
-        model = naive_bayes.fit_arrays(train_rows, best.num_features, best.smoothing)
-        scored = naive_bayes.score(rows, model, best.num_features, keys=keys)
-        return scored.select(*keys, naive_bayes.spam_probability(F.col("score_0"), F.col("score_1")).alias("prob_spam"), "prediction")
-    fit_rows = tuning.vectors(train_rows, best.num_features)
-    model = tuning.estimator(best).fit(fit_rows)
-    feats = hashed_vectors(rows, best.num_features)
-    scored = model.transform(feats)
-    return scored.select(*keys, vector_to_array("probability")[1].alias("prob_spam"), "prediction")
-
-
-def evaluate_family(family: str, train_rows: DataFrame, test_rows: DataFrame, folds=(0, 1, 2)):
-    """(winner, one-row DataFrame of test counts and metrics) for one family."""
-    spark = train_rows.sparkSession
-    cands = tuning.grid_for(family)
-    summary = tune_table(family, train_rows, folds)
-    best = tuning.best_candidate(summary, cands)
-    scored = refit_and_score(family, best, train_rows, test_rows)
-    counts = tuning.confusion(scored)
-    params = tuning.candidate_frame(spark, [best]).withColumn("family", F.lit(family))
-    report = params.join(F.broadcast(counts.withColumn("grid_index", F.lit(best.grid_index))), "grid_index")
-    tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
-    return best, report.select("*", accuracy(tn, fp, fn, tp).alias("accuracy"), f1(tp, fp, fn).alias("f1_spam"))
+    summary = tuning.summarize(tuning.fold_scores(family, train_rows, folds=folds), train_rows.sparkSession, cands)
+    return report_on(winners.fit(family, tuning.best_candidate(summary, cands), train_rows), test_rows)
 
 
 # ---- naive Bayes -----------------------------------------------------------
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_rows, _ = training_and_test(spark, data_dir)
-    return fold_table("nb", train_rows).select("grid_index", "num_features", "smoothing", "fold", "weighted_f1")
+    return searches(spark, data_dir).scores("nb").select("grid_index", "num_features", "smoothing", "fold", "weighted_f1")
 
 
 def tune_nb(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_rows, _ = training_and_test(spark, data_dir)
-    return tune_table("nb", train_rows).select("grid_index", "num_features", "smoothing", "mean_weighted_f1", "is_best")
+    return searches(spark, data_dir).summary("nb").select("grid_index", "num_features", "smoothing", "mean_weighted_f1", "is_best")
 
 
 def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_rows, _ = training_and_test(spark, data_dir)
-    best = tuning.best_candidate(tune_table("nb", train_rows), tuning.nb_grid())
-    model = naive_bayes.train(train_rows, best.num_features, best.smoothing)
+    found = searches(spark, data_dir)
+    best = tuning.best_candidate(found.summary("nb"), tuning.nb_grid())
+    model = naive_bayes.train(found.rows[0], best.num_features, best.smoothing)
     return model.select(
         F.lit(best.num_features).cast("int").alias("num_features"),
         F.lit(best.smoothing).cast("double").alias("smoothing"),
@@ -114,9 +74,8 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluation(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    train_rows, test_rows = training_and_test(spark, data_dir)
-    _, report = evaluate_family(family, train_rows, test_rows)
-    return report
+    found = searches(spark, data_dir)
+    return report_on(found.winner(family), found.rows[1])
 
 
 def evaluate_model_nb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,15 +100,13 @@ def train_lr_converged(spark: SparkSession, data_dir: str, num_features: int = D
 
 
 def cross_validate_lr(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_rows, _ = training_and_test(spark, data_dir)
-    return fold_table("lr", train_rows).select(
+    return searches(spark, data_dir).scores("lr").select(
         "grid_index", "num_features", "reg_param", "elastic_net_param", "fold", "weighted_f1"
     )
 
 
 def tune_lr(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_rows, _ = training_and_test(spark, data_dir)
-    return tune_table("lr", train_rows).select(
+    return searches(spark, data_dir).summary("lr").select(
         "grid_index", "num_features", "reg_param", "elastic_net_param", "mean_weighted_f1", "is_best"
     )
 
@@ -166,18 +123,16 @@ def evaluate_model_lr(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_mlp(spark: SparkSession, data_dir: str, layers=(1000, 8, 2), block_size: int = 128) -> DataFrame:
     train_rows, test_rows = holdout(model_inputs(hashed_corpus(spark, data_dir)))
     cand = tuning.Candidate(0, int(layers[0]), layers=tuple(layers), block_size=block_size)
-    scored = refit_and_score("mlp", cand, train_rows, test_rows)
+    scored = winners.fit("mlp", cand, train_rows).score(test_rows)
     return scored.select("msg_id", F.col("label").cast("int"), "prob_spam", "prediction")
 
 
 def cross_validate_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_rows, _ = training_and_test(spark, data_dir)
-    return fold_table("mlp", train_rows).select("grid_index", "layers", "block_size", "fold", "weighted_f1")
+    return searches(spark, data_dir).scores("mlp").select("grid_index", "layers", "block_size", "fold", "weighted_f1")
 
 
 def tune_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_rows, _ = training_and_test(spark, data_dir)
-    return tune_table("mlp", train_rows).select("grid_index", "layers", "block_size", "mean_weighted_f1", "is_best")
+    return searches(spark, data_dir).summary("mlp").select("grid_index", "layers", "block_size", "mean_weighted_f1", "is_best")
 
 
 def evaluate_model_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,10 +152,10 @@ def family_param(family: str, column: str):
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three families tuned and tested on the same split, side by side."""
-    train_rows, test_rows = training_and_test(spark, data_dir)
+    found = searches(spark, data_dir)
     rows = []
     for family in tuning.FAMILIES:
-        _, report = evaluate_family(family, train_rows, test_rows)
+        report = report_on(found.winner(family), found.rows[1])
         rows.append(
             report.select(
                 F.lit(family).alias("family"),
@@ -219,10 +174,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's winning width and tuned parameters."""
-    train_rows, _ = training_and_test(spark, data_dir)
+    found = searches(spark, data_dir)
     parts = []
     for family in tuning.FAMILIES:
-        best = tune_table(family, train_rows).where(F.col("is_best"))
+        best = found.summary(family).where(F.col("is_best"))
         parts.append(
             best.select(
                 F.lit(family).alias("family"),
@@ -237,13 +192,34 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def predictions(feed: DataFrame, winner: winners.Winner) -> DataFrame:
+    """msg_id, family, prob_spam, prediction of every distinct message of ``feed`` (msg_id, body)."""
+    rows = with_hashes(spread(feed.select("msg_id", F.col("body").alias("text")))).withColumn("tokens", tokens("text"))
+    # redeliveries score alike, so narrow scores are de-duplicated instead of texts
+    return winner.score(rows, keys=("msg_id",)).distinct().select("msg_id", F.lit(winner.family).alias("family"), "prob_spam", "prediction")
+
+
 def predict(spark: SparkSession, data_dir: str, family: str = "nb") -> DataFrame:
     """Score every distinct inbound message with the tuned winner of ``family``."""
-    cands = tuning.grid_for(family)
-    train_rows, _ = training_and_test(spark, data_dir)
-    best = tuning.best_candidate(tune_table(family, train_rows), cands)
-    feed = spread(inbound(spark, data_dir).select("msg_id", F.col("body").alias("text")))
-    rows = with_hashes(feed).withColumn("tokens", tokens("text"))
-    # redeliveries score alike, so narrow scores are de-duplicated instead of texts
-    scored = refit_and_score(family, best, train_rows, rows, keys=("msg_id",)).distinct()
-    return scored.select("msg_id", F.lit(family).alias("family"), "prob_spam", "prediction")
+    return predictions(inbound(spark, data_dir), searches(spark, data_dir).winner(family))
+
+
+def score_with_stored_winners(corpus_rows: DataFrame, feed: DataFrame, store: str, scores_table: str | None = None) -> DataFrame:
+    """Score ``feed`` with every family's winner for the corpus (msg_id, x, y), tuning only where ``store`` has none.
+
+    The scores are written to ``scores_table``. Returns a row for each family: family, searched (whether
+    it was tuned now), num_features, messages and predicted_spam.
+    """
+    spark, found = corpus_rows.sparkSession, Searches(corpus_rows, store)
+    scores_table = scores_table or scratch_path(spark, "winner-scores")
+    scored, about = None, []
+    for family in tuning.FAMILIES:
+        searched = not found.is_stored(family)
+        winner = found.winner(family)
+        about.append((family, searched, winner.candidate.num_features))
+        one = predictions(feed, winner)
+        scored = one if scored is None else scored.unionByName(one)
+    version = keyed_table.write_version(scored, scores_table)
+    written = spark.read.parquet(keyed_table.committed_path(spark, scores_table, version))
+    counts = written.groupBy("family").agg(F.count("*").alias("messages"), F.count_if(F.col("prediction") == 1.0).alias("predicted_spam"))
+    return spark.createDataFrame(about, "family string, searched boolean, num_features int").join(counts, "family", "left").fillna(0, ["messages", "predicted_spam"])

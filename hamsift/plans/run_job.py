@@ -44,7 +44,7 @@ def spam_detection_run(
     reports = []
     try:
         for family in families:
-            _, report = evaluate_family(family, train_rows, test_rows, folds=tuple(range(k)))
+            report = evaluate_family(family, train_rows, test_rows, folds=tuple(range(k)))
             reports.append(
                 report.select(
                     F.lit(family).alias("family"),
