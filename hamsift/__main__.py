@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from hamsift.plans import corpus_jobs, inbound_jobs, ingest_jobs, model_jobs, stream_jobs
+from hamsift.plans import corpus_jobs, feedback_jobs, inbound_jobs, ingest_jobs, model_jobs, stream_jobs
 from hamsift.session import build_session
 from hamsift.sources import keyed_table
 
-MODULES = (corpus_jobs, inbound_jobs, ingest_jobs, model_jobs, stream_jobs)
+MODULES = (corpus_jobs, feedback_jobs, inbound_jobs, ingest_jobs, model_jobs, stream_jobs)
 
 
 def jobs() -> dict:

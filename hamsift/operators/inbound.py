@@ -17,8 +17,9 @@ from hamsift.operators import features, naive_bayes
 INBOUND_COLUMNS = ("msg_id", "sender", "sent_at", "received_at", "logged_at", "body")
 
 
-#: A web address; the group is its host, with any trailing dots.
-LINK = r"(?i:https?://)([A-Za-z0-9.-]+)"
+#: The host of a web address, with any trailing dots. What leads up to it isn't part of the match, so one
+#: link may stand directly behind another.
+LINK_HOST = r"(?i)(?<=https?://)[a-z0-9.-]+"
 
 
 def dedupe(inbound: DataFrame, columns=INBOUND_COLUMNS) -> DataFrame:
@@ -69,7 +70,7 @@ def link_hosts(feed: DataFrame, model: naive_bayes.ModelArrays) -> DataFrame:
     Messages are scored where they are read and only their hosts go on; a message
     counts once for each host, however often it names it or is delivered again.
     """
-    hosts = F.transform(F.regexp_extract_all("body", F.lit(LINK), 1), lambda host: F.rtrim(F.lower(host), F.lit(".")))
+    hosts = F.transform(F.regexp_extract_all("body", F.lit(LINK_HOST), 0), lambda host: F.rtrim(F.lower(host), F.lit(".")))
     named = F.array_distinct(F.filter(hosts, lambda host: host != ""))
     hashed = features.with_hashes(features.spread(feed.select("msg_id", "sender", "received_at", "body")).where(F.size(named) > 0), text="body")
     score_0, score_1 = naive_bayes.score_columns("hashes", model)

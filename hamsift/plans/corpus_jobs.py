@@ -8,13 +8,14 @@ with cross-validation folds ``msg_id % 3``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.functions.metrics import confusion_aggs, f1, weighted_f1 as weighted_f1_expr
 from hamsift.operators import corpus as corpus_ops
 from hamsift.operators import features, naive_bayes, split
-from hamsift.sources.tables import labelled
+from hamsift.operators.ordering import running_sums
+from hamsift.sources.tables import labelled, materialized
 
 HOLDOUT_MODULUS = 5
 FOLD_MODULUS = 3
@@ -137,24 +138,22 @@ def spam_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each decision threshold catches and blocks among held-out rows, to choose the filter's strictness.
 
     Rows are counted per margin (score_1 - score_0, to 3 decimals) before the running
-    sums, so those run over distinct margins only.
+    sums, which are worked out range by range.
     """
     margin = F.round(F.col("score_1") - F.col("score_0"), 3)
     counts = scored_holdout(spark, data_dir).groupBy(margin.alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("spam"), F.count_if(F.col("label") == 0).alias("ham")
     )
-    above, every = Window.orderBy(F.col("threshold").desc()), Window.partitionBy()
-    sums = counts.select(
-        "threshold", F.sum("spam").over(above).alias("caught_spam"), F.sum("ham").over(above).alias("blocked_ham"),
-        F.sum("spam").over(every).alias("all_spam"), F.sum("ham").over(every).alias("all_ham"),
-    )
+    falling = counts.withColumn("order", -F.col("threshold"))
+    sums = materialized(running_sums(falling, ["order"], {"caught_spam": "spam", "blocked_ham": "ham"}), "threshold-sums")
+    all_spam, all_ham = sums.agg(F.max("caught_spam"), F.max("blocked_ham")).first()
     return sums.select(
         "threshold",
         "caught_spam",
         "blocked_ham",
         F.try_divide("caught_spam", F.col("caught_spam") + F.col("blocked_ham")).alias("precision"),
-        F.try_divide("caught_spam", "all_spam").alias("recall"),
-        F.try_divide("blocked_ham", "all_ham").alias("false_positive_rate"),
+        F.try_divide("caught_spam", F.lit(all_spam)).alias("recall"),
+        F.try_divide("blocked_ham", F.lit(all_ham)).alias("false_positive_rate"),
     )
 
 

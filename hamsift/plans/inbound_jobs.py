@@ -17,7 +17,7 @@ from hamsift.operators import inbound as inbound_ops
 from hamsift.operators import naive_bayes, reports as report_ops
 from hamsift.plans.corpus_jobs import DEFAULT_SMOOTHING, DEFAULT_WIDTH, hashed_corpus
 from hamsift.session import scratch_path
-from hamsift.sources import keyed_table
+from hamsift.sources import keyed_table, upserts
 from hamsift.sources.tables import inbound, reports
 
 SCORE_COLUMNS = ("msg_id", "sender", "received_at", "score_0", "score_1", "prediction")
@@ -110,7 +110,7 @@ def merge_inbound_scores(spark: SparkSession, data_dir: str, table: str | None =
     feed = inbound(spark, data_dir)
     first = feed.where(F.col("logged_at") < F.lit(FIRST_BATCH_BEFORE))
     model = corpus_model_arrays(spark, data_dir)
-    for batch in (first, feed, feed):
+    for number, batch in enumerate((first, feed, feed)):
         scored = scored_inbound(spark, data_dir, feed=batch, model=model)
-        keyed_table.merge(spark, table, scored.select("msg_id", "score_0", "score_1", "prediction"), key="msg_id")
-    return keyed_table.read(spark, table)
+        upserts.apply(scored.select("msg_id", "score_0", "score_1", "prediction"), table, ["msg_id"], number)
+    return upserts.read(spark, table, ["msg_id"], "msg_id bigint, score_0 double, score_1 double, prediction double")

@@ -13,10 +13,11 @@ parallel with column pruning; a large corpus should arrive as many CSV files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.sources import keyed_table
+from hamsift.sources.tables import materialized
 
 READ_OPTIONS = {
     "header": "true",
@@ -51,11 +52,13 @@ def write_messages_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
 def numbered(rows: DataFrame) -> DataFrame:
     """``rows`` of ``read_messages_csv`` with ``source_file`` and ``record_no``, a record's place in its file from 1.
 
-    One task reads a multi-line file from start to end, so its rows come in file order.
+    One task reads a multi-line file from start to end, so its rows get rising ids without gaps. The rows are
+    stored with these ids; a file's smallest one, from one row for each file, then gives the places. No text is
+    sorted or moved between tasks.
     """
-    marked = rows.withColumns({"source_file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id()})
-    order = Window.partitionBy("source_file").orderBy("record_no")
-    return marked.withColumn("record_no", F.row_number().over(order).cast("bigint"))
+    marked = materialized(rows.withColumns({"source_file": F.col("_metadata.file_path"), "record_no": F.monotonically_increasing_id()}), "numbered-records")
+    firsts = marked.groupBy("source_file").agg(F.min("record_no").alias("first"))
+    return marked.join(F.broadcast(firsts), "source_file").select(*rows.columns, "source_file", (F.col("record_no") - F.col("first") + 1).alias("record_no"))
 
 
 def stage_dataset(spark: SparkSession, source: str | list[str], destination: str, number: bool = False) -> DataFrame:

@@ -265,9 +265,8 @@ def resolve_report_verdicts_stream(
     Readable reports are de-duplicated by
     report_id across batches; per message the state keeps the report count and
     the latest report (by reported_at, then report_id), so a late report with an
-    older time never replaces the winner. Each batch's changed messages are
-    staged once under the checkpoint folder and merged into the label table as
-    version ``batch_id``. Reports may arrive before their message does, so the
+    older time never replaces the winner. Each batch writes the messages that it changed
+    and no others (``sources.upserts``). Reports may arrive before their message does, so the
     table has all reported messages; ``known_labels`` reads those of known ones.
     """
     schema = spark.read.parquet(reports_path).schema
@@ -288,12 +287,7 @@ def resolve_report_verdicts_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in keyed_table.committed_versions(spark, label_table):
-            return
-        staged = f"{checkpoint.rstrip('/')}/changed"
-        keyed_table.write_version(batch, staged, batch_id)
-        changed = spark.read.parquet(keyed_table.committed_path(spark, staged, batch_id))
-        keyed_table.merge(spark, label_table, changed, key="msg_id", version=batch_id)
+        upserts.apply(batch, label_table, ["msg_id"], batch_id)
 
     writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _run(writer, available_now)
@@ -302,4 +296,4 @@ def resolve_report_verdicts_stream(
 def known_labels(spark: SparkSession, label_table: str, inbound: DataFrame) -> DataFrame:
     """The current labels of messages that ``inbound`` has by now."""
     schema = "msg_id bigint, label int, reports bigint, decided_at timestamp"
-    return keyed_table.read(spark, label_table, schema).join(inbound.select("msg_id"), "msg_id", "left_semi")
+    return upserts.read(spark, label_table, ["msg_id"], schema).join(inbound.select("msg_id"), "msg_id", "left_semi")

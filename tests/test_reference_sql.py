@@ -6,13 +6,13 @@ import os
 import duckdb
 import pytest
 
-from hamsift.plans import corpus_jobs, inbound_jobs, ingest_jobs, model_jobs, reference_sql, stream_jobs
+from hamsift.plans import corpus_jobs, feedback_jobs, inbound_jobs, ingest_jobs, model_jobs, reference_sql, stream_jobs
 
 
 TABLES = ("sms_labelled", "sms_inbound", "sms_reports", "sms_catalog")
 JOBS = {
     n: f
-    for m in (corpus_jobs, inbound_jobs, ingest_jobs, model_jobs, stream_jobs)
+    for m in (corpus_jobs, feedback_jobs, inbound_jobs, ingest_jobs, model_jobs, stream_jobs)
     for n, f in vars(m).items()
     if callable(f) and getattr(f, "__module__", None) == m.__name__
 }
