@@ -405,8 +405,83 @@ SELECT grid_index, num_features, smoothing, fold, weighted_f1 FROM cv"""
 TUNE_NB = f"""WITH {_CV}
 SELECT grid_index, num_features, smoothing, mean_weighted_f1, is_best FROM ranked"""
 
+SPAM_BURSTS_STREAM = f"""WITH {_INBOUND_SCORED}, marked AS (
+  SELECT msg_id, sender, received_at, CASE WHEN received_at - lag(received_at) OVER w < INTERVAL 1 HOUR THEN 0 ELSE 1 END AS opens
+  FROM scored WHERE prediction = 1.0 WINDOW w AS (PARTITION BY sender ORDER BY received_at, msg_id)
+), runs AS (
+  SELECT sender, received_at, sum(opens) OVER (PARTITION BY sender ORDER BY received_at, msg_id ROWS UNBOUNDED PRECEDING) AS run FROM marked
+)
+SELECT sender, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS messages FROM runs GROUP BY sender, run"""
+
+EXPLAIN_SPAM_PREDICTIONS = f"""WITH {_INBOUND_SCORED}, weights AS (
+  SELECT bucket, max(log_likelihood) FILTER (WHERE label = 1) - max(log_likelihood) FILTER (WHERE label = 0) AS weight FROM model GROUP BY bucket
+), told AS (
+  SELECT t.msg_id, t.token, count(*) AS occurrences, max(w.weight) * count(*) AS contribution
+  FROM m_tok t JOIN scored s USING (msg_id) JOIN token_hash h USING (token) JOIN weights w ON w.bucket = {_bucket('h.h', '1000')}
+  WHERE s.prediction = 1.0 GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY round(contribution, 9) DESC, token) AS rank FROM told WHERE round(contribution, 9) > 0
+)
+SELECT msg_id, CAST(rank AS INTEGER) AS rank, token, occurrences, contribution FROM ranked WHERE rank <= 3"""
+
+RETRAIN_WITH_VERDICTS = f"""WITH {CORPUS}, {_RESOLVED}, judged AS (
+  SELECT DISTINCT r.msg_id, r.label, r.decided_at >= TIMESTAMPTZ '2026-05-01 00:00:00+00' AS later, m.body AS text
+  FROM resolved r JOIN sms_inbound m USING (msg_id)
+), {_tokens('c_tok', 'corpus', 'msg_id, label', 'text')}, {_tokens('j_tok', 'judged', 'msg_id, label, later', 'text')},
+all_tokens AS (SELECT token FROM c_tok UNION SELECT token FROM j_tok), {_hashes('all_tokens')},
+extended AS (SELECT msg_id, label FROM corpus UNION ALL SELECT msg_id, label FROM judged WHERE NOT later),
+e_tok AS (SELECT msg_id, label, pos, token FROM c_tok UNION ALL SELECT msg_id, label, pos, token FROM j_tok WHERE NOT later),
+test_rows AS (SELECT msg_id, label FROM judged WHERE later), t_tok AS (SELECT msg_id, token FROM j_tok WHERE later),
+{_nb_model('old_model', 'corpus', 'c_tok', 1000, 1.0)}, {_nb_model('new_model', 'extended', 'e_tok', 1000, 1.0)},
+{_nb_scores('old_scores', 'test_rows', 't_tok', 'msg_id', 'old_model', 1000)}, {_nb_scores('new_scores', 'test_rows', 't_tok', 'msg_id', 'new_model', 1000)},
+models AS (SELECT 'current' AS model, count(*) AS training_rows FROM corpus UNION ALL SELECT 'retrained', count(*) FROM extended),
+predicted AS (SELECT 'current' AS model, msg_id, prediction FROM old_scores UNION ALL SELECT 'retrained', msg_id, prediction FROM new_scores),
+counts AS (
+  SELECT m.model, m.training_rows, count(t.msg_id) AS test_rows,
+    count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn, count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp
+  FROM models m LEFT JOIN predicted p USING (model) LEFT JOIN test_rows t USING (msg_id) GROUP BY 1, 2
+), measured AS (
+  SELECT *, (tn + tp) / nullif(test_rows, 0) AS accuracy, CASE WHEN test_rows > 0 THEN {_f1('tp', 'fp', 'fn')} END AS f1_spam,
+         CASE WHEN test_rows > 0 THEN {_WEIGHTED} END AS weighted_f1
+  FROM counts
+)
+SELECT *, row_number() OVER (ORDER BY round(weighted_f1, 9) DESC NULLS LAST, model) = 1 AS is_best FROM measured"""
+
+
+def _fold_model(k: int) -> str:
+    """CTEs ``scores_<k>``: the rows of fold k, scored by naive Bayes trained on the other folds."""
+    return f"""train_{k} AS (SELECT msg_id, label FROM lines WHERE fold <> {k}), tok_{k} AS (SELECT * FROM l_tok WHERE fold <> {k}),
+own_{k} AS (SELECT msg_id FROM lines WHERE fold = {k}), own_tok_{k} AS (SELECT * FROM l_tok WHERE fold = {k}),
+{_nb_model(f'model_{k}', f'train_{k}', f'tok_{k}', 1000, 1.0)}, {_nb_scores(f'scores_{k}', f'own_{k}', f'own_tok_{k}', 'msg_id', f'model_{k}', 1000)}"""
+
+
+SUSPECT_CORPUS_LABELS = f"""WITH {CORPUS}, lines AS (
+  SELECT msg_id, text, label, (min(msg_id) OVER w % 3 + 3) % 3 AS fold, count(*) OVER w - 1 AS copies, sum(label) OVER w AS spam, count(*) OVER w AS n
+  FROM corpus WINDOW w AS (PARTITION BY coalesce(text, ''))
+), {_tokens('l_tok', 'lines', 'msg_id, label, fold', 'text')}, {_hashes('l_tok')},
+{_fold_model(0)}, {_fold_model(1)}, {_fold_model(2)},
+judged AS (SELECT * FROM scores_0 UNION ALL SELECT * FROM scores_1 UNION ALL SELECT * FROM scores_2)
+SELECT l.msg_id, l.text, l.label, j.score_1 - j.score_0 AS margin, l.copies,
+       CAST(CASE WHEN l.label = 1 THEN l.n - l.spam ELSE l.spam END AS BIGINT) AS copies_other_label
+FROM lines l JOIN judged j USING (msg_id) WHERE j.prediction <> l.label"""
+
+REPORTED_MISTAKES_STREAM = f"""WITH {_INBOUND_SCORED}, {_RESOLVED}
+SELECT s.msg_id, s.sender, s.received_at, s.prediction, r.label, r.decided_at
+FROM scored s JOIN resolved r USING (msg_id) WHERE s.prediction <> r.label"""
+
+BUILD_NEXT_CORPUS = f"""WITH {CORPUS}, {_RESOLVED}, every AS (
+  SELECT text, label FROM corpus
+  UNION ALL SELECT decode(sms), label FROM sms_catalog WHERE try(decode(sms)) IS NOT NULL
+  UNION ALL SELECT m.body, r.label FROM resolved r JOIN (SELECT DISTINCT msg_id, body FROM sms_inbound) m USING (msg_id)
+)
+SELECT text AS x, CASE WHEN sum(2 * label - 1) > 0 THEN '1' ELSE '0' END AS y
+FROM every WHERE text <> '' GROUP BY text HAVING sum(2 * label - 1) <> 0"""
+
 
 QUERIES = {
+    "build_next_corpus": BUILD_NEXT_CORPUS,
+    "reported_mistakes_stream": REPORTED_MISTAKES_STREAM,
     "tokenize": TOKENIZE,
     "hashing_tf": HASHING_TF,
     "featurize_grid_widths": FEATURIZE_GRID_WIDTHS,
@@ -434,4 +509,8 @@ QUERIES = {
     "tune_nb": TUNE_NB,
     "refit_best": REFIT_BEST,
     "evaluate_model_nb": EVALUATE_MODEL_NB,
+    "spam_bursts_stream": SPAM_BURSTS_STREAM,
+    "explain_spam_predictions": EXPLAIN_SPAM_PREDICTIONS,
+    "retrain_with_verdicts": RETRAIN_WITH_VERDICTS,
+    "suspect_corpus_labels": SUSPECT_CORPUS_LABELS,
 }

@@ -65,3 +65,12 @@ def spam_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "spam_bursts_stream")
     streams.spam_bursts_stream(spark, table_path(data_dir, INBOUND), _fixed_model(spark, data_dir), f"{work}/runs", f"{work}/checkpoint")
     return streams.spam_runs(spark, f"{work}/runs")
+
+
+def reported_mistakes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that the filter got wrong according to users' current verdicts."""
+    work = scratch_path(spark, "reported_mistakes_stream")
+    streams.reported_mistakes_stream(
+        spark, table_path(data_dir, INBOUND), table_path(data_dir, REPORTS), _fixed_model(spark, data_dir), f"{work}/mistakes", f"{work}/checkpoint"
+    )
+    return streams.reported_mistakes(spark, f"{work}/mistakes")

@@ -72,6 +72,12 @@ def stage_dataset(spark: SparkSession, source: str | list[str], destination: str
     return keyed_table.replace_table(numbered(rows) if number else rows, destination)
 
 
+def valid_catalog(catalog: DataFrame) -> DataFrame:
+    """idx, x (text) and label of the catalog rows whose bytes are valid UTF-8."""
+    as_text = F.col("sms").cast("string")
+    return catalog.where(F.is_valid_utf8(as_text)).select("idx", as_text.alias("x"), "label")
+
+
 def export_catalog(catalog: DataFrame, csv_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Decode catalog bytes as UTF-8 and write ``x, y`` CSV; rows with invalid bytes go to quarantine.
 

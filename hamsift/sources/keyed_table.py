@@ -17,6 +17,7 @@ when that version has already committed, which makes a replayed batch a no-op.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,11 +101,11 @@ def latest_path(spark: SparkSession, path: str) -> str | None:
     return committed_path(spark, path, versions[-1]) if versions else None
 
 
-def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
+def write_version(df: DataFrame, path: str, version: int | None = None, save: Callable[[DataFrame, str], None] | None = None) -> int:
     """Publish ``df`` as a new version of the table at ``path``; returns the version.
 
     Without ``version`` the next number is used. With one that has already
-    committed, nothing is written.
+    committed, nothing is written. ``save`` writes other formats than Parquet to a new folder.
     """
     spark = df.sparkSession
     attempts = _attempts(spark, path)
@@ -114,7 +115,11 @@ def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
         return version
     tries = sum(1 for v, _, _ in attempts if v == version)
     name = f"v{version:09d}" if tries == 0 else f"v{version:09d}.{tries}"
-    df.write.mode("errorifexists").parquet(f"{_versions(path)}/{name}")
+    folder = f"{_versions(path)}/{name}"
+    if save:
+        save(df, folder)
+    else:
+        df.write.mode("errorifexists").parquet(folder)
     return version
 
 

@@ -204,6 +204,51 @@ def spam_runs(spark: SparkSession, runs_table: str) -> DataFrame:
     return upserts.read(spark, runs_table, RUN_KEYS, RUN_SCHEMA)
 
 
+# ---- the filter's mistakes, by users' current verdicts ----------------------------------
+
+MISTAKE_SCHEMA = "msg_id bigint, sender string, received_at timestamp, prediction double, label int, decided_at timestamp"
+
+
+def reported_mistakes_stream(
+    spark: SparkSession,
+    feed_path: str,
+    reports_path: str,
+    model: naive_bayes.ModelArrays,
+    mistakes_table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Keep a table of messages whose prediction differs from their users' verdict; read it with ``reported_mistakes``.
+
+    Messages and reports are two streams that need not keep pace. The state holds one row for each
+    msg_id: its scored message and its latest readable report, whichever have come. Both are maxima, so redeliveries,
+    repeated reports and any order give the same. A settled mistake leaves the table.
+    """
+    feed = file_stream(spark, feed_path, spark.read.parquet(feed_path).schema, max_files_per_trigger)
+    reports = file_stream(spark, reports_path, spark.read.parquet(reports_path).schema, max_files_per_trigger)
+    messages = _scored(feed, model).select("msg_id", F.struct("received_at", "sender", "prediction").alias("message"))
+    verdicts = reports.select("msg_id", "reported_at", "report_id", verdict_label("verdict").alias("label")).where(F.col("label").isNotNull())
+    both = messages.unionByName(verdicts.select("msg_id", F.struct("reported_at", "report_id", "label").alias("report")), allowMissingColumns=True)
+    known = both.groupBy("msg_id").agg(F.max("message").alias("message"), F.max("report").alias("report"))
+    judged = known.select(
+        "msg_id", "message.sender", "message.received_at", "message.prediction", F.col("report.label").cast("int").alias("label"), F.col("report.reported_at").alias("decided_at")
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = materialized(batch.where("prediction is not null and label is not null"), "judged")
+        settled = changed.where("prediction = label").join(reported_mistakes(spark, mistakes_table), "msg_id", "left_semi")
+        upserts.apply(changed.where("prediction <> label"), mistakes_table, ["msg_id"], batch_id, removed=settled)
+
+    writer = judged.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _run(writer, available_now)
+
+
+def reported_mistakes(spark: SparkSession, mistakes_table: str) -> DataFrame:
+    """Spam that the filter let through and legitimate messages that it blocked, as far as users have said so."""
+    return upserts.read(spark, mistakes_table, ["msg_id"], MISTAKE_SCHEMA)
+
+
 # ---- naive Bayes kept current from a labelled stream ---------------------------------
 
 

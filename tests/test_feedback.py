@@ -5,11 +5,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hamsift.functions.text import tokens
-from hamsift.operators import explain, features, naive_bayes, retraining, trust
+from hamsift.operators import calibration, explain, features, naive_bayes, retraining, suspects, trust
 from hamsift.plans import feedback_jobs, inbound_jobs
 from hamsift.sources import keyed_table, upserts
 from hamsift.streaming import jobs as streams
@@ -108,6 +109,35 @@ def test_runs_are_the_same_for_any_order_batches_and_restart(spark, scratch, toy
     assert sorted(got) == want
 
 
+@pytest.mark.parametrize("reports_first", [True, False])
+def test_mistakes_follow_the_latest_verdicts_at_any_pace(spark, scratch, toy_model, reports_first):
+    draw = random.Random(8)
+    messages = [(i, "A", NOON + dt.timedelta(minutes=i), draw.choice(["free cash", "see you at home"])) for i in range(40)]
+    reports = [(i, draw.randint(0, 45), i, NOON + dt.timedelta(hours=draw.randint(0, 20)), draw.choice(["spam", "ham", "what"])) for i in range(150)]
+    feed, claims, table, checkpoint = (f"{scratch}/{name}" for name in ("feed", "reports", "mistakes", "checkpoint"))
+
+    def send(at):
+        if at < 2:
+            spark.createDataFrame((messages + messages[:9])[at::2], "msg_id bigint, sender string, received_at timestamp, body string").coalesce(1).write.mode("append").parquet(feed)
+
+    def report(at):
+        spark.createDataFrame((reports + reports[:9])[at::4], "report_id bigint, msg_id bigint, reporter_id bigint, reported_at timestamp, verdict string").coalesce(1).write.mode("append").parquet(claims)
+
+    report(0), send(0)
+    for at in (1, 2, 3):
+        (report if reports_first else send)(at)
+        streams.reported_mistakes_stream(spark, feed, claims, toy_model, table, checkpoint, max_files_per_trigger=1)
+        (send if reports_first else report)(at)
+    streams.reported_mistakes_stream(spark, feed, claims, toy_model, table, checkpoint)
+    latest = {}
+    for report_id, msg, _, at, verdict in reports:
+        if verdict != "what":
+            latest[msg] = max(latest.get(msg, (at, report_id, verdict)), (at, report_id, verdict))
+    predicted = {msg: float(body == "free cash") for msg, _, _, body in messages}
+    want = {(msg, predicted[msg], int(verdict == "spam"), at.replace(tzinfo=None)) for msg, (at, _, verdict) in latest.items() if msg in predicted and predicted[msg] != (verdict == "spam")}
+    assert {(r.msg_id, r.prediction, r.label, r.decided_at) for r in streams.reported_mistakes(spark, table).collect()} == want
+
+
 def test_upserts_replace_remove_fold_and_ignore_replays(spark, scratch):
     table, schema, want = f"{scratch}/table", "k bigint, v string", {}
     draw = random.Random(3)
@@ -172,3 +202,37 @@ def test_feedback_jobs_on_given_tables(spark, sf001):
     told = feedback_jobs.explain_spam_predictions(spark, sf001)
     spam = inbound_jobs.scored_inbound(spark, sf001).where(F.col("prediction") == 1.0)
     assert told.join(spam, "msg_id", "left_anti").isEmpty() and told.where("rank = 1").count() > 0.9 * spam.count()
+
+
+def test_copies_are_found_for_hot_texts_too(spark):
+    rows = [(i, "same" if i % 2 else f"t{i % 6}", i % 5 == 0) for i in range(60)] + [(100, None, True), (101, "", False)]
+    corpus = spark.createDataFrame([(i, text, int(spam)) for i, text, spam in rows], "msg_id bigint, text string, label int")
+    found = {r.msg_id: (r.fold, r.copies, r.copies_other_label) for r in suspects.with_copies(corpus, min_hot_rows=4).collect()}
+    for i, text, spam in rows:
+        copies = [(j, other) for j, t, other in rows if (t or "") == (text or "")]
+        assert found[i] == (min(j for j, _ in copies) % 3, len(copies) - 1, sum(other != spam for _, other in copies))
+
+
+def plain_curve(held_out):
+    """Pools neighbouring margins until their shares rise."""
+    blocks = []
+    for margin in sorted({m for m, _ in held_out}):
+        labels = [label for m, label in held_out if m == margin]
+        blocks.append([[margin], sum(labels), len(labels)])
+        while len(blocks) > 1 and blocks[-2][1] / blocks[-2][2] >= blocks[-1][1] / blocks[-1][2]:
+            last = blocks.pop()
+            blocks[-1] = [blocks[-1][0] + last[0], blocks[-1][1] + last[1], blocks[-1][2] + last[2]]
+    return [(margin, total / n) for margins, total, n in blocks for margin in margins]
+
+
+def test_calibration_is_the_best_rising_curve(spark):
+    draw = random.Random(6)
+    cases = [[(-2.0, 0), (1.0, 1), (3.0, 0), (4.0, 1)], [(round(draw.gauss(0, 3), 1), int(draw.random() < 0.4)) for _ in range(300)]]
+    at = [-9.0, -2.0, 0.55, 3.0, 3.5, 4.0, 99.0]
+    for rows in cases:
+        held_out = spark.createDataFrame(rows, "margin double, label int")
+        messages = spark.createDataFrame([(m,) for m in at], "margin double")
+        got = {r.margin: r.prob_spam for r in calibration.calibrated(messages, held_out).collect()}
+        xs, ys = zip(*plain_curve(rows), strict=True)
+        assert got == {m: pytest.approx(float(np.interp(m, xs, ys))) for m in at}
+    assert got[3.5] is not None and calibration.calibrated(messages, held_out.limit(0)).where("prob_spam is not null").isEmpty()
