@@ -5,11 +5,12 @@ between two bags in each place with a probability equal to their weighted
 similarity. Signatures are cut into bands; texts that agree in a band are
 compared in full, and chains of links of ``MIN_SIMILARITY`` or more form a group.
 
-No bucket is expanded into all its pairs. In each pass one leader of a bucket is
-compared with the bucket's other members and then leaves it; passes go on until
-one finds no further link. Where a bucket still holds texts of different groups, all
-pairs of these are then looked at, and compared unless their rare runs prove them
-unlike. Equal texts count as one throughout.
+No bucket is expanded into all its pairs. One leader of a bucket is compared with those
+members that no link joins to it yet. Bands are looked at in turns, the first one alone:
+it already joins most texts of a large group, so the group costs about one comparison
+for each text and not one for each band. Where a bucket still holds texts of different
+groups at the end, all pairs of these are looked at, and compared unless their rare runs
+prove them unlike. Equal texts count as one throughout.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.chunks import ChunkTable, slices, text_function
-from hamsift.llm.storage import broadcast_if_small, stored
+from hamsift.llm.storage import broadcast_if_small, free_name, stored
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: 25 bands of 5 places miss a pair of similarity 0.8 with probability 0.00005.
 BANDS, ROWS = 25, 5
+#: Where each turn's bands end.
+TURNS = (1, 3, 7, 15, BANDS)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -181,36 +184,64 @@ def connect(links: DataFrame) -> DataFrame:
             return roots
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, group_id) for every row of ``docs`` (doc_id, text); the group is named by its smallest doc_id.
+def _signed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of all rows (doc_id, key) and of all distinct texts (key, id, doc_id, bands).
 
-    A document without near copies is a group of its own. Null and empty texts are
-    equal to each other. Repeated rows stay, in one group. An empty table gives an
-    empty result.
+    Texts are told apart by their ``key`` and numbered by ``id``. ``doc_id`` is the smallest one that has
+    the text, null if all of them are.
     """
     text = F.coalesce("text", F.lit(""))
     signed = stored(docs.select("doc_id", F.md5(text).alias("key"), band_hashes(text).alias("bands")), "signed")
-    first = F.min(F.struct("doc_id", "bands")).alias("first")
-    texts = stored(signed.groupBy("key").agg(first).select("key", F.col("first.doc_id").alias("id"), "first.bands"), "texts")
+    # a missing id sorts behind all others
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bands")).alias("first")
+    texts = signed.groupBy("key").agg(first).select("key", F.monotonically_increasing_id().alias("id"), "first.doc_id", "first.bands")
+    return signed.select("doc_id", "key"), stored(texts, "texts")
+
+
+def _bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, text) of the ``wanted`` texts (key, id, doc_id), each read from one row that has it."""
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.md5("text"))
+    named = rows.where("doc_id is not null").join(broadcast_if_small(wanted.where("doc_id is not null")), ["doc_id", "key"])
+    nameless = rows.where("doc_id is null").drop("doc_id").join(wanted.where("doc_id is null").drop("doc_id"), "key")
+    return stored(named.select("id", "text").union(nameless.select("id", "text")).dropDuplicates(["id"]), "candidate-texts")
+
 
-    cells = texts.select("id", F.explode("bands").alias("bucket"))
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows (doc_id, key), and the group of every text: (key, group_key, group_id).
+
+    A group is named by its smallest doc_id; ``group_key`` is the text that has it.
+    """
+    signed, texts = _signed(docs)
+    cells = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = stored(cells.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
     met = stored(cells.join(shared, "bucket"), "members")
     # a text that meets many others is likely the one that they are copies of
     central = stored(met.groupBy("id").agg(F.sum("n").alias("meets")), "candidates")
-    members = met.join(central, "id").select("bucket", "id", F.struct(-F.col("meets"), F.xxhash64("id"), F.col("id")).alias("turn"), F.col("id").alias("part"))
-    wanted = broadcast_if_small(central.select(F.col("id").alias("doc_id")))
-    bodies = stored(docs.select("doc_id", text.alias("text")).join(wanted, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    members = stored(met.join(central, "id").select("bucket", "band", "id", F.struct(-F.col("meets"), F.xxhash64("id"), F.col("id")).alias("turn")), "members")
+    bodies = _bodies(docs, stored(texts.join(central, "id", "left_semi").select("key", "id", "doc_id"), "candidate-keys"))
+
+    roots = _roots_of_links(members, bodies)
+    placed = texts.select("key", "id", "doc_id").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    names = placed.groupBy("root").agg(first).select("root", F.col("first.key").alias("group_key"), F.col("first.doc_id").alias("group_id"))
+    return signed, stored(placed.join(names, "root").select("key", "group_key", "group_id"), "groups")
+
+
+def near_copy_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, group_id) for every row of ``docs`` (doc_id, text); the group is named by its smallest doc_id.
 
-    roots = _roots_of_links(stored(members, "members"), bodies)
-    named = texts.select("key", "id").join(roots.withColumnRenamed("node", "id"), "id", "left").select("key", F.coalesce("root", "id").alias("group_id"))
-    return signed.select("doc_id", "key").join(named, "key").select("doc_id", "group_id")
+    A document without near copies is a group of its own. Null and empty texts are
+    equal to each other. Rows without a doc_id take part; a group of such rows alone has no name.
+    Repeated rows stay, in one group. An empty table gives an empty result.
+    """
+    signed, groups = _grouped(docs)
+    return signed.join(groups, "key").select("doc_id", "group_id")
 
 
 def _linked_parts(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     """(a, b): groups with a link among ``pairs`` (id, part, other, other_part), by comparing the texts in full."""
-    one = bodies.select(F.col("doc_id").alias("id"), F.col("text").alias("one_text"))
-    other = bodies.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
+    one = bodies.select("id", F.col("text").alias("one_text"))
+    other = bodies.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
     alike = pairs.join(one, "id").join(other, "other").where(similarity(F.col("one_text"), F.col("other_text")) >= MIN_SIMILARITY)
     return stored(alike.select(F.col("part").alias("a"), F.col("other_part").alias("b")).distinct(), "found")
 
@@ -228,7 +259,7 @@ def _possible_pairs(texts: DataFrame, bodies: DataFrame) -> DataFrame:
     share come at or after the first one they share, so the shorter rest from there
     on bounds their similarity. Only pairs that this bound proves unlike are left out.
     """
-    runs = stored(bodies.withColumnRenamed("doc_id", "id").join(texts, "id").select("id", "part", numbered_runs(F.col("text")).alias("runs")), "runs")
+    runs = stored(bodies.join(texts, "id").select("id", "part", numbered_runs(F.col("text")).alias("runs")), "runs")
     every = runs.select("id", "part", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     common = stored(every.groupBy("run").agg(F.count("*").alias("n")).where("n > 1"), "common-runs")
     ordered = every.join(common, "run").groupBy("id", "part", "size").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("shared"))
@@ -249,30 +280,29 @@ def _possible_pairs(texts: DataFrame, bodies: DataFrame) -> DataFrame:
 def _roots_of_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
     """(node, root) of all texts with links to other texts of their buckets.
 
-    ``members`` has bucket, id, turn (a bucket's members lead in this order) and
-    part (the group so far). Buckets within one group need no more comparisons.
-    Passes with one leader a bucket join large groups in few comparisons; once they
-    find nothing more, all pairs that remain are settled at once.
+    ``members`` has bucket, band, id and turn: the first member by turn leads its bucket. Comparing
+    leaders only saves work; what they leave in mixed buckets is settled pair by pair.
     """
     roots = members.sparkSession.createDataFrame([], "node bigint, root bigint")
-    tested = None
-    while True:
+
+    def parted(rows: DataFrame) -> DataFrame:
+        """``rows`` with the group that each text belongs to so far."""
+        return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root")
+
+    def mixed(rows: DataFrame) -> DataFrame:
+        """The leader of every bucket that holds different groups."""
         first = F.min(F.struct("turn", "id", "part")).alias("first")
-        mixed = members.groupBy("bucket").agg(first, F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        leaders = stored(mixed.select("bucket", F.col("first.id").alias("other"), F.col("first.part").alias("other_part")), "leaders")
-        met = members.join(leaders, "bucket").where("id <> other")
-        pairs = met.where("part <> other_part").select("id", "part", "other", "other_part").distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["id", "other"], "left_anti"), "pairs")
-        found = _linked_parts(pairs, bodies)
-        if found.isEmpty():
-            break
-        done = pairs.select("id", "other")
-        tested = done if tested is None else tested.union(done)
-        joined = connect(found)
-        roots = _moved(roots, joined)
-        parts = joined.select(F.col("node").alias("part"), "root")
-        members = stored(met.select("bucket", "id", "turn", "part").join(parts, "part", "left").select("bucket", "id", "turn", F.coalesce("root", "part").alias("part")), "members")
-    left = stored(met.select("id", "part").distinct(), "left")
+        found = rows.groupBy("bucket").agg(first, F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+        return found.select("bucket", F.col("first.id").alias("other"), F.col("first.part").alias("other_part"))
+
+    for start, end in zip((0, *TURNS), TURNS):
+        rows = stored(parted(members.where(F.col("band").between(start, end - 1))), "turn")
+        apart = rows.alias("m").join(mixed(rows).alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & (F.col("part") != F.col("other_part")))
+        found = _linked_parts(stored(apart.select("id", "part", "other", "other_part").distinct(), "pairs"), bodies)
+        if not found.isEmpty():
+            roots = _moved(roots, connect(found))
+    rows = stored(parted(members), "last-turn")
+    left = stored(rows.join(mixed(rows), "bucket", "left_semi").select("id", "part").distinct(), "left")
     if left.isEmpty():
         return roots
     found = _linked_parts(_possible_pairs(left, bodies), bodies)
@@ -282,11 +312,21 @@ def _roots_of_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that name their group: one document of each group of near copies.
 
-    All columns stay. Of rows with the same doc_id one remains; rows without a
-    doc_id stay as they are.
+    All columns stay. Of equal rows that name a group one remains, and so does one row of a group without any doc_id.
     """
-    groups = stored(near_copy_groups(docs), "groups")
-    copies = broadcast_if_small(stored(groups.where("doc_id <> group_id").select("doc_id").distinct(), "copies"))
-    repeated = broadcast_if_small(stored(groups.where("doc_id = group_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated"))
-    first = docs.join(copies, "doc_id", "left_anti")
-    return first.join(repeated, "doc_id", "left_anti").unionByName(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    signed, groups = _grouped(docs)
+    placed = signed.groupBy("doc_id", "key").agg(F.count("*").alias("n")).join(groups, "key")
+    leads = (F.col("key") == F.col("group_key")) & F.col("doc_id").eqNullSafe(F.col("group_id"))
+    key = free_name("key", docs)
+
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        return broadcast_if_small(stored(rows.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")), name))
+
+    copies, repeated = listed(placed.where(~leads), "copies"), listed(placed.where(leads & (F.col("n") > 1)), "repeated")
+    keyed = docs.withColumn(key, F.md5(F.coalesce("text", F.lit(""))))
+
+    def joined(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        return rows.join(listed, (rows[key] == listed["_key"]) & rows["doc_id"].eqNullSafe(listed["_id"]), how)
+
+    first = joined(keyed, copies, "left_anti")
+    return joined(first, repeated, "left_anti").unionByName(joined(first, repeated, "left_semi").dropDuplicates(["doc_id", key])).select(*docs.columns)
