@@ -31,10 +31,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data and terms that reveal it replaced by their kind."""
-    changed = F.size("spans") > 0
-    text = F.when(changed, privacy.redacted(F.col("text"), F.col("spans"))).otherwise(F.col("row.text"))
-    new = {"text": text, "n_chars": F.when(changed, F.length(text).cast("bigint")).otherwise(F.col("row.n_chars"))}
-    return jobs.private_spans(docs).select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+    # "clean" comes first: beside a new column "text", functions over arrays would read that one in place of the old
+    clean = jobs.private_spans(docs).withColumn("clean", F.when(F.size("spans") > 0, privacy.redacted(F.col("text"), F.col("spans"))))
+    new = {"text": F.coalesce("clean", F.col("row.text")), "n_chars": F.coalesce(F.length("clean").cast("bigint"), F.col("row.n_chars"))}
+    return clean.select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
