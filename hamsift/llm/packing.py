@@ -33,22 +33,27 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
+@lru_cache(maxsize=2)
+def _tokenizer(path: str, plain: bool):
+    """The tokenizer; a ``plain`` one takes names of special tokens for ordinary text."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return tokenizer
 
 
+def _special_names(path: str) -> list[str]:
+    return [token.content for token in _tokenizer(path, False).get_added_tokens_decoder().values() if token.special]
+
+
 def _word_table(path: str) -> ChunkTable:
     """Ids of space-free chunks (UTF-8, ASCII letters in lower case) by the tokenizer file at ``path``.
 
     The tokenizer lower-cases, drops white space and never merges across it nor
     between letters and marks, so a text's ids are those of its chunks in order.
     """
-    tokenizer = _tokenizer(path)
+    tokenizer = _tokenizer(path, True)
     model, letters = tokenizer.model, _byte_letters()
 
     def word(chunk: bytes) -> bytes:
@@ -85,16 +90,20 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY, en
     """A text's token ids, closed by ``end_id``, cut every ``capacity`` tokens.
 
     Array of (piece, start, ids): ids are little-endian unsigned 32-bit integers.
-    A null or empty text gives one piece that holds ``end_id`` alone. Names of special
-    tokens in a text are ordinary text.
+    A null or empty text gives one piece that holds ``end_id`` alone. Ids are those of the tokenizer's
+    library, which also gives names of special tokens in a text their own ids.
     """
     end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
 
     def cut(table: ChunkTable, texts: Iterable[str | None]) -> pa.Array:
         ends, number, start, ids = [0], [], [], []
+        special = _special_names(tokenizer_path)
         for group in slices(texts):
             words = [t.encode().lower().replace(b"\n", b" ").split(b" ") for t in group]
-            for values in table.look_up(words):
+            for text, values in zip(group, table.look_up(words), strict=True):
+                if any(name in text for name in special):
+                    # such a name may join or part words in ways that their table doesn't know
+                    values = [np.array(_tokenizer(tokenizer_path, False).encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()]
                 values.append(end)
                 raw = b"".join(values)
                 for piece, at in enumerate(range(0, len(raw), width)):
