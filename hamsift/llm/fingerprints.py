@@ -1,24 +1,26 @@
 """Document fingerprints from the terms that are neither common nor rare (I-Match).
 
-Terms within a band of inverse document frequency form a lexicon. It is cut into
-random subsets; a document's distinct terms in a subset, sorted, give one hash.
-Equal texts agree in all hashes, and an edited text in those whose subsets hold
-none of the changed terms.
+Terms within a band of inverse document frequency form a lexicon. It is cut into many
+small random subsets, dealt over ``PLACES`` places in a random order. In each place the
+first subset that a document has terms of gives a hash of these terms, sorted. Documents
+agree in about as many places as they share terms, however long they are. One more
+hash covers all terms, so equal fingerprints mean equal terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hamsift.functions.arrays import let
+from hamsift.llm.storage import free_name, hash_bits
+
 #: Shares of all documents that a term of the lexicon may occur in.
 MIN_SHARE, MAX_SHARE = 0.0002, 0.05
 #: The lexicon is kept as bits over this many hashed positions, whatever its size.
 LEXICON_BITS = 1 << 20
-SUBSETS = 32
-CHARS_PER_TERM = 32
+PLACES = 32
+SUBSETS_PER_PLACE = 1 << 16
 NOT_TERMS = r"[^\p{L}\p{N}]+"
 
 
@@ -39,91 +41,68 @@ def lexicon(texts: DataFrame, min_share: float = MIN_SHARE, max_share: float = M
     n = texts.count()
     counts = texts.select(F.explode(F.array_distinct(_term_hashes(F.col("text")))).alias("term")).groupBy("term").count()
     inside = counts.where(F.col("count").between(min_share * n, max_share * n))
-    place = _position(F.col("term"))
-    words = inside.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))).alias("bits"))
-    bits = [0] * (LEXICON_BITS // 64)
-    for row in words.collect():
-        bits[row.word] = row.bits
-    return ",".join(map(str, bits))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
+    return ",".join(map(str, hash_bits(inside, "term", LEXICON_BITS)))
 
 
 def fingerprint(text: Column, lexicon_bits: str) -> Column:
-    """Struct of ``level``, ``wide`` and ``fine``: subset hashes of a text without nulls.
+    """Struct of ``whole`` (a hash of all lexicon terms) and ``places`` (subset hashes) of a text without nulls.
 
-    The lexicon is cut into 2^level subsets (``wide``) and into twice as many
-    (``fine``), of which the first ``SUBSETS`` count; subsets without a term of the
-    text have null hashes. The level follows from the text's length, so that a subset
-    holds about one of its terms. A text without lexicon terms uses all its terms.
+    Every lexicon term of the text counts, whatever its length. Places without a term are null. A text
+    without lexicon terms uses all its terms.
     """
     bits = F.split(F.lit(lexicon_bits), ",").cast("array<bigint>")
-    level = F.greatest(F.lit(5), F.ceil(F.log2(F.length(text) / CHARS_PER_TERM)).cast("int"))
 
     def in_lexicon(term: Column) -> Column:
         place = _position(term)
         return F.getbit(F.element_at(bits, (F.shiftright(place, 6) + 1).cast("int")), (place % 64).cast("int")) == 1
 
     def of_terms(every: Column) -> Column:
-        known = F.filter(every, in_lexicon)
-        return _let(known, lambda found: F.array_sort(F.when(F.size(found) > 0, found).otherwise(every)))
+        return let(F.filter(every, in_lexicon), lambda found: F.array_sort(F.when(F.size(found) > 0, found).otherwise(every)))
 
-    def hashes(terms: Column, cuts: Column) -> Column:
-        placed = F.transform(terms, lambda t: F.struct(F.pmod(F.shiftright(t, 24), cuts).alias("subset"), t.alias("term")))
-        subsets = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
-        return _let(
-            F.filter(placed, lambda p: p["subset"] < SUBSETS),
-            lambda used: F.transform(subsets, lambda k: _let(F.filter(used, lambda p: p["subset"] == k)["term"], lambda one: F.when(F.size(one) > 0, F.xxhash64(one)))),
-        )
+    def dealt(term: Column) -> Column:
+        # the bits above those that place a term in the lexicon
+        subset = F.pmod(F.shiftright(term, 24), F.lit(PLACES * SUBSETS_PER_PLACE))
+        return F.struct((subset % PLACES).alias("place"), F.floor(subset / PLACES).alias("subset"), term.alias("term"))
 
-    start = F.struct(level.alias("level"), F.pow(F.lit(2), level).cast("bigint").alias("cuts"), _let(F.array_distinct(_term_hashes(text)), of_terms).alias("terms"))
-    return _let(start, lambda s: F.struct(s["level"].alias("level"), hashes(s["terms"], s["cuts"]).alias("wide"), hashes(s["terms"], 2 * s["cuts"]).alias("fine")))
+    def first_subset(own: Column) -> Column:
+        terms = let(F.array_min(own)["subset"], lambda first: F.filter(own, lambda t: t["subset"] == first)["term"])
+        return F.when(F.size(own) > 0, F.xxhash64(terms))
 
+    def of_places(placed: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda k: let(F.filter(placed, lambda t: t["place"] == k), first_subset))
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of subsets with a term of either text in which two fingerprints agree (0 to 1).
-
-    Texts whose lengths differ by far have no cut in common; they are unlike (0).
-    """
+    terms = let(F.array_distinct(_term_hashes(text)), of_terms)
+    return let(terms, lambda t: F.struct(F.xxhash64(t).alias("whole"), let(F.transform(t, dealt), of_places).alias("places")))
 
-    def share(a: Column, b: Column) -> Column:
-        both = F.zip_with(a, b, lambda x, y: F.struct(x.alias("x"), y.alias("y")))
-        agree = F.size(F.filter(both, lambda p: p["x"] == p["y"]))
-        return F.coalesce(F.try_divide(agree, F.size(F.filter(both, lambda p: p["x"].isNotNull() | p["y"].isNotNull()))), F.lit(0.0))
 
-    step = one["level"] - other["level"]
-    return (
-        F.when(step == 0, share(one["wide"], other["wide"]))
-        .when(step == 1, share(one["wide"], other["fine"]))
-        .when(step == -1, share(one["fine"], other["wide"]))
-        .otherwise(0.0)
-    )
+def likeness(one: Column, other: Column) -> Column:
+    """Share of places with a term of either text in which two fingerprints agree (0 to 1)."""
+    both = F.zip_with(one["places"], other["places"], lambda x, y: F.struct(x.alias("x"), y.alias("y")))
+    agree = F.size(F.filter(both, lambda p: p["x"] == p["y"]))
+    return F.coalesce(F.try_divide(agree, F.size(F.filter(both, lambda p: p["x"].isNotNull() | p["y"].isNotNull()))), F.lit(0.0))
 
 
 def written(print_: Column) -> Column:
-    """A fingerprint as text: its level, then eight hexadecimal digits or a dash for each subset."""
-    digits = F.transform(F.concat(print_["wide"], print_["fine"]), lambda h: F.coalesce(F.right(F.lpad(F.hex(h), 16, "0"), F.lit(8)), F.lit("-")))
-    return F.concat_ws(":", print_["level"].cast("string"), F.array_join(digits, ""))
+    """A fingerprint as text: 16 hexadecimal digits for all terms, then eight digits or a dash for each place."""
+    digits = F.transform(print_["places"], lambda h: F.coalesce(F.right(F.lpad(F.hex(h), 16, "0"), F.lit(8)), F.lit("-")))
+    return F.concat(F.lpad(F.hex(print_["whole"]), 16, "0"), F.lit(":"), F.array_join(digits, ""))
 
 
 def with_next(docs: DataFrame, columns: list[str], parts: int, key: str = "doc_id") -> DataFrame:
     """``docs`` with ``next_<column>``: the values of the row with the next lower key; the lowest row is followed by the highest.
 
-    Rows are dealt over ``parts`` ranges of the key, each ordered by itself. The
-    first row of a range also goes, as a copy, to the end of the range before it.
-    Keys should be spread evenly over their range; null keys come last.
+    Rows are dealt over about ``parts`` ranges of the key that hold about as many rows each, however the keys
+    are spread. Each range is ordered by itself; its first row also goes, as a copy, to the end of the range
+    before it. Null keys come last.
     """
-    low, high = docs.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        low = high = 0
-    part = F.coalesce(F.width_bucket(F.col(key), F.lit(float(low)), F.lit(float(high + 1)), F.lit(parts)), F.lit(1)).cast("int")
+    at, copied = free_name("part", docs), free_name("copied", docs)
+    bounds = docs.agg(F.percentile_approx(key, F.array(*[F.lit(n / parts) for n in range(1, parts)]), F.lit(100 * parts))).first()[0] if parts > 1 else None
+    limits = F.array(*[F.lit(bound) for bound in sorted(set(bounds or []))]).cast("array<bigint>")
+    part = F.coalesce(F.size(F.filter(limits, lambda bound: bound < F.col(key))), F.lit(0))
     # one row for each range: the key that leads it, and the range before it
     firsts = sorted(docs.groupBy(part.alias("part")).agg(F.max(key).alias("first")).collect(), key=lambda row: -row.part)
-    copies = [F.lit(v) for at, row in enumerate(firsts) if row["first"] is not None for v in (row["first"], firsts[at - 1].part)]
+    copies = [F.lit(v) for n, row in enumerate(firsts) if row["first"] is not None for v in (row["first"], firsts[n - 1].part)]
     places = F.array_compact(F.array(part, F.create_map(*copies)[F.col(key)])) if copies else F.array(part)
-    dealt = docs.select("*", F.posexplode(places).alias("copied", "part"))
-    order = Window.partitionBy("part").orderBy("copied", F.col(key).desc())
-    return dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("copied = 0").drop("copied", "part")
+    dealt = docs.select("*", F.posexplode(places).alias(copied, at))
+    order = Window.partitionBy(at).orderBy(copied, F.col(key).desc())
+    return dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where(F.col(copied) == 0).drop(copied, at)

@@ -45,3 +45,16 @@ def free_name(name: str, df: DataFrame) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def hash_bits(rows: DataFrame, column: str, size: int) -> list[int]:
+    """A table of ``size`` bits as 64-bit integers: bit ``h mod size`` is set for every hash h in ``column``.
+
+    At most ``size / 64`` rows reach the driver, however many hashes there are.
+    """
+    place = F.pmod(F.col(column), F.lit(size))
+    words = rows.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))).alias("bits"))
+    table = [0] * (size // 64)
+    for row in words.collect():
+        table[row.word] = row.bits
+    return table
