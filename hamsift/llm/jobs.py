@@ -69,8 +69,9 @@ def labelled_sample(spark: SparkSession, data_dir: str, labels: DataFrame, size:
 
 
 def line_model(spark: SparkSession, data_dir: str, size: int = 4000) -> line_quality.LineField:
-    """The line field, fitted to at most ``size`` labelled documents."""
-    return line_quality.train_line_field(labelled_sample(spark, data_dir, read_table(spark, data_dir, "labels"), size))
+    """The line field, fitted to at most ``size`` labelled documents; common lines are counted over all documents."""
+    examples = labelled_sample(spark, data_dir, read_table(spark, data_dir, "labels"), size)
+    return line_quality.train_line_field(examples, line_quality.common_lines(documents(spark, data_dir)))
 
 
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

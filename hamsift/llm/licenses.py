@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hamsift.functions.arrays import let
 from hamsift.llm.privacy import matches
 
 #: Phrases that count wherever their words stand one after another: label, phrase.
@@ -237,11 +238,6 @@ def gate_words() -> tuple[str, ...]:
     return tuple(sorted(word for word in wanted if not any(other in word for other in wanted - {word})))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def words_of(text: Column) -> Column:
     """The text's words in lower case, joined by single spaces: runs of digits, ASCII letters and all other letters and signs beyond ASCII."""
     return F.trim(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-/:-@\[-`{-\x7F]+", " ")))
@@ -288,17 +284,17 @@ def detections(words: Column) -> Column:
 
         def scan(passage: Column) -> Column:
             chosen = F.filter(table, lambda group: passage.contains(group["keyword"]))["rules"]
-            found = _let(F.flatten(F.transform(F.flatten(chosen), hits(passage, low))), telling)
+            found = let(F.flatten(F.transform(F.flatten(chosen), hits(passage, low))), telling)
             return F.filter(found, lambda one: (one["start"] >= first) & (one["start"] < first + PASSAGE_WORDS))
 
-        return _let(text, scan)
+        return let(text, scan)
 
     def in_text(split: Column) -> Column:
         passages = F.sequence(F.lit(0), F.floor((F.size(split) - 1) / PASSAGE_WORDS).cast("int"))
         return F.array_sort(F.flatten(F.transform(passages, lambda number: in_passage(split, number))))
 
     hinted = F.exists(gates, lambda word: words.contains(word))
-    return F.when(hinted, _let(F.split(words, " "), in_text)).otherwise(F.array().cast(_HITS))
+    return F.when(hinted, let(F.split(words, " "), in_text)).otherwise(F.array().cast(_HITS))
 
 
 def base_detections(found: Column) -> Column:

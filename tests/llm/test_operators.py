@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hamsift.llm import chats, fingerprints, line_quality, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
+from hamsift.llm import chats, line_quality, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
 from hamsift.llm.jobs import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, piece string, shard int"
 # made-up texts with odd white space, marks, scripts and lengths
 ODD = [
     None, "", " ", "\n", "a ", " a", "\n\n a", "a \n b", "  x  y\n z \r\n w", "▁a ▁ b▁c", "tab\there\x0b\x0c.", "İstanbul'S ΣΟΦΟΣ été, naïve…", "é ́x",
-    "日本語 テキスト\n漢字 １２３", "😀 😀😀!? ...", "<|endoftext|> <s> a</s>", "a" * 3000, "don't stop; it's 12.5% (ok)", "word " * 5000, "1" * 5000,
+    "日本語 テキスト\n漢字 １２３", "😀 😀😀!? ...", "<|endoftext|> <s> a</s>", "x<|startoftext|>Y <|ENDOFTEXT|>z", "a" * 3000, "don't stop; it's 12.5% (ok)", "word " * 5000, "1" * 5000,
 ]
 
 
@@ -53,7 +53,6 @@ def test_pieces_match_the_tokenizer_and_fill_sequences(odd, empty, spark):
 
     path = tokenizer_file(WORD_TOKENIZER)
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     cut = odd.select("doc_id", F.inline(packing.token_pieces(F.col("text"), path, capacity=100))).distinct().orderBy("doc_id", "piece").collect()
     for doc_id, text in enumerate(ODD):
         own = [np.frombuffer(r.ids, "<u4").tolist() for r in cut if r.doc_id == doc_id]
@@ -124,8 +123,8 @@ def test_line_rules_match_brute_force(odd):
 
 def test_viterbi_finds_the_best_marks_and_training_separates_lines():
     rng = np.random.default_rng(0)
-    field = line_quality.LineField(rng.normal(size=10), rng.normal(size=(2, 2)))
-    x = rng.random((7, 10))
+    field = line_quality.LineField(rng.normal(size=line_quality.N_FEATURES), rng.normal(size=(2, 2)))
+    x = rng.random((7, line_quality.N_FEATURES))
     def total(marks):
         return sum(m * (row @ field.emit) for m, row in zip(marks, x, strict=True)) + sum(field.move[a, b] for a, b in zip(marks, marks[1:]))
     every = [[i >> k & 1 for k in range(7)] for i in range(128)]
@@ -133,10 +132,31 @@ def test_viterbi_finds_the_best_marks_and_training_separates_lines():
     good = ["A plain line with several different words."] * 3
     poor = ["BUY!! NOW!! $$$ *** ###"] * 3
     segments = [line_quality.line_features("\n".join(lines)) for lines in (good, poor)] * 20
-    fitted = line_quality.fit_line_field(segments, [1, 0] * 20)
+    fitted = line_quality.fit_line_field(segments, [np.ones(3), np.zeros(3)] * 20)
     assert fitted.marks(segments[0]) == [1, 1, 1] and fitted.marks(segments[1]) == [0, 0, 0]
 
 
+def test_lines_of_one_document_get_different_marks(spark):
+    # invented articles, each with a cookie notice somewhere, one of them copied many times, and some junk
+    notice = "We use cookies to make this site better for all our visitors."
+    def article(seed):
+        lines = [" ".join(_words(100 * seed + n, 14)).capitalize() + "." for n in range(6)]
+        lines.insert(seed % 7, notice)
+        return "\n".join(lines)
+    texts = [(article(i), 1) for i in range(120)] + [(article(0), 1)] * 60 + [("\n".join(["$$$ BUY!! NOW!! ***"] * 5), 0)] * 40
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id bigint, text string, quality int")
+    common = line_quality.common_lines(docs)
+    assert line_quality.is_common(notice, common)
+    assert not any(line_quality.is_common(line, common) for line in article(0).split("\n") if line != notice)
+    model = line_quality.train_line_field(docs, common)
+    for seed in (0, 3, 500):
+        marks = model.marks(line_quality.line_features(article(seed), common))
+        assert marks == [int(line != notice) for line in article(seed).split("\n")]
+    shares = [r[0] for r in docs.select(line_quality.line_report(F.col("text"), model)["content_share"]).collect()]
+    assert all(0.5 < share < 1 for share in shares[:180]) and set(shares[180:]) == {0.0}
+    assert line_quality.common_lines(docs.limit(0)) == bytes(line_quality.COMMON_BITS // 8)
+
+
 def test_classifier_learns_on_held_out_rows_and_handles_no_labels(spark):
     texts = [(" ".join(_words(i, 30)) + ".", 1) for i in range(150)] + [("!! ".join(w.upper() for w in _words(i, 30)), 0) for i in range(150)]
     rows = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)], "doc_id bigint, text string, quality int")
@@ -178,11 +198,25 @@ def test_texts_that_never_led_a_bucket_are_linked(spark):
     words = [f"w{i}" for i in range(104)]
     # 0 leads the only bucket and is unlike the others; 1 and 2 are alike, 3 is just under the limit to both
     texts = [words[:60] + [f"a{i}" for i in range(44)], words, [*words[:-4], "b", "c", "d", "e"], [f"d{i}" for i in range(12)] + words[12:]]
-    bodies = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id bigint, text string")
-    members = spark.createDataFrame([(7, i, i, i) for i in range(4)], "bucket bigint, id bigint, turn bigint, part bigint")
+    bodies = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "id bigint, text string")
+    members = spark.createDataFrame([(7, 0, i, i) for i in range(4)], "bucket bigint, band int, id bigint, turn bigint")
     assert sorted(map(tuple, near_copies._roots_of_links(members, bodies).collect())) == [(1, 1), (2, 1)]
 
 
+def test_copies_without_ids_and_with_shared_ids_are_grouped(spark):
+    # made-up texts: a group with and one without missing ids, a lone row without one, and one id for two texts
+    one, two, three, four = (" ".join(_words(seed, 40)) for seed in range(4))
+    rows = [(None, one), (7, one), (5, one + " end"), (None, two), (None, two + " end"), (None, three), (9, four), (9, one), (9, four)]
+    docs = spark.createDataFrame([(*row, "k") for row in rows], "doc_id bigint, text string, key string")
+    groups = near_copies.near_copy_groups(docs).collect()
+    assert Counter((r.doc_id, r.group_id) for r in groups) == Counter([(None, 5), (7, 5), (5, 5), (9, 5), (9, 9), (9, 9), (None, None), (None, None), (None, None)])
+    kept = near_copies.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    left = Counter((r.doc_id, r.text) for r in kept.collect())
+    assert left.pop((None, two), 0) + left.pop((None, two + " end"), 0) == 1
+    assert left == {(5, one + " end"): 1, (None, three): 1, (9, four): 1}
+
+
 def test_shards_hold_every_row_once_and_grow_in_place(odd, empty):
     placed = shards.shuffle_into_shards(odd, shards=3, bucket_bytes=4000)
     assert placed.columns == [*odd.columns, "_shard", "bucket", "slot"]
@@ -219,20 +253,6 @@ def test_personal_data_spans_match_plain_patterns(spark):
         assert row.found == ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
 
 
-def test_fingerprints_tell_edited_texts_from_others(spark):
-    vocabulary = _words(9, 3000)
-    texts = [" ".join(random.Random(i).choices(vocabulary, k=200)) for i in range(60)] + ["", ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    bits = fingerprints.lexicon(docs, 0.02, 0.5)
-    rows = fingerprints.with_next(docs.withColumn("print", fingerprints.fingerprint(F.col("text"), bits)), ["text", "print"], 4)
-    edited = rows.withColumn("edited", fingerprints.fingerprint(F.concat(F.substring("text", 1, 900), F.substring("next_text", 1, 300)), bits))
-    found = edited.select("doc_id", "text", "next_text", fingerprints.likeness(F.col("print"), F.col("print")).alias("same"), fingerprints.likeness(F.col("print"), F.col("edited")).alias("near"), fingerprints.likeness(F.col("print"), F.col("next_print")).alias("far")).collect()
-    assert len(found) == len(texts)
-    for row in found:
-        assert row.same == 1.0 and row.next_text == texts[row.doc_id - 1]
-    assert np.mean([r.near > r.far for r in found if r.text and r.next_text]) > 0.95
-
-
 def test_only_maximal_conversations_are_rendered(spark):
     # invented chat turns
     full = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>")]
