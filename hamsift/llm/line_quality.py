@@ -30,7 +30,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
 SEGMENT_LINES = 32
-N_FEATURES = 11
+N_FEATURES = 12
 #: A line is common if it has this many different neighbourhoods, or this share of the number of documents
 #: if that is more, and if most of its places differ (the lines of copies stand in equal ones).
 MIN_PLACES, MIN_PLACES_SHARE = 8, 1e-5
@@ -109,9 +109,10 @@ def line_features(text: str, common: bytes = b"") -> np.ndarray:
                 min(1.0, sum(map(line.count, SYMBOLS)) / n),
                 min(1.0, line.count("!") / n),
                 float(line.isupper()),
-                1 - len(set(words)) / n,
+                max(0.0, 1 - len(set(words)) / min(n, 40)),
                 float(line in seen),
                 float(n < 5),
+                min(1.0, n / 40),
                 float(words[-1][-1] in ".?!"),
                 min(1.0, chars / n / 20),
                 sum(map(line.count, "0123456789")) / chars,
@@ -150,7 +151,7 @@ class LineField:
         return marks[::-1]
 
 
-def fit_line_field(segments: list[np.ndarray], marks: list[np.ndarray], steps: int = 150, rate: float = 0.3, penalty: float = 1e-3) -> LineField:
+def fit_line_field(segments: list[np.ndarray], marks: list[np.ndarray], steps: int = 150, rate: float = 1.0, penalty: float = 1e-4) -> LineField:
     """Maximum likelihood by gradient ascent, with forward and backward sums over all segments at once.
 
     ``marks`` has the marks (0 or 1) of each segment's lines. Without lines of both marks, all weights stay 0.
