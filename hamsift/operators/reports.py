@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.text import verdict_label
+from hamsift.operators.hot_keys import MIN_ROWS, copied, cut, hot_keys
+from hamsift.sources.tables import materialized
 
 
 def resolve(reports: DataFrame, inbound: DataFrame) -> DataFrame:
@@ -40,17 +42,20 @@ def resolve(reports: DataFrame, inbound: DataFrame) -> DataFrame:
     )
 
 
-def invalid(reports: DataFrame, inbound: DataFrame) -> DataFrame:
+def invalid(reports: DataFrame, inbound: DataFrame, min_hot_rows: int = MIN_ROWS) -> DataFrame:
     """One row per distinct unusable report: ``report_id, msg_id, verdict, reason``.
 
     reason is 'unknown_message' when no inbound row has the msg_id (this wins
-    when both apply), else 'bad_verdict' for a null or unreadable verdict. The
-    unknown ids are found from one row per reported message, so no task receives
-    all reports of a known one.
+    when both apply), else 'bad_verdict' for a null or unreadable verdict. Messages are
+    looked up once each, and a message with very many reports is cut into parts for the
+    join back, so no task receives all of its reports.
     """
-    reported = reports.select("msg_id").distinct()
-    unknown = reported.join(inbound.select("msg_id"), "msg_id", "left_anti").withColumn("unknown", F.lit(True))
-    flagged = reports.select("report_id", "msg_id", "verdict").distinct().join(unknown, "msg_id", "left").select(
+    distinct = reports.select("report_id", "msg_id", "verdict").distinct()
+    reported = materialized(distinct.groupBy("msg_id").agg(F.count(F.lit(1)).alias("reports")), "reported-messages")
+    unknown = reported.join(inbound.select("msg_id"), "msg_id", "left_anti").select("msg_id", F.lit(True).alias("unknown"))
+    total = reported.agg(F.sum("reports")).first()[0] or 0
+    hot = materialized(hot_keys(reported, "msg_id", "reports", total, min_hot_rows), "hot-messages")
+    flagged = cut(distinct, hot, "msg_id", "report_id", "part").join(copied(unknown, hot, "msg_id", "part"), ["msg_id", "part"], "left").select(
         "report_id",
         "msg_id",
         "verdict",

@@ -40,3 +40,5 @@ def test_hot_message_reports_resolve(spark):
     bad = report_ops.invalid(df, feed).collect()
     assert {r.reason for r in bad} == {"unknown_message"}
     assert len(bad) == len({r.report_id for r in bad})
+    split = report_ops.invalid(df, feed, min_hot_rows=20).collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, bad))
