@@ -39,16 +39,18 @@ def numbered(rows: DataFrame, group: str, order: list[str], place: str = "place"
     return stored.join(starts, [group, "_range"]).withColumn(place, F.col("_id") + F.col("_shift")).select(*rows.columns, place, size)
 
 
-def running_sums(rows: DataFrame, order: list[Column | str], sums: dict[str, str]) -> DataFrame:
+def running_sums(rows: DataFrame, order: list[str], sums: dict[str, str], group: str | None = None) -> DataFrame:
     """``rows`` with running sums along ``order``: ``sums`` maps new names to the columns that they add up.
 
-    A sum includes its own row. Rows that are equal in ``order`` are added one after another.
+    A sum includes its own row. With a ``group`` (not null), each group has sums of its own, whatever
+    share of the rows it holds. Rows that are equal in ``order`` are added one after another.
     """
-    stored = _written(rows, order)
-    totals = stored.groupBy("_range").agg(*[F.sum(column).alias(f"_{name}") for name, column in sums.items()])
-    # one row for each range, however many rows there are
-    ahead = Window.partitionBy().orderBy("_range").rowsBetween(*_EARLIER)
-    starts = totals.select("_range", *[F.coalesce(F.sum(f"_{name}").over(ahead), F.lit(0)).alias(f"_{name}") for name in sums])
-    inside = Window.partitionBy("_range").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
-    summed = stored.withColumns({name: F.sum(column).over(inside) for name, column in sums.items()}).join(F.broadcast(starts), "_range")
+    groups = [group] if group else []
+    stored = _written(rows, [*groups, *order])
+    totals = stored.groupBy(*groups, "_range").agg(*[F.sum(column).alias(f"_{name}") for name, column in sums.items()])
+    # one row for each range and group in it
+    ahead = Window.partitionBy(*groups).orderBy("_range").rowsBetween(*_EARLIER)
+    starts = totals.select(*groups, "_range", *[F.coalesce(F.sum(f"_{name}").over(ahead), F.lit(0)).alias(f"_{name}") for name in sums])
+    inside = Window.partitionBy(*groups, "_range").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    summed = stored.withColumns({name: F.sum(column).over(inside) for name, column in sums.items()}).join(starts, [*groups, "_range"])
     return summed.select(*rows.columns, *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in sums])

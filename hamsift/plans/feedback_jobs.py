@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsift.operators import calibration, explain, features, inbound as inbound_ops, naive_bayes, reports as report_ops, retraining, suspects, trust
+from hamsift.operators import calibration, explain, features, inbound as inbound_ops, naive_bayes, reports as report_ops, retraining, sender_record, suspects, trust
 from hamsift.plans.corpus_jobs import DEFAULT_SMOOTHING, DEFAULT_WIDTH, corpus, hashed_corpus, holdout
-from hamsift.plans.inbound_jobs import SCORE_COLUMNS, corpus_model_arrays
+from hamsift.plans.inbound_jobs import SCORE_COLUMNS, corpus_model_arrays, scored_inbound
 from hamsift.session import scratch_path
 from hamsift.sources import csv_corpus, keyed_table
 from hamsift.sources.tables import catalog, inbound, materialized, reports
@@ -94,3 +94,8 @@ def calibrated_spam_probability(spark: SparkSession, data_dir: str) -> DataFrame
     held_out = naive_bayes.score(test, model, DEFAULT_WIDTH, keys=("label",)).select("label", margin)
     scored = inbound_ops.score_distinct(inbound(spark, data_dir), model, DEFAULT_WIDTH, keys=("msg_id",))
     return calibration.calibrated(scored.select("msg_id", margin), held_out).select("msg_id", "margin", "prob_spam")
+
+
+def sender_record_at_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every inbound message, its sender's earlier messages, predicted spam and users' verdicts as they stood at that time."""
+    return sender_record.record_at_receipt(scored_inbound(spark, data_dir), reports(spark, data_dir))

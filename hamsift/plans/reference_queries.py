@@ -470,6 +470,20 @@ REPORTED_MISTAKES_STREAM = f"""WITH {_INBOUND_SCORED}, {_RESOLVED}
 SELECT s.msg_id, s.sender, s.received_at, s.prediction, r.label, r.decided_at
 FROM scored s JOIN resolved r USING (msg_id) WHERE s.prediction <> r.label"""
 
+SENDER_RECORD_AT_RECEIPT = f"""WITH {_INBOUND_SCORED}, {_RESOLVED}, pairs AS (
+  SELECT m.msg_id, e.msg_id AS earlier, e.prediction, m.received_at FROM scored m JOIN scored e ON e.sender = m.sender AND e.received_at < m.received_at
+), judged AS (
+  SELECT p.msg_id, p.earlier, arg_max(v.label, (v.reported_at, v.report_id)) AS label
+  FROM pairs p JOIN valid v ON v.msg_id = p.earlier AND v.reported_at < p.received_at GROUP BY 1, 2
+), sent AS (
+  SELECT msg_id, count(*) AS n, count(*) FILTER (WHERE prediction = 1.0) AS spam FROM pairs GROUP BY 1
+), told AS (
+  SELECT msg_id, count(*) FILTER (WHERE label = 1) AS spam, count(*) FILTER (WHERE label = 0) AS ham FROM judged GROUP BY 1
+)
+SELECT m.msg_id, m.sender, m.received_at, coalesce(s.n, 0) AS earlier_messages, coalesce(s.spam, 0) AS earlier_predicted_spam,
+       coalesce(t.spam, 0) AS spam_verdicts, coalesce(t.ham, 0) AS ham_verdicts
+FROM scored m LEFT JOIN sent s USING (msg_id) LEFT JOIN told t USING (msg_id)"""
+
 BUILD_NEXT_CORPUS = f"""WITH {CORPUS}, {_RESOLVED}, every AS (
   SELECT text, label FROM corpus
   UNION ALL SELECT decode(sms), label FROM sms_catalog WHERE try(decode(sms)) IS NOT NULL
@@ -481,6 +495,7 @@ FROM every WHERE text <> '' GROUP BY text HAVING sum(2 * label - 1) <> 0"""
 
 QUERIES = {
     "build_next_corpus": BUILD_NEXT_CORPUS,
+    "sender_record_at_receipt": SENDER_RECORD_AT_RECEIPT,
     "reported_mistakes_stream": REPORTED_MISTAKES_STREAM,
     "tokenize": TOKENIZE,
     "hashing_tf": HASHING_TF,

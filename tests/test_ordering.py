@@ -24,6 +24,9 @@ def test_places_and_sums_run_over_all_ranges(spark):
     sums = sorted((r.total, r.k is not None, r.k or 0, r.v) for r in running_sums(df.where("v > 0"), ["k", "v"], {"total": "v"}).collect())
     ordered = sorted((k is not None, k or 0, v) for _, k, v in rows if v)
     assert [s[1:] for s in sums] == ordered and [s[0] for s in sums] == list(accumulate(v for *_, v in ordered))
+    for group in "ab":
+        own = sorted((r.total, r.v) for r in running_sums(df.where("v > 0"), ["v"], {"total": "v"}, group="g").where(F.col("g") == group).collect())
+        assert own == list(zip(accumulate(sorted(v for g, _, v in rows if g == group and v)), sorted(v for g, _, v in rows if g == group and v), strict=True))
     assert numbered(df.limit(0), "g", ["k"]).collect() == [] and running_sums(df.limit(0), ["k"], {"total": "v"}).collect() == []
 
 
