@@ -7,6 +7,7 @@ The table is emptied when it grows past a bound; that costs time, never results.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -30,6 +31,14 @@ def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield group
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, as far as the C library knows how to."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class ChunkTable(dict):
     """Maps distinct chunks to values; ``resolve`` works out those of a list of new chunks."""
 
@@ -63,6 +72,6 @@ def text_function(kind: str, new_table: Callable[[], ChunkTable], convert: Calla
             for at in range(0, len(texts), PART_ROWS):
                 yield convert(table, (text.as_py() for text in texts[at : at + PART_ROWS]))
         table.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return run

@@ -44,7 +44,7 @@ def _tokenizer(path: str, plain: bool):
 
 
 def _special_names(path: str) -> list[str]:
-    return [token.content for token in _tokenizer(path, False).get_added_tokens_decoder().values() if token.special]
+    return [token.content for token in _tokenizer(path, True).get_added_tokens_decoder().values() if token.special]
 
 
 def _word_table(path: str) -> ChunkTable:
