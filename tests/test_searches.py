@@ -2,11 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
 from hamsift.functions.text import tokens
-from hamsift.operators import features, logistic_search, tuning
+from hamsift.operators import features, logistic_search, perceptron, tuning
 from hamsift.operators.features import hashed_vectors
 from hamsift.plans import corpus_jobs, model_jobs, searches
 from hamsift.sources.tables import inbound, labelled
@@ -16,7 +16,7 @@ SETTINGS = [logistic_search.Setting(w, r, e) for w in (50, 120) for r, e in ((0.
 
 @pytest.fixture(scope="module")
 def rows(spark, sf001):
-    return corpus_jobs.hashed_corpus(spark, sf001).select("label", F.pmod("msg_id", F.lit(3)).alias("fold"), "hashes", "text").persist()
+    return corpus_jobs.hashed_corpus(spark, sf001).select("msg_id", "label", F.pmod("msg_id", F.lit(3)).alias("fold"), "hashes", "text").persist()
 
 
 def _dense(rows, width):
@@ -98,3 +98,51 @@ def test_stored_winners_serve_later_runs(spark, scratch, sf001, monkeypatch):
         assert not r.searched and (r.num_features, r.predicted_spam) == (first[family].num_features, first[family].predicted_spam)
     with pytest.raises(AssertionError, match="unchanged"):
         model_jobs.score_with_stored_winners(corpus.where("msg_id % 50 <> 1"), feed, store)
+
+
+FITS = [perceptron.Fit(layers, block, fold) for fold in (0, 1, 2, perceptron.NO_FOLD) for layers, block in (((120, 8, 2), 32), ((120, 6, 4, 2), 50))]
+
+
+def _mean_loss(x, y, weights, layers):
+    """Plain mean cross entropy of a network over dense rows."""
+    at = 0
+    for wide, narrow in zip(layers, layers[1:]):
+        x = x @ weights[at : at + wide * narrow].reshape(wide, narrow) + weights[at + wide * narrow : at + (wide + 1) * narrow]
+        at += (wide + 1) * narrow
+        odds, x = x, 1 / (1 + np.exp(-x))
+    return (np.logaddexp(odds[:, 0], odds[:, 1]) - odds[np.arange(len(y)), y]).mean()
+
+
+def test_perceptron_gradients_are_slopes_of_the_loss(rows):
+    packed = perceptron.packed(rows.where("size(hashes) > 0").limit(150), 120, 2)
+    draw = np.random.default_rng(1)
+    points = [draw.normal(size=sum((a + 1) * b for a, b in zip(fit.layers, fit.layers[1:]))) for fit in FITS]
+    ways = [draw.normal(size=len(p)) / len(p) ** 0.5 for p in points]
+    here, before, after = (perceptron.losses(packed, FITS, [p + h * w for p, w in zip(points, ways)]) for h in (0, -0.01, 0.01))
+    for (_, gradient), (low, _), (high, _), way in zip(here, before, after, ways):
+        assert gradient @ way == pytest.approx((high - low) / 0.02, rel=0.01, abs=1e-3)
+
+
+def test_perceptrons_trained_together_are_as_good_as_mllib(spark, rows):
+    packed = perceptron.packed(rows, 120, 2)
+    weights = perceptron.fit_all(packed, FITS, 10, 0)
+    confusion = perceptron.held_out_confusion(packed, FITS, weights)
+    fold, y, x = _dense(rows, 120)
+    data = hashed_vectors(rows.withColumn("tokens", tokens("text")), 120).select("msg_id", "fold", F.col("label").cast("double").alias("label"), "features")
+    # the shorter last blocks of partitions weigh more, so both need the same partitions
+    data = data.repartition(2, "msg_id").sortWithinPartitions("fold", "msg_id").persist()
+    for fit, found, counts in zip(FITS, weights, confusion):
+        theirs = MultilayerPerceptronClassifier(maxIter=10, seed=0, layers=list(fit.layers), blockSize=fit.block_size).fit(data.where(F.col("fold") != fit.fold))
+        train = fold != fit.fold
+        assert _mean_loss(x[train], y[train], found, fit.layers) <= _mean_loss(x[train], y[train], theirs.weights.toArray(), fit.layers) * 1.01
+        ours = perceptron.model(spark, fit.layers, 0, found).transform(data.where(F.col("fold") == fit.fold))
+        pairs = [(int(r.label), int(r.prediction)) for r in ours.select("label", "prediction").collect()]
+        assert counts == tuple(pairs.count(pair) for pair in ((0, 0), (0, 1), (1, 0), (1, 1)))
+
+
+def test_passes_over_the_data_do_not_grow_with_the_perceptron_grid(rows, monkeypatch):
+    passes = []
+    losses = perceptron.losses
+    monkeypatch.setattr(perceptron, "losses", lambda *args: passes.append(1) or losses(*args))
+    assert tuning.mlp_fold_scores(rows).count() == 27
+    assert 11 <= len(passes) < 27
