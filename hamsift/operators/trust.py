@@ -31,6 +31,11 @@ def votes(reports: DataFrame) -> DataFrame:
     return readable.groupBy("msg_id", "reporter_id").agg(latest.alias("latest")).select("msg_id", "reporter_id", F.col("latest.spam").alias("spam"))
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """``side`` of a join, never broadcast: tables that grow with the reports would pass through the driver in every turn."""
+    return side.hint("merge")
+
+
 def trust_weighted(reports: DataFrame, inbound: DataFrame, tolerance: float = TOLERANCE, max_rounds: int = 1000, min_hot_rows: int = MIN_ROWS) -> tuple[DataFrame, DataFrame]:
     """Messages (msg_id, votes, spam_votes, prob_spam, label) and reporters (reporter_id, votes, reliability).
 
@@ -48,20 +53,20 @@ def trust_weighted(reports: DataFrame, inbound: DataFrame, tolerance: float = TO
     hot_messages, hot_reporters = materialized(hot_messages, "hot-messages"), materialized(hot_reporters, "hot-reporters")
 
     placed = cut(cut(cast, hot_messages, "msg_id", "reporter_id", "msg_part"), hot_reporters, "reporter_id", "msg_id", "reporter_part")
-    links = materialized(placed.join(copied(messages.select("msg_id"), hot_messages, "msg_id", "msg_part"), ["msg_id", "msg_part"]), "links")
+    links = materialized(placed.join(shuffled(copied(messages.select("msg_id"), hot_messages, "msg_id", "msg_part")), ["msg_id", "msg_part"]), "links")
 
     def said(spam: Column, ham: Column) -> Column:
         return F.sum(F.when(F.col("spam") == 1, spam).otherwise(ham))
 
     for _ in range(max_rounds):
-        believed = links.join(copied(messages.select("msg_id", "prob_spam"), hot_messages, "msg_id", "msg_part"), ["msg_id", "msg_part"])
+        believed = links.join(shuffled(copied(messages.select("msg_id", "prob_spam"), hot_messages, "msg_id", "msg_part")), ["msg_id", "msg_part"])
         agreed = believed.groupBy("reporter_id").agg(F.count("*").alias("votes"), said(F.col("prob_spam"), 1 - F.col("prob_spam")).alias("right"))
         reporters = materialized(agreed.select("reporter_id", "votes", ((PRIOR_RIGHT + F.col("right")) / (PRIOR_VOTES + F.col("votes"))).alias("reliability")), "reporters")
 
         log_odds = F.log(F.col("reliability") / (1 - F.col("reliability")))
         weights = copied(reporters.select("reporter_id", log_odds.alias("weight")), hot_reporters, "reporter_id", "reporter_part")
-        summed = links.join(weights, ["reporter_id", "reporter_part"]).groupBy("msg_id").agg(said(F.col("weight"), -F.col("weight")).alias("odds"))
-        now = messages.drop("change").join(summed, "msg_id").withColumn("now", 1 / (1 + F.exp(-F.col("odds"))))
+        summed = links.join(shuffled(weights), ["reporter_id", "reporter_part"]).groupBy("msg_id").agg(said(F.col("weight"), -F.col("weight")).alias("odds"))
+        now = messages.drop("change").join(shuffled(summed), "msg_id").withColumn("now", 1 / (1 + F.exp(-F.col("odds"))))
         messages = materialized(now.select("msg_id", "votes", "spam_votes", F.col("now").alias("prob_spam"), F.abs(F.col("now") - F.col("prob_spam")).alias("change")), "beliefs")
         if messages.where(F.col("change") > tolerance).isEmpty():
             break

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -77,6 +78,25 @@ def test_trust_of_no_reports_and_of_beliefs_that_do_not_settle(spark):
         trust.trust_weighted(reports, inbound, max_rounds=1)
 
 
+def test_trust_sends_no_beliefs_or_reporters_through_the_driver(spark, monkeypatch, capsys):
+    plans, store = {}, trust.materialized
+
+    def explained(rows, name):
+        capsys.readouterr()
+        rows.explain()
+        plans.setdefault(name, []).append(capsys.readouterr().out)
+        return store(rows, name)
+
+    monkeypatch.setattr(trust, "materialized", explained)
+    reports = spark.createDataFrame([(i, i % 7, i % 4, 0, "spam" if i % 3 else "ham") for i in range(40)], "report_id bigint, msg_id bigint, reporter_id bigint, reported_at int, verdict string")
+    trust.trust_weighted(reports, spark.range(7).withColumnRenamed("id", "msg_id"))
+    turns = [*plans["links"], *plans["reporters"], *plans["beliefs"][1:]]
+    assert len(turns) > 2
+    for plan in turns:
+        # the only tables sent to every task are the short ones of hot keys, which are joined from the left
+        assert "SortMergeJoin" in plan and not re.search(r"BroadcastHashJoin .*Inner", plan)
+
+
 def plain_runs(messages):
     """Runs of (msg_id, sender, received_at): a gap of an hour starts a new one."""
     runs = []
