@@ -130,7 +130,7 @@ def test_perceptrons_trained_together_are_as_good_as_mllib(spark, rows):
     fold, y, x = _dense(rows, 120)
     data = hashed_vectors(rows.withColumn("tokens", tokens("text")), 120).select("msg_id", "fold", F.col("label").cast("double").alias("label"), "features")
     # the shorter last blocks of partitions weigh more, so both need the same partitions
-    data = data.repartition(2, "msg_id").sortWithinPartitions("fold", "msg_id").persist()
+    data = data.repartition(2, "msg_id").sortWithinPartitions("msg_id").persist()
     for fit, found, counts in zip(FITS, weights, confusion):
         theirs = MultilayerPerceptronClassifier(maxIter=10, seed=0, layers=list(fit.layers), blockSize=fit.block_size).fit(data.where(F.col("fold") != fit.fold))
         train = fold != fit.fold
