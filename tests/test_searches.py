@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronCl
 from pyspark.sql import functions as F
 
 from hamsift.functions.text import tokens
-from hamsift.operators import features, logistic_search, perceptron, tuning
+from hamsift.operators import features, logistic_search, perceptron, tuning, winners
 from hamsift.operators.features import hashed_vectors
 from hamsift.plans import corpus_jobs, model_jobs, searches
 from hamsift.sources.tables import inbound, labelled
@@ -140,6 +140,17 @@ def test_perceptrons_trained_together_are_as_good_as_mllib(spark, rows):
         assert counts == tuple(pairs.count(pair) for pair in ((0, 0), (0, 1), (1, 0), (1, 1)))
 
 
+def test_perceptrons_score_token_hashes_as_mllib_scores_vectors(spark):
+    texts = spark.createDataFrame([(1, "win a prize now"), (2, ""), (3, None), (4, "see you " * 300), (5, "a  a a")], "msg_id bigint, text string").coalesce(1)
+    layers = (50, 6, 4, 2)
+    weights = np.random.default_rng(1).normal(size=50 * 6 + 6 + 6 * 4 + 4 + 4 * 2 + 2)
+    winner = winners.Winner("mlp", tuning.Candidate(0, 50, layers=layers, block_size=32), perceptron.model(spark, layers, 0, weights))
+    found = {r.msg_id: r for r in winner.score(features.with_hashes(texts), keys=("msg_id",)).collect()}
+    for r in winner.model.transform(hashed_vectors(texts.withColumn("tokens", tokens("text")), 50)).collect():
+        assert found[r.msg_id].prob_spam == pytest.approx(r.probability[1], abs=1e-9) and found[r.msg_id].prediction == r.prediction
+    assert len(found) == 5 and winner.score(features.with_hashes(texts.limit(0)), keys=("msg_id",)).collect() == []
+
+
 def test_passes_over_the_data_do_not_grow_with_the_perceptron_grid(rows, monkeypatch):
     passes = []
     losses = perceptron.losses
