@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ class ChunkTable(dict):
         distinct = set().union(*chunked)
         if len(self) > self._limit:
             self.clear()
-        new = list(distinct.difference(self))
+        # set.difference would walk through the whole table
+        new = list(filterfalse(self.__contains__, distinct))
         self.update(zip(new, self._resolve(new), strict=True))
         get = self.__getitem__
         return [list(map(get, chunks)) for chunks in chunked]

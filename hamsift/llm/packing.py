@@ -10,6 +10,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pandas as pd
@@ -58,12 +59,13 @@ def _word_table(path: str) -> ChunkTable:
 
     def word(chunk: bytes) -> bytes:
         text = chunk.decode()
-        if text.isalpha() and max(text) < "ɐ" and "İ" not in text and unicodedata.is_normalized("NFC", text):
-            plain = text if text.isascii() else "".join([letters[b] for b in text.lower().encode()])
-            ids = [token.id for token in model.tokenize(plain)]
+        if chunk.isalpha():
+            ids = [token.id for token in model.tokenize(text)]
+        elif text.isalpha() and max(text) < "ɐ" and "İ" not in text and unicodedata.is_normalized("NFC", text):
+            ids = [token.id for token in model.tokenize("".join([letters[b] for b in text.lower().encode()]))]
         else:
             ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return pack_ids(f"<{len(ids)}I", *ids)
 
     parts: dict[bytes, bytes] = {}
 

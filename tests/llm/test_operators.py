@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hamsift.llm import chats, line_quality, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
+from hamsift.llm import chats, chunks, line_quality, near_copies, packing, privacy, quality_model, sentence_pieces, shards, token_counts
 from hamsift.llm.jobs import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, piece string, shard int"
@@ -36,6 +36,15 @@ def _words(seed, n):
     return ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9))) for _ in range(n)]
 
 
+def test_chunk_tables_are_not_walked_through_for_every_slice():
+    class Table(chunks.ChunkTable):
+        def __iter__(self):
+            raise AssertionError("looking up a few chunks must not cost a walk through the whole table")
+
+    table = Table(lambda new: [chunk.upper() for chunk in new])
+    assert table.look_up([["a", "b"], ["a"]]) == [["A", "B"], ["A"]] and table.look_up([["b", "c"], []]) == [["B", "C"], []]
+
+
 def test_sentence_pieces_match_the_library(odd, empty):
     from sentencepiece import SentencePieceProcessor
 

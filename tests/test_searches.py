@@ -93,7 +93,10 @@ def test_stored_winners_serve_later_runs(spark, scratch, sf001, monkeypatch):
 
     monkeypatch.setattr(tuning, "fold_scores", refuse)
     monkeypatch.setattr(searches.winners, "fit", refuse)
+    hashed = []
+    monkeypatch.setattr(model_jobs, "with_hashes", lambda rows: hashed.append(rows) or features.with_hashes(rows))
     again = {r.family: r for r in model_jobs.score_with_stored_winners(corpus.repartition(5), feed, store).collect()}
+    assert len(hashed) == 1, "one pass over the feed serves all families"
     for family, r in again.items():
         assert not r.searched and (r.num_features, r.predicted_spam) == (first[family].num_features, first[family].predicted_spam)
     with pytest.raises(AssertionError, match="unchanged"):
