@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronCl
 from pyspark.sql import functions as F
 
 from hamsift.functions.text import tokens
-from hamsift.operators import features, logistic_search, perceptron, tuning, winners
+from hamsift.operators import features, logistic_search, naive_bayes, perceptron, tuning, winners
 from hamsift.operators.features import hashed_vectors
 from hamsift.plans import corpus_jobs, model_jobs, searches
 from hamsift.sources.tables import inbound, labelled
@@ -73,6 +73,29 @@ def test_one_class_is_refused(rows):
         logistic_search.fit_all(rows.where("label = 0"), SETTINGS)
 
 
+def test_losses_are_exact_for_any_margin():
+    draw = np.random.default_rng(1)
+    moved, base, label = draw.normal(size=(1000, 4)) * (0, 1, 30, 5000), np.array([-2.0, -1.0, 0.0, 3.0]), (draw.random(1000) < 0.3).astype(float)
+    found = logistic_search._losses(moved, base, label, np.array(logistic_search.STEPS))
+    for place, step in enumerate(logistic_search.STEPS):
+        margin = base + step * moved
+        assert np.allclose(found[:, place], np.logaddexp(0, np.where(label[:, None] == 1, -margin, margin)).sum(axis=0), rtol=1e-12)
+
+
+def test_naive_bayes_search_matches_single_fits_without_moving_tokens(rows, capsys):
+    some = rows.withColumn("fold", F.when(F.col("msg_id") % 10 != 0, F.col("fold")))  # rows without a fold only train
+    scores = naive_bayes.fold_scores(some, (50, 120), (0.0, 1.0))
+    found = {(r.num_features, r.smoothing, r.fold): (r.tn, r.fp, r.fn, r.tp) for r in scores.collect()}
+    assert len(found) == 12
+    for (width, smoothing, fold), counts in found.items():
+        model = naive_bayes.fit_arrays(some.where(~F.col("fold").eqNullSafe(fold)), width, smoothing)
+        row = tuning.confusion(naive_bayes.score(some.where(F.col("fold") == fold), model, width, keys=("label",))).first()
+        assert counts == (row.tn, row.fp, row.fn, row.tp)
+    capsys.readouterr()
+    scores.explain()
+    assert "Generate" not in capsys.readouterr().out, "tokens must be counted where their rows lie"
+
+
 def test_a_corpus_version_depends_on_rows_and_not_on_their_order(spark):
     schema = "msg_id bigint, x string, y string"
     rows = [(1, "a", "1"), (2, None, "0"), (3, "b", None), (3, "b", None)]
