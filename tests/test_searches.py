@@ -126,6 +126,17 @@ def test_stored_winners_serve_later_runs(spark, scratch, sf001, monkeypatch):
         model_jobs.score_with_stored_winners(corpus.where("msg_id % 50 <> 1"), feed, store)
 
 
+def test_repeated_lines_are_all_added():
+    draw = np.random.default_rng(1)
+    to, at = draw.integers(0, 9, 200) ** 2, draw.integers(0, 30, 200)
+    values, total = draw.normal(size=(30, 3)), draw.normal(size=(100, 3))
+    expected = total.copy()
+    for place, line in zip(to, at):
+        expected[place] += values[line]
+    perceptron._add_rows(total, to, values, at)
+    assert (total == expected).all()
+
+
 FITS = [perceptron.Fit(layers, block, fold) for fold in (0, 1, 2, perceptron.NO_FOLD) for layers, block in (((120, 8, 2), 32), ((120, 6, 4, 2), 50))]
 
 
